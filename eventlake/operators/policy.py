@@ -73,7 +73,7 @@ def resolve_log_policy(conf: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
     kept by a conditional ``max``; keys outside the policy are filtered out at
     the scan side. An effective null counts as not set.
     """
-    names = {prefix + k: k for k in POLICY_KEYS}
+    names = {prefix + k: k.replace(".", "_") for k in POLICY_KEYS}
     runs = conf.select("run_id").distinct()
     policy_rows = conf.where(F.col("conf_key").isin(*names))
     aggs = [
@@ -85,11 +85,11 @@ def resolve_log_policy(conf: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
     latest = policy_rows.groupBy("run_id").agg(*aggs)
     p = runs.join(latest, "run_id", "left")
 
-    max_bytes = size_bytes(F.coalesce(F.col(MAX_FILE_SIZE), F.lit(DEFAULT_MAX_FILE_SIZE)))
-    min_bytes = size_bytes(F.coalesce(F.col(MIN_FILE_SIZE), F.lit(DEFAULT_MIN_FILE_SIZE)))
+    max_bytes = size_bytes(F.coalesce(F.col("rolling_maxFileSize"), F.lit(DEFAULT_MAX_FILE_SIZE)))
+    min_bytes = size_bytes(F.coalesce(F.col("rolling_minFileSize"), F.lit(DEFAULT_MIN_FILE_SIZE)))
     enabled = F.col(DIR).isNotNull()
     size_ok = F.coalesce(max_bytes >= F.lit(MIN_VALID_MAX_FILE_BYTES), F.lit(False))
-    interval = F.coalesce(interval_ms(F.col(ROTATION_INTERVAL)), F.lit(DEFAULT_INTERVAL_MS).cast("bigint"))
+    interval = F.coalesce(interval_ms(F.col("rotation_interval")), F.lit(DEFAULT_INTERVAL_MS).cast("bigint"))
     return p.select(
         "run_id",
         enabled.alias("enabled"),
@@ -97,8 +97,8 @@ def resolve_log_policy(conf: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
         max_bytes.alias("max_file_bytes"),
         size_ok.alias("size_valid"),
         min_bytes.alias("min_file_bytes"),
-        F.col(MAX_FILES_TO_RETAIN).alias("max_files_to_retain"),
-        F.coalesce(F.col(OVERWRITE), F.lit(DEFAULT_OVERWRITE)).alias("overwrite"),
+        F.col("rolling_maxFilesToRetain").alias("max_files_to_retain"),
+        F.coalesce(F.col("rolling_overwrite"), F.lit(DEFAULT_OVERWRITE)).alias("overwrite"),
         interval.alias("interval_ms"),
         (enabled & size_ok).alias("is_active"),
     )
