@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Folders this process created with new_work_dir; only files under them may be replaced.
+_CREATED: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting a fresh local one only where it is unset."""
@@ -28,7 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused path under the shared folder for one job's output."""
-    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    _CREATED.add(path)
+    return path
+
+
+def created_here(path: str) -> bool:
+    """True when ``path`` lies in a folder this process created with ``new_work_dir``."""
+    p = os.path.normpath(path)
+    return any(p == c or p.startswith(c + os.sep) for c in _CREATED)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

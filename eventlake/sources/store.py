@@ -12,7 +12,8 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from eventlake.tasks import ship_by_value
 
@@ -35,6 +36,22 @@ def rebase(uri: str, root: str | None) -> str:
     return os.path.join(*parts, path.lstrip("/"))
 
 
+def rebase_column(uri: Column, root: str | None) -> Column:
+    """``rebase`` as a column expression, for joining logical paths with files found on disk."""
+    if root is None:
+        return uri
+    pattern = _URI.pattern.replace("\\Z", "\\z")
+    matched = F.coalesce(uri.rlike(pattern), F.lit(False))
+    authority = F.regexp_extract(uri, pattern, 2)
+    rest = F.regexp_replace(F.regexp_extract(uri, pattern, 3), r"\A/+", "")
+    remote = F.concat_ws(
+        "/", F.lit(root.rstrip("/")), F.lower(F.regexp_extract(uri, pattern, 1)),
+        F.when(authority != "", authority), rest,
+    )
+    local = F.concat(F.lit(root.rstrip("/") + "/local/"), F.regexp_replace(uri, r"\A/+", ""))
+    return F.when(matched, remote).otherwise(local)
+
+
 def open_fs(path: str):
     """A pyarrow filesystem and the path within it."""
     from pyarrow import fs
