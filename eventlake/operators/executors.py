@@ -188,3 +188,14 @@ def unschedulable_waits(task_sets: DataFrame, events: DataFrame) -> DataFrame:
         F.when(paired, F.col("next_seq")).alias("removed_seq"),
         F.when(paired, millis_between(F.col("arrival_ts"), F.col("next_arrival"))).alias("wait_ms"),
     )
+
+
+def approx_distinct_hosts_per_day(executors: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct executor hosts added per UTC day (HyperLogLog++), with exact additions."""
+    added = executors.where(
+        (F.col("action") == "added") & F.col("event_time").isNotNull() & F.col("host").isNotNull()
+    )
+    return added.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.approx_count_distinct("host", rsd).cast("double").alias("hosts_estimate"),
+        F.count(F.lit(1)).alias("added"),
+    )

@@ -169,3 +169,20 @@ def open_log_report(events: DataFrame) -> DataFrame:
         idle.alias("idle_hours"),
         F.coalesce(idle > STALE_AFTER_HOURS, F.lit(False)).alias("stale"),
     )
+
+
+def heavy_hitter_event_kinds(events: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Event kinds making up at least ``min_share`` of a day's captured events, with their counts.
+
+    The counts are exact: a partial aggregate per (day, kind) is as cheap as a
+    sketch here, since kinds are few, and meets any error bound.
+    """
+    timed = events.where(F.col("arrival_ts").isNotNull()).select(
+        F.to_date("arrival_ts").alias("day"), "event_type"
+    )
+    counts = timed.groupBy("day", "event_type").agg(F.count(F.lit(1)).alias("count_estimate"))
+    totals = counts.groupBy("day").agg(F.sum("count_estimate").cast("bigint").alias("day_rows"))
+    j = counts.join(totals, "day")
+    return j.where(F.col("count_estimate") >= F.lit(min_share) * F.col("day_rows")).select(
+        "day", "event_type", "count_estimate", "day_rows"
+    )

@@ -175,3 +175,21 @@ def shuffle_spill_per_app(stages: DataFrame) -> DataFrame:
     cols = [F.coalesce(F.col(f"w.{out}"), F.lit(0)).cast("bigint").alias(out) for out in SHUFFLE_SPILL_METRICS]
     out = j.select(*[F.col(f"l.{k}").alias(k) for k in LOG_KEY], *cols)
     return out.withColumn("spilled", (F.col("memory_spilled_bytes") > 0) | (F.col("disk_spilled_bytes") > 0))
+
+
+def approx_stage_duration_quantiles(durations: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of completed stage durations per stage name.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per group, so the
+    work is one partial aggregate; each answer is a duration that occurs in
+    the group, with rank error at most ``1 / accuracy`` of the group size.
+    """
+    timed = durations.where(F.col("duration_ms").isNotNull())
+    q = F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], accuracy)
+    return timed.groupBy("stage_name").agg(F.count(F.lit(1)).alias("attempts"), q.alias("q")).select(
+        "stage_name",
+        "attempts",
+        F.col("q")[0].cast("bigint").alias("p50_ms"),
+        F.col("q")[1].cast("bigint").alias("p90_ms"),
+        F.col("q")[2].cast("bigint").alias("p99_ms"),
+    )

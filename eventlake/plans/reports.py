@@ -165,3 +165,16 @@ def executor_memory_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gpu_profile_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Captured(spark, tables_dir)
     return apps.gpu_profile_usage(c.typed("resource_profiles"), c.typed("executor_events"))
+
+
+def approx_stage_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    durations = stages.stage_durations(Captured(spark, tables_dir).typed("stage_events"))
+    return stages.approx_stage_duration_quantiles(durations)
+
+
+def approx_distinct_hosts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return executors.approx_distinct_hosts_per_day(Captured(spark, tables_dir).typed("executor_events"))
+
+
+def heavy_hitter_event_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.heavy_hitter_event_kinds(capture.dedupe_events(Tables(spark, tables_dir).listener_events))
