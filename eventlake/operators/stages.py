@@ -193,3 +193,23 @@ def approx_stage_duration_quantiles(durations: DataFrame, accuracy: int = 10_000
         F.col("q")[1].cast("bigint").alias("p90_ms"),
         F.col("q")[2].cast("bigint").alias("p99_ms"),
     )
+
+
+def stage_duration_outliers(durations: DataFrame, k: float = 5.0) -> DataFrame:
+    """Stage attempts longer than their stage name's median by more than ``k`` median absolute deviations.
+
+    The exact median is Spark's ``percentile`` aggregate, which keeps one
+    count per distinct duration of a group rather than every row.
+    """
+    timed = durations.where(F.col("duration_ms").isNotNull())
+    med = timed.groupBy("stage_name").agg(F.percentile("duration_ms", 0.5).alias("median_ms"))
+    names = [timed["stage_name"].eqNullSafe(med["stage_name"])]
+    with_med = timed.join(med, names).select(timed["*"], med["median_ms"])
+    dev = with_med.withColumn("dev", F.abs(F.col("duration_ms") - F.col("median_ms")))
+    mad = dev.groupBy("stage_name").agg(F.percentile("dev", 0.5).alias("mad_ms"))
+    j = dev.join(mad, [dev["stage_name"].eqNullSafe(mad["stage_name"])]).select(dev["*"], mad["mad_ms"])
+    out = j.where((F.col("mad_ms") > 0) & (F.col("duration_ms") > F.col("median_ms") + F.lit(k) * F.col("mad_ms")))
+    return out.select(
+        *LOG_KEY, "stage_id", "stage_attempt_id", "stage_name", "duration_ms",
+        F.col("median_ms").cast("double").alias("median_ms"), F.col("mad_ms").cast("double").alias("mad_ms"),
+    )

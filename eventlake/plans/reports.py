@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators import apps, capture, executors, policy, quality, stages, typed
+from eventlake.operators import apps, capture, executions, executors, policy, quality, stages, typed
 from eventlake.sources.tables import Tables
 
 
@@ -178,3 +178,29 @@ def approx_distinct_hosts_per_day(spark: SparkSession, tables_dir: str) -> DataF
 
 def heavy_hitter_event_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.heavy_hitter_event_kinds(capture.dedupe_events(Tables(spark, tables_dir).listener_events))
+
+
+def stage_duration_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stages.stage_duration_outliers(stages.stage_durations(Captured(spark, tables_dir).typed("stage_events")))
+
+
+def job_critical_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Captured(spark, tables_dir)
+    return executions.job_critical_path(c.events, stages.stage_durations(c.typed("stage_events")))
+
+
+def sql_execution_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return executions.sql_execution_durations(Captured(spark, tables_dir).typed("other_events"))
+
+
+def sql_plan_operator_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return executions.sql_plan_operator_counts(Captured(spark, tables_dir).typed("other_events"))
+
+
+def streaming_batch_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return executions.streaming_batch_progress(Captured(spark, tables_dir).typed("other_events"))
+
+
+def streaming_throughput_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    progress = executions.streaming_batch_progress(Captured(spark, tables_dir).typed("other_events"))
+    return executions.streaming_throughput_hourly(progress)
