@@ -16,7 +16,7 @@ generation for Python:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reader options for strict JSON: no single quotes, no NaN or Infinity.
@@ -78,6 +78,39 @@ def bad_reason(payload: Column | str) -> Column:
     )
 
 
+def judge_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``reason`` (as ``bad_reason``) and ``event_name`` (as ``event_name``) with each parse done once.
+
+    Inside a ``CASE WHEN`` Spark evaluates a repeated sub-expression once per
+    branch, so the three parses are first projected as columns of their own;
+    the optimizer keeps that projection because the parses are not cheap.
+    """
+    p = F.col(payload)
+    parsed = df.select(
+        "*",
+        F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", STRICT).alias("_as_array"),
+        F.from_json(F.concat(F.lit('{"v":'), p, F.lit("}")), "v string, _corrupt_record string", STRICT).alias(
+            "_as_member"
+        ),
+        F.from_json(p, "`Event` variant", STRICT)["Event"].alias("_event"),
+    )
+    single = (
+        F.col("_as_array").isNotNull()
+        & (F.size("_as_array") == 1)
+        & F.col("_as_member").isNotNull()
+        & F.col("_as_member._corrupt_record").isNull()
+    )
+    name = variant_string(F.col("_event"))
+    reason = (
+        F.when(p.isNull() | (F.length(p) == 0), F.lit(REASON_EMPTY))
+        .when(~single, F.lit(REASON_MALFORMED))
+        .when(name.isNull(), F.lit(REASON_MISSING_EVENT))
+    )
+    judged = parsed.select("*", reason.alias("reason"), name.alias("_name"))
+    out = judged.withColumn("event_name", F.when(F.col("reason").isNull(), F.col("_name")))
+    return out.drop("_as_array", "_as_member", "_event", "_name")
+
+
 def event_name(payload: Column | str) -> Column:
     """The Event member of a well-formed payload, null for any payload that is not one."""
     p = _col(payload)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.json import bad_reason
+from eventlake.functions.json import judge_payloads
 from eventlake.schemas import LOG_KEY
 
 EVENT_COLUMNS = ["run_id", "app_id", "attempt_id", "seq", "arrival_ts", "event_type", "payload"]
@@ -67,7 +67,7 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 
 def with_bad_reason(events: DataFrame) -> DataFrame:
     """Every row with ``reason``: null for a good payload, else why it is bad."""
-    return events.withColumn("reason", bad_reason("payload"))
+    return judge_payloads(events).drop("event_name")
 
 
 def split_bad_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,8 +4,9 @@ SQL and streaming events are not listener kinds of their own; they arrive as
 other events with their class name and JSON body. Plan trees nest to any
 depth, so they are walked by an Arrow-batched pandas function that returns
 (operator, depth) pairs; everything around it stays in Spark. A job's stage
-graph is small and bounded (the stages one job lists), so its longest path is
-found per job in ``applyInPandas``.
+graph is small and bounded (the stages one job lists); the longest paths of a
+log's jobs are found in one ``applyInPandas`` call per log, whose input is
+only the slim (job, stage, parents, weight) rows.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import json
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from eventlake.functions.json import STRICT, variant_string, variant_whole_number
@@ -81,7 +83,12 @@ def _walk(node, depth, out):
             stack.extend((c, d + 1) for c in children)
 
 
-@pandas_udf("array<struct<operator: string, depth: int>>")
+PLAN_NODES = T.ArrayType(
+    T.StructType([T.StructField("operator", T.StringType()), T.StructField("depth", T.IntegerType())])
+)
+
+
+@pandas_udf(PLAN_NODES)
 def plan_operators(bodies: pd.Series) -> pd.Series:
     """Every node of a SQL execution's ``sparkPlanInfo`` tree as (nodeName, depth), root at depth 1."""
 
@@ -154,16 +161,14 @@ CRITICAL_PATH_SCHEMA = (
 )
 
 
-def _longest_path(pdf: pd.DataFrame) -> pd.DataFrame:
-    nodes = pdf.dropna(subset=["stage_id"]).drop_duplicates("stage_id")
-    ids = [int(s) for s in nodes["stage_id"]]
-    weight = {int(s): int(w) if pd.notna(w) else 0 for s, w in zip(nodes["stage_id"], nodes["weight"])}
-    parents = {}
-    for s, ps in zip(nodes["stage_id"], nodes["parent_ids"]):
-        members = [] if ps is None else [int(p) for p in ps if p is not None and int(p) in weight and int(p) != int(s)]
-        parents[int(s)] = members
+def _longest_path(weight: dict[int, int], parents: dict[int, list[int]]) -> tuple[int, int, int]:
+    """(heaviest path weight, most stages on such a path, stage count) of one job's stage graph.
+
+    Longest path in a DAG by memoized depth-first search; an edge that would
+    close a cycle is ignored, so malformed graphs still finish.
+    """
     best: dict[int, tuple[int, int]] = {}
-    for root in ids:
+    for root in weight:
         stack = [(root, False)]
         on_path = set()
         while stack:
@@ -181,16 +186,33 @@ def _longest_path(pdf: pd.DataFrame) -> pd.DataFrame:
             ]
             best[s] = max(candidates)
     top = max(best.values()) if best else (0, 0)
+    return int(top[0]), int(top[1]), len(weight)
+
+
+def _critical_paths(pdf: pd.DataFrame) -> pd.DataFrame:
+    jobs: dict[int, tuple[dict, dict]] = {}
+    for job_id, stage_id, parent_ids, w in zip(pdf["job_id"], pdf["stage_id"], pdf["parent_ids"], pdf["weight"]):
+        weight, parents = jobs.setdefault(int(job_id), ({}, {}))
+        if pd.isna(stage_id) or int(stage_id) in weight:
+            continue
+        sid = int(stage_id)
+        weight[sid] = int(w) if pd.notna(w) else 0
+        parents[sid] = [] if parent_ids is None else [int(p) for p in parent_ids if p is not None and int(p) != sid]
+    rows = []
+    for job_id, (weight, parents) in jobs.items():
+        for sid in parents:
+            parents[sid] = [p for p in parents[sid] if p in weight]
+        rows.append((job_id, *_longest_path(weight, parents)))
     first = pdf.iloc[0]
     return pd.DataFrame(
         {
-            "run_id": [first["run_id"]],
-            "app_id": [first["app_id"]],
-            "attempt_id": [first["attempt_id"]],
-            "job_id": [int(first["job_id"])],
-            "critical_path_ms": [int(top[0])],
-            "path_stages": [int(top[1])],
-            "stages": [len(ids)],
+            "run_id": first["run_id"],
+            "app_id": first["app_id"],
+            "attempt_id": first["attempt_id"],
+            "job_id": [r[0] for r in rows],
+            "critical_path_ms": [r[1] for r in rows],
+            "path_stages": [r[2] for r in rows],
+            "stages": [r[3] for r in rows],
         }
     )
 
@@ -212,4 +234,4 @@ def job_critical_path(events: DataFrame, durations: DataFrame) -> DataFrame:
     s, w = stages.alias("s"), weights.alias("w")
     cond = key_equal(s, w) & (F.col("s.stage_id") == F.col("w.stage_id"))
     weighted = s.join(w, cond, "left").select("s.*", F.col("w.weight").alias("weight"))
-    return weighted.groupBy(*LOG_KEY, "job_id").applyInPandas(_longest_path, CRITICAL_PATH_SCHEMA)
+    return weighted.groupBy(*LOG_KEY).applyInPandas(_critical_paths, CRITICAL_PATH_SCHEMA)

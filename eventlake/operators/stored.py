@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.json import STRICT, event_name, variant_string
+from eventlake.functions.json import STRICT, judge_payloads, variant_string
 
 # <base>/<run_id>/eventlog_v2_<name>/<file>
 LOG_PATH = r"\A(.*)/([^/]+)/(eventlog_v2_([^/]+))/([^/]+)\z"
@@ -107,7 +107,7 @@ def load_stored_logs(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
     offsets = files.select("file_path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     positioned = ranked.join(offsets, "file_path").withColumn("seq", (F.col("offset") + F.col("pos")).cast("bigint"))
-    typed = positioned.withColumn("event_type", event_name("payload"))
+    typed = judge_payloads(positioned).drop("reason").withColumnRenamed("event_name", "event_type")
 
     start = F.from_json("payload", "`App ID` variant, `App Attempt ID` variant", STRICT)
     ids = F.struct(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake import schemas as S
-from eventlake.functions.json import STRICT, event_name, variant_string, variant_whole_number
+from eventlake.functions.json import STRICT, judge_payloads, variant_string, variant_whole_number
 from eventlake.schemas import LOG_KEY
 
 SCHEDULER = "org.apache.spark.scheduler."
@@ -33,7 +33,7 @@ def classify(events: DataFrame) -> DataFrame:
     """Add ``event_name``: the Event member of a well-formed payload, else null."""
     if "event_name" in events.columns:
         return events
-    return events.withColumn("event_name", event_name("payload"))
+    return judge_payloads(events).drop("reason")
 
 
 def _parsed(events: DataFrame, names: list[str], ddl: str) -> DataFrame:
