@@ -41,14 +41,14 @@ STATE_SCHEMA = "segment int, bytes long, anchor long, last_seq long, closed bool
 ROW, LATE = "row", "late"
 
 
-def _taken(ranges: list[list[int]], seq: np.ndarray) -> np.ndarray:
+def taken_mask(ranges: list[list[int]], seq: np.ndarray) -> np.ndarray:
     hit = np.zeros(len(seq), dtype=bool)
     for lo, hi in ranges:
         hit |= (seq >= lo) & (seq <= hi)
     return hit
 
 
-def _add_ranges(ranges: list[list[int]], seqs: np.ndarray) -> list[list[int]]:
+def add_ranges(ranges: list[list[int]], seqs: np.ndarray) -> list[list[int]]:
     taken = [[lo, hi] for lo, hi in ranges]
     for s in sorted({int(x) for x in seqs}):
         taken.append([s, s])
@@ -79,7 +79,7 @@ def _segment_log(key, pdfs, state):
     )
     pdf = pdf.drop_duplicates("seq", keep="first")
     seq = pdf["seq"].to_numpy(dtype=np.int64)
-    repeat = _taken(ranges, seq)
+    repeat = taken_mask(ranges, seq)
     late = ~repeat & (seq <= (last_seq if last_seq is not None else -1))
     out = []
     if late.any():
@@ -119,7 +119,7 @@ def _segment_log(key, pdfs, state):
     out.append(_rows(key, fresh, segs, ROW))
 
     taken_seq = fresh["seq"].to_numpy(dtype=np.int64)
-    ranges = _add_ranges(ranges, taken_seq)
+    ranges = add_ranges(ranges, taken_seq)
     last_seq = int(max(taken_seq.max(), last_seq if last_seq is not None else -1))
     state.update((int(segment), int(held), anchor, last_seq, bool(closed), json.dumps(ranges)))
     return iter(out)
