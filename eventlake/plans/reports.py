@@ -8,8 +8,11 @@ needs from the same deduplicated events, and aggregates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlake.operators import apps, capture, executions, executors, policy, quality, stages, typed
+from eventlake.operators import apps, capture, executions, executors, models, policy, quality, stages, typed
+from eventlake.plans.session import cut_lineage
+from eventlake.schemas import LOG_KEY
 from eventlake.sources.tables import Tables
 
 
@@ -204,3 +207,30 @@ def streaming_batch_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_throughput_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     progress = executions.streaming_batch_progress(Captured(spark, tables_dir).typed("other_events"))
     return executions.streaming_throughput_hourly(progress)
+
+
+def _log_features(c: Captured) -> DataFrame:
+    """Per-log features, checkpointed: model fitting passes over them many times."""
+    return cut_lineage(models.log_features(c.events, c.typed("stage_events"), c.typed("executor_events")))
+
+
+def app_workload_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Workload family of each application log, with the run's application name."""
+    c = Captured(spark, tables_dir)
+    clusters = models.workload_clusters(_log_features(c), k)
+    names = apps.distinct_runs(c.tables.app_runs).select("run_id", "app_name")
+    return clusters.join(names, "run_id", "left")
+
+
+def app_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure probability of every log from a model trained on ended logs' exit codes."""
+    c = Captured(spark, tables_dir)
+    exits = (
+        c.typed("application_events")
+        .where(F.col("action") == "end")
+        .groupBy(*LOG_KEY)
+        .agg(F.min(F.struct("seq", "exit_code")).alias("e"))
+        .select(*LOG_KEY, F.col("e.exit_code").alias("exit_code"))
+        .where(F.col("exit_code").isNotNull())
+    )
+    return models.failure_model(_log_features(c), exits)
