@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.llm import bpe, language, mixing, near_duplicates, token_files, toxicity
+from eventlake.llm import bpe, language, mixing, near_duplicates, neighbours, perplexity, token_files, toxicity
 from eventlake.llm.bpe import BpeCodec
 from eventlake.plans.session import new_work_dir
 from eventlake.sources.tables import table_path
@@ -31,6 +31,10 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
+def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "labels"))
+
+
 def word_tokenizer() -> str:
     """The lower-case word BPE vocabulary in TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -105,8 +109,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.SeverityModel:
-    labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return toxicity.fit(documents(spark, tables_dir), labels)
+    return toxicity.fit(documents(spark, tables_dir), labels(spark, tables_dir))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,3 +122,18 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
     """The class of copies and near copies that every document belongs to."""
     docs = documents(spark, tables_dir)
     return near_duplicates.near_duplicate_classes(docs).select("doc_id", "class_id", "class_size")
+
+
+def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much better the documents labelled as good predict each document than the whole corpus does."""
+    good = labels(spark, tables_dir).where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id").distinct().withColumn("good", F.lit(True))
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    models = perplexity.fit(docs.join(good, "doc_id", "left"), F.col("good"))
+    return perplexity.score(docs, models).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    table = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    found = neighbours.nearest(table, F.col("vec_id") % 100 == 0, "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
