@@ -4,7 +4,8 @@ Two texts are linked when the multisets of their five-word shingles overlap by
 at least 0.8 (weighted Jaccard similarity). Weighted MinHash signatures are cut
 into bands; texts that agree in a band meet in a bucket. Every bucket proposes
 the links that hold its similar texts together, by their signatures, and each
-proposal is verified on the whole texts. Connected texts form a class.
+proposal is verified on the whole texts. Texts that share several bands are
+linked in the first of them only. Connected texts form a class.
 
 Texts with the same words in the same order are one node from the start, so a
 large group of copies costs no more than one text. A bucket proposes a few
@@ -57,14 +58,14 @@ def sign(docs: DataFrame) -> DataFrame:
             for a in range(0, len(batch), 256):
                 part = batch.iloc[a : a + 256]
                 shingles = [shingler.shingles(t) for t in part["text"]]
-                found = signatures([np.unique(s, return_counts=True) for s in shingles])
+                found = signatures([np.unique(s, return_counts=True) for s in shingles]).astype(np.uint16)
                 keys = [[xxhash.xxh3_64_intdigest(r[k : k + BAND].tobytes(), k) - (1 << 63) for k in range(0, REGISTERS, BAND)] for r in found]
                 yield pd.DataFrame(
                     {
                         "row": part["row"],
                         "doc_id": part["doc_id"].astype("Int64"),
                         "node": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in shingles],
-                        "signature": [r.astype(np.uint8).tobytes() for r in found],
+                        "signature": [r.tobytes() for r in found],
                         "bands": keys,
                     }
                 )
@@ -109,13 +110,26 @@ def proposals(sig: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
 
 
+def new_links(sig: np.ndarray, band: int, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The proposals of a bucket, or of two ``block``s of it, that no other bucket or block makes.
+
+    Rows that share an earlier band are held together there, by links that are
+    as strong or stronger, and rows of one block where it meets itself.
+    """
+    left, right = proposals(sig)
+    earlier = (sig[left, : band * BAND] == sig[right, : band * BAND]).reshape(len(left), band, BAND).all(2).any(1)
+    keep = ~earlier & ((block[left] != block[right]) | (block[0] == block).all())
+    return left[keep], right[keep]
+
+
 def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Proposed links of all groups (``key, i, j``) of a partition sorted by them; one group is held at a time."""
 
     def links(group: pd.DataFrame) -> Iterator[tuple[bytes, bytes]]:
         if len(group) > 1:
             nodes = group["node"].to_numpy()
-            left, right = proposals(np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(group), -1))
+            sig = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), -1)
+            left, right = new_links(sig, int(group["band"].iloc[0]), group["own"].to_numpy())
             for a, b in zip(nodes[left], nodes[right]):
                 yield (a, b) if a < b else (b, a)
 
@@ -137,15 +151,15 @@ def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def candidate_links(nodes: DataFrame) -> DataFrame:
     """Distinct proposed links ``a, b`` between ``nodes`` (``node, signature, bands``) that share a band."""
-    keyed = nodes.select("node", F.explode("bands").alias("key"))
+    keyed = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = keyed.groupBy("key").count().where(F.col("count") > 1)
     met = saved(keyed.join(shared, "key"), "buckets")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    rows = met.join(nodes.select("node", "signature"), "node").select("key", "node", "signature", blocks.alias("blocks"), own.alias("own"))
+    rows = met.join(nodes.select("node", "signature"), "node").select("key", "band", "node", "signature", blocks.alias("blocks"), own.alias("own"))
     # In a bucket of several blocks, every block meets every other one and itself.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "signature")
+    rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "band", "own", "node", "signature")
     groups = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "node")
     return groups.mapInPandas(_propose, "a binary, b binary").distinct()
 
