@@ -17,6 +17,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,9 @@ from eventlake.tasks import ship_by_value
 ship_by_value(__name__)
 
 # Words whose ids a task keeps before it starts anew (about 200 bytes each).
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
+# Rows whose results are handed on together.
+PART = 500
 
 # The word pattern of lower-case vocabularies, and what it comes to in texts that only hold Latin-1 characters.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -104,13 +107,15 @@ class BpeCodec:
     def fragments(self, symbols: str) -> list[str]:
         """A word's symbols, cut at every pair that no token joins."""
         joined = self.joined
-        cuts = [i for i in range(1, len(symbols)) if symbols[i - 1 : i + 1] not in joined]
-        if not cuts:
+        pairs = list(map(add, symbols, symbols[1:]))
+        if joined.issuperset(pairs):
             return [symbols]
+        cuts = [i for i, pair in enumerate(pairs, 1) if pair not in joined]
         return [symbols[a:b] for a, b in zip([0, *cuts], [*cuts, len(symbols)])]
 
     def _encode_word(self, word: str) -> bytes:
-        *inner, last = self.fragments(word.encode("utf-8").decode("latin-1").translate(self.symbols))
+        plain = word.isascii() and word.isprintable()  # such bytes stand for themselves
+        *inner, last = self.fragments(word if plain else word.encode("utf-8").decode("latin-1").translate(self.symbols))
         ids = [t.id for part in inner for t in self.inner.tokenize(part)]
         ids += [t.id for t in self.final.tokenize(last)]
         return array("I", ids).tobytes()
@@ -132,13 +137,13 @@ class BpeCodec:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
         known = self.words
         if self.special_pattern is None or "<" not in text:
-            return b"".join([known[w] for w in self.split(text)])
+            return b"".join(map(known.__getitem__, self.split(text)))
         out = []
         for i, part in enumerate(self.special_pattern.split(text)):
             if i % 2:
                 out.append(self.special[part].to_bytes(4, "little"))
             else:
-                out += [known[w] for w in self.split(part)]
+                out += map(known.__getitem__, self.split(part))
         return b"".join(out)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -146,6 +151,13 @@ class BpeCodec:
         return " ".join(self.tokens[ids].tolist())
 
 
+def _parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The rows of all batches, a few at a time, so that the results of a whole batch aren't held at once."""
+    for batch in batches:
+        for a in range(0, len(batch), PART):
+            yield batch.iloc[a : a + PART]
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the column ``ids`` (binary: little-endian unsigned 32-bit token ids) for each row's text.
 
@@ -155,19 +167,34 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids:
     @F.pandas_udf(T.BinaryType())
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = BpeCodec(tokenizer_path)
-        for texts in batches:
+        for texts in _parts(batches):
             yield pd.Series([bpe.encode(t or "") for t in texts], dtype=object)
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded_text") -> DataFrame:
+    """Add ``ids`` (an array of token ids) and ``decoded``, the text that they decode to, in one pass with one codec."""
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = BpeCodec(tokenizer_path)
+        for texts in _parts(batches):
+            found = [np.frombuffer(bpe.encode(t or ""), dtype="<i4") for t in texts]
+            yield pd.DataFrame({"ids": found, "decoded": [bpe.decode(i) for i in found]}, dtype=object)
+
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (ids, decoded)]
+    rows = docs.select(*kept, both(F.col(text)).alias("_both"))
+    return rows.select(*kept, F.col("_both.ids").alias(ids), F.col("_both.decoded").alias(decoded))
+
+
 def decode_ids(docs: DataFrame, tokenizer_path: str, ids: str = "token_ids", text: str = "decoded_text") -> DataFrame:
     """Add the column ``text`` with the decoded text of the binary column ``ids`` (null: empty)."""
 
     @F.pandas_udf(T.StringType())
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = BpeCodec(tokenizer_path)
-        for rows in batches:
+        for rows in _parts(batches):
             yield pd.Series([bpe.decode(np.frombuffer(r or b"", dtype="<u4")) for r in rows], dtype=object)
 
     return docs.withColumn(text, decoded(F.col(ids)))

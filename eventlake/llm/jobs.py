@@ -7,10 +7,8 @@ read from the folder in the environment variable TOKENIZER_DIR unless a path is
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.llm import bpe, language, mixing, near_duplicates, neighbours, perplexity, token_files, toxicity
-from eventlake.llm.bpe import BpeCodec
 from eventlake.plans.session import new_work_dir
 from eventlake.sources.tables import table_path
 from eventlake.tasks import ship_by_value
@@ -48,22 +45,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@F.pandas_udf(T.StringType())
-def ids_digest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """SHA-256 of the decimal ids joined by one space."""
-    for rows in batches:
-        ids = (np.frombuffer(r, dtype="<u4").tolist() for r in rows)
-        yield pd.Series([hashlib.sha256(" ".join(map(str, i)).encode()).hexdigest() for i in ids], dtype=object)
-
-
 def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every text encoded and decoded again: token count and digests of the ids and of the decoded text."""
     path = tokenizer_path or word_tokenizer()
-    encoded = bpe.encode_texts(documents(spark, tables_dir).select("doc_id", "text"), path)
-    return bpe.decode_ids(encoded, path).select(
+    return bpe.round_trip(documents(spark, tables_dir).select("doc_id", "text"), path).select(
         "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
@@ -82,7 +70,7 @@ def token_file_round_trip(
     end = end_id.to_bytes(4, "little")
 
     def encoder():
-        codec = BpeCodec(path)
+        codec = bpe.BpeCodec(path)
         return lambda text: codec.encode(text) + end
 
     files = token_files.write_token_files(documents(spark, tables_dir), new_work_dir(spark, "tokens"), encoder)
