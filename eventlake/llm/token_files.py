@@ -186,10 +186,11 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     based = files.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    return based.select("path", "base").repartition(F.col("path")).mapInPandas(read, ROWS)
+    # A task for each file: their rows are small, so a number left to Spark would be one.
+    dealt = based.select("file", "path", "base").repartitionByRange(max(1, files.count()), "file")
+    return dealt.mapInPandas(read, ROWS)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     table = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "token_ids"])
     return table.astype({"doc_id": "Int64"})
-
