@@ -5,8 +5,10 @@ lists come out about equally long. Every vector is put into the list of its
 nearest centroid, and into other lists whose centroids are hardly farther, so
 that vectors on a boundary are found from both sides. A query looks through the
 lists whose centroids are at most ``reach`` times as far as the nearest one:
-few where vectors form clusters, many where they don't. Centroids are searched
-through a graph of their own neighbours, which every task holds in memory.
+few where vectors form clusters, many where they don't. Its nearest lists come
+first; the others then only report vectors nearer than the best found there.
+Centroids are searched through a graph of their own neighbours, which every task
+holds in memory.
 
 Equal vectors share one place in the index, which keeps the lowest ids among
 them: no more can be among a query's nearest. Distances are Euclidean, in double
@@ -35,7 +37,10 @@ LIST_SIZE = 128
 NEIGHBOURS = 24
 # A vector is also listed with centroids at most this much farther than its nearest, up to so many in all.
 COPY_WITHIN, COPIES = 1.1, 4
-REACH = 1.3
+# Even among random vectors, which form no clusters, lists within this ratio hold over 0.95 of the nearest ten.
+REACH = 1.12
+# Lists of a query that are searched first.
+FIRST = 2
 BLOCK = 4096
 
 
@@ -148,29 +153,42 @@ def nearest(table: DataFrame, queries: Column, id_column: str, vector_column: st
     postings = saved(postings.select("vector", "ids", F.explode("list").alias("list")), "posting-lists")
     asked = rows.where("is_query").select("id", "vector").distinct()
     asked = asked.mapInPandas(listed(reach, None), "id long, vector array<double>, list array<int>")
-    asked = saved(asked.select("id", "vector", F.explode("list").alias("list")), "query-lists")
+    asked = saved(asked.select("id", "vector", F.posexplode("list").alias("place", "list")), "query-lists")
 
+    best = Window.partitionBy("query_id").orderBy("distance", "id")
+    first = _search(postings, asked.where(F.col("place") < FIRST).withColumn("bound", F.lit(float("inf"))), k)
+    first = saved(first.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "first-neighbours")
+    bounds = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("distance").alias("bound"))
+    rest = asked.where(F.col("place") >= FIRST).join(bounds, "id", "left").fillna(float("inf"), ["bound"])
+    found = first.drop("rank").unionByName(_search(postings, rest, k)).distinct()
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "distance")
+
+
+def _search(postings: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The nearest ids of each query's lists that are no farther than its ``bound``: ``query_id, id, distance``.
+
+    Of a list, ``k + 1`` vectors are reported at most, and those at the same distance as the last.
+    """
     # Long lists and lists with many queries are cut into blocks; each block of one side meets all of the other.
     blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).join(
         asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("turns")), "list"
     )
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     left = postings.join(blocks, "list").select("list", F.pmod(F.xxhash64("vector"), "parts").cast("int").alias("part"), every("turns").alias("turn"), "vector", "ids")
-    right = asked.join(blocks, "list").select("list", every("parts").alias("part"), F.pmod(F.xxhash64("id"), "turns").cast("int").alias("turn"), "id", "vector")
+    right = asked.join(blocks, "list").select("list", every("parts").alias("part"), F.pmod(F.xxhash64("id"), "turns").cast("int").alias("turn"), "id", "vector", "bound")
 
     def search(posted: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        found = []
         if len(posted) and len(asking):
             x = _matrix(posted["vector"])
-            for query, v in zip(asking["id"], _matrix(asking["vector"])):
+            ids = posted["ids"].to_numpy()
+            for query, v, bound in zip(asking["id"], _matrix(asking["vector"]), asking["bound"]):
                 far = np.sqrt(((x - v) ** 2).sum(1))
                 n = min(k + 1, len(far))
-                for i in np.flatnonzero(far <= np.partition(far, n - 1)[n - 1]):
-                    out += [(query, other, far[i]) for other in posted["ids"].iloc[i] if other != query]
-        return pd.DataFrame(out, columns=["query_id", "id", "distance"])
+                for i in np.flatnonzero(far <= min(bound, np.partition(far, n - 1)[n - 1])).tolist():
+                    found += [(query, other, far[i]) for other in ids[i].tolist() if other != query]
+        return pd.DataFrame(found, columns=["query_id", "id", "distance"])
 
     keys = ["list", "part", "turn"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, id long, distance double")
-    found = found.groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "distance")
+    return found.distinct()
