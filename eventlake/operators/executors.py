@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.capture import key_equal
-from eventlake.operators.stages import millis_between, reason_head
+from eventlake.operators.stages import millis_between, without_numbers
 from eventlake.schemas import LOG_KEY
 
 MICROS_PER_HOUR = 3_600_000_000.0
@@ -105,7 +105,7 @@ def executor_removal_reasons(executors: DataFrame, lifetimes: DataFrame) -> Data
     hosts = lifetimes.select(*LOG_KEY, "executor_id", "host").alias("h")
     cond = key_equal(removed, hosts) & (F.col("r.executor_id") == F.col("h.executor_id"))
     j = removed.join(hosts, cond, "left")
-    reason = F.coalesce(reason_head(F.col("r.removed_reason"), lower=True), F.lit("(none)"))
+    reason = F.coalesce(without_numbers(F.lower("r.removed_reason")), F.lit("(none)"))
     return j.groupBy(reason.alias("reason_class")).agg(
         F.count(F.lit(1)).alias("removals"),
         F.count_distinct(F.struct(*[F.col(f"r.{k}") for k in LOG_KEY])).alias("logs"),

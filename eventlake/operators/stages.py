@@ -84,13 +84,14 @@ def slowest_stages(durations: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def reason_head(reason: Column, lower: bool = False) -> Column:
-    """The first line of a reason with digit runs as ``#`` and outer white space removed."""
-    head = F.regexp_extract(reason, r"\A([^\r\n]*)", 1)
-    if lower:
-        head = F.lower(head)
-    head = F.regexp_replace(head, r"[0-9]+", "#")
-    return F.regexp_replace(head, r"\A\s+|\s+\z", "")
+def without_numbers(reason: Column) -> Column:
+    """A reason with digit runs as ``#`` and outer white space removed."""
+    return F.regexp_replace(F.regexp_replace(reason, r"[0-9]+", "#"), r"\A\s+|\s+\z", "")
+
+
+def reason_head(reason: Column) -> Column:
+    """The first line of a reason, without its numbers."""
+    return without_numbers(F.regexp_extract(reason, r"\A([^\r\n]*)", 1))
 
 
 def stage_failure_reasons(stages: DataFrame) -> DataFrame:

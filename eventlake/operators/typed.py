@@ -90,7 +90,7 @@ def job_starts(events: DataFrame) -> DataFrame:
     )
     return exploded.select(
         *KEY_COLS,
-        F.when(F.col("si").isNull(), F.lit(0)).otherwise(F.col("pos") + 1).cast("int").alias("stage_pos"),
+        F.coalesce(F.col("pos") + 1, F.lit(0)).cast("int").alias("stage_pos"),
         "job_id",
         "submission_time",
         F.col("si")["Stage ID"].alias("stage_id"),
