@@ -1,9 +1,9 @@
 """Persistent event tables: an idempotent merge of captured batches and the published typed tables.
 
-The deduplicated table is stored in hash buckets of its key. Merging a batch
-rewrites only the buckets the batch touches (dynamic partition overwrite), so
-the cost follows the batch and not the table, and merging the same batch twice
-leaves every bucket as it was.
+The deduplicated table is kept in buckets of whole runs. A merge reads and
+rewrites only the buckets of the batch's runs and leaves all other files where
+they are, so its cost follows the batch and not the table, and merging a batch
+twice leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -15,55 +15,53 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import capture, typed
 from eventlake.plans.session import new_work_dir
-from eventlake.schemas import LOG_KEY, LISTENER_EVENTS
+from eventlake.schemas import LISTENER_EVENTS
+from eventlake.sources import versions
 
+# Parts of the table that a merge rewrites as a whole. They don't bound the tasks: Spark splits large ones.
 BUCKETS = 64
 EVENT_COLUMNS = [f.name for f in LISTENER_EVENTS.fields]
 
 
 def bucket_of(buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(*LOG_KEY, "seq"), F.lit(buckets)).cast("int")
+    """The bucket of an event's run, as text that is also its folder's name."""
+    return F.concat(F.lit("b"), F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("string"))
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int = BUCKETS) -> str:
-    """Merge a batch of captured events into the table at ``target``; return the new version's path.
+def current_buckets(spark: SparkSession, target: str) -> dict[str, str]:
+    """Folder of each bucket's newest complete state."""
+    found = {}
+    for number in versions.versions(spark, target):
+        version = versions.version_path(target, number)
+        for name in versions.children(spark, version):
+            if name.startswith("bucket="):
+                found[name.removeprefix("bucket=")] = os.path.join(version, name)
+    return found
 
-    A version is a folder ``v<n>`` under ``target``; the new one holds the
-    untouched buckets of the previous version (linked by path, not copied) and
-    the rewritten touched buckets. Readers use the latest complete version.
+
+def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+    events = spark.read.schema(LISTENER_EVENTS)
+    return events.parquet(*folders) if folders else spark.createDataFrame([], LISTENER_EVENTS)
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """The merged table as of its last complete merge; empty before the first."""
+    return _read(spark, list(current_buckets(spark, target).values()))
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int = BUCKETS) -> None:
+    """Merge a batch of captured events into the table at ``target``.
+
+    ``buckets`` must stay the same over a table's life. The merge takes effect
+    when its version is complete; one that fails half-way changes nothing.
     """
-    incoming = batch.select(*EVENT_COLUMNS).withColumn("bucket", bucket_of(buckets))
-    latest = latest_version(target)
-    if latest is None:
-        merged = incoming
-        touched = None
-    else:
-        touched = incoming.select("bucket").distinct()
-        old = spark.read.parquet(latest).join(touched, "bucket", "left_semi")
-        merged = old.unionByName(incoming)
-    kept = capture.dedupe_events(merged.drop("bucket")).drop("copies").withColumn("bucket", bucket_of(buckets))
-    version = os.path.join(target, f"v{_version_number(latest) + 1:06d}")
-    if latest is not None:
-        untouched = spark.read.parquet(latest).join(touched, "bucket", "left_anti")
-        kept = kept.unionByName(untouched)
-    kept.repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(version)
-    return version
-
-
-def _version_number(path: str | None) -> int:
-    if path is None:
-        return 0
-    return int(os.path.basename(path)[1:])
-
-
-def latest_version(target: str) -> str | None:
-    """The newest complete version folder of a merged table, or None before the first merge."""
-    if not os.path.isdir(target):
-        return None
-    done = sorted(
-        d for d in os.listdir(target) if d.startswith("v") and os.path.exists(os.path.join(target, d, "_SUCCESS"))
-    )
-    return os.path.join(target, done[-1]) if done else None
+    incoming = batch.select(*EVENT_COLUMNS)
+    touched = {r["bucket"] for r in incoming.select(bucket_of(buckets).alias("bucket")).distinct().collect()}
+    old = _read(spark, [folder for name, folder in current_buckets(spark, target).items() if name in touched])
+    kept = capture.dedupe_events(old.unionByName(incoming)).select(*EVENT_COLUMNS, bucket_of(buckets).alias("bucket"))
+    done = versions.versions(spark, target)
+    version = versions.version_path(target, done[-1] + 1 if done else 1)
+    kept.hint("rebalance", "bucket").write.partitionBy("bucket").mode("overwrite").parquet(version)
 
 
 def publish_typed_tables(spark: SparkSession, events: DataFrame, base: str) -> dict[str, str]:

@@ -39,7 +39,7 @@ def classify(events: DataFrame) -> DataFrame:
 def _parsed(events: DataFrame, names: list[str], ddl: str) -> DataFrame:
     ev = classify(events)
     return ev.where(F.col("event_name").isin(*names)).select(
-        *KEY_COLS, "event_name", F.from_json("payload", ddl, STRICT).alias("j")
+        *KEY_COLS, "event_name", "payload", F.from_json("payload", ddl, STRICT).alias("j")
     )
 
 
@@ -101,6 +101,21 @@ def job_starts(events: DataFrame) -> DataFrame:
     )
 
 
+# A JSON text token by token: a string, or what lies between strings.
+JSON_PIECES = r'"(?:[^"\\]|\\.)*+"|[^"]++'
+# Numbers that a parser would write in another way: with a point or exponent, or longer than a long.
+REWRITTEN_NUMBER = r"-?[0-9]+(?:[.eE][0-9.eE+-]*|(?<=[0-9]{20}))"
+
+
+def _numbers_as_written(payload: Column) -> Column:
+    """The payload with such numbers in quotes, so that parsing keeps their text."""
+    pieces = F.regexp_extract_all(payload, F.lit(JSON_PIECES), F.lit(0))
+    quoted = F.transform(
+        pieces, lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, f"({REWRITTEN_NUMBER})", '"$1"'))
+    )
+    return F.array_join(quoted, "")
+
+
 def _accumulables(arr: Column) -> Column:
     def one(a: Column) -> Column:
         v = a["Value"]
@@ -120,6 +135,8 @@ def stage_events(events: DataFrame) -> DataFrame:
     submitted = "SparkListenerStageSubmitted"
     p = _parsed(events, [submitted, "SparkListenerStageCompleted"], S.STAGE_SUBMITTED)
     si = F.col("j")["Stage Info"]
+    as_written = F.from_json(_numbers_as_written(F.col("payload")), S.STAGE_COMPLETED, STRICT)["Stage Info"]["Accumulables"]
+    accumulables = F.when(F.col("payload").rlike(REWRITTEN_NUMBER), as_written).otherwise(si["Accumulables"])
     return p.select(
         *KEY_COLS,
         F.when(F.col("event_name") == submitted, "submitted").otherwise("completed").alias("action"),
@@ -131,7 +148,7 @@ def stage_events(events: DataFrame) -> DataFrame:
         _ts(si["Submission Time"]).alias("submission_time"),
         _ts(si["Completion Time"]).alias("completion_time"),
         _s(si["Failure Reason"]).alias("failure_reason"),
-        _accumulables(si["Accumulables"]).alias("accumulables"),
+        _accumulables(accumulables).alias("accumulables"),
     )
 
 

@@ -20,19 +20,15 @@ def upsert_captured_events(spark: SparkSession, tables_dir: str, target: str | N
     must leave the table as it was. Returns the final table.
     """
     events = Tables(spark, tables_dir).listener_events
-    week = F.date_trunc("week", "arrival_ts")
-    loads = [r[0] for r in events.select(week.alias("w")).distinct().orderBy(F.asc_nulls_last("w")).collect()]
+    arrival = F.col("arrival_ts")
+    weeks = events.select(F.date_trunc("week", arrival).alias("w")).distinct().orderBy(F.asc_nulls_last("w")).collect()
     path = target or new_work_dir(spark, "captured-events")
-    version = None
-    for w in loads:
-        batch = events.where(week.isNull() if w is None else week == F.lit(w))
-        version = tables.merge_batch(spark, batch, path)
-    if loads:
-        last = loads[-1]
-        version = tables.merge_batch(spark, events.where(week.isNull() if last is None else week == F.lit(last)), path)
-    if version is None:
-        return events.limit(0)
-    return spark.read.parquet(version).drop("bucket")
+    # A range of arrival times, unlike a truncated one, lets the scan skip other weeks.
+    week = F.expr("INTERVAL 7 DAYS")
+    loads = [arrival.isNull() if w is None else (arrival >= F.lit(w)) & (arrival < F.lit(w) + week) for (w,) in weeks]
+    for load in loads + loads[-1:]:
+        tables.merge_batch(spark, events.where(load), path)
+    return tables.read_merged(spark, path)
 
 
 def publish_typed_event_tables(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:

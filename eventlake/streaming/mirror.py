@@ -3,11 +3,12 @@
 The stateful segmenter (``streaming.segments``) numbers each log's rows across
 micro-batches. Each micro-batch then
 
-1. lands its rows, and its late rows, in folders named by the batch id;
-2. updates a small per-log progress table (highest segment, closed);
+1. lands its rows, and its late rows, in a folder named by the batch id;
+2. updates a small per-log progress table (highest segment, the batch in which
+   that segment began, closed);
 3. publishes every segment that has become finished — a later segment of its
-   log has begun, or the log is closed — and is not yet in the manifest, by
-   writing its file from the landed rows through the log sink;
+   log has begun, or the log is closed — through the log sink, reading only the
+   batches since the oldest segment now finished began;
 4. writes the log's marker, ``.inprogress`` until the log is closed.
 
 When the input is exhausted, ``finish`` publishes the open last segment of
@@ -20,56 +21,55 @@ from __future__ import annotations
 
 import os
 
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators.capture import APPLICATION_END
+from eventlake.operators.capture import APPLICATION_END, key_equal
 from eventlake.schemas import LOG_KEY
-from eventlake.sources import sink
+from eventlake.sources import sink, versions
 from eventlake.sources.store import open_fs, rebase
 from eventlake.streaming import segments as stream_segments
 from eventlake.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-PROGRESS_SCHEMA = "run_id string, app_id string, attempt_id string, run_dir string, max_segment int, closed boolean"
+PROGRESS_SCHEMA = "run_id string, app_id string, attempt_id string, run_dir string, max_segment int, open_since int, closed boolean"
 
-
-def _versions(path: str) -> list[str]:
-    if not os.path.isdir(path):
-        return []
-    return sorted(d for d in os.listdir(path) if d.startswith("v") and os.path.exists(os.path.join(path, d, "_SUCCESS")))
-
-
-def _latest(path: str, before: int | None = None) -> str | None:
-    done = [v for v in _versions(path) if before is None or int(v[1:]) < before]
-    return os.path.join(path, done[-1]) if done else None
-
-
-def _keys_equal(a: DataFrame, b: DataFrame):
-    return [a[k].eqNullSafe(b[k]) for k in LOG_KEY]
+# The segmenter's rows with their run's folder; batch and kind are partitions.
+LANDED_SCHEMA = (
+    "run_id string, app_id string, attempt_id string, seq long, segment int, payload string, "
+    "arrival_ts timestamp, event_type string, run_dir string"
+)
 
 
 def _remove_open_markers(root: str | None):
     def remove(rows):
         for r in rows:
             fs, p = open_fs(rebase(r["marker"], root))
-            try:
+            if fs.get_file_info(p).type != FileType.NotFound:
                 fs.delete_file(p)
-            except (FileNotFoundError, OSError):
-                continue
 
     return remove
 
 
-def publish(spark: SparkSession, out_dir: str, root: str | None, finished: DataFrame, batch_id: int | str) -> None:
-    """Write the files of the ``finished`` (log key, segment) pairs from the landed rows; save their manifest."""
-    rows = spark.read.parquet(os.path.join(out_dir, "rows"))
-    chosen = rows.join(finished, [*[rows[k].eqNullSafe(finished[k]) for k in LOG_KEY], rows["segment"] == finished["segment"]], "left_semi")
-    placed = sink.with_file_paths(chosen.withColumn("is_complete", F.lit(False)))
-    sink.write_segment_files(placed, root).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "manifest", f"batch={batch_id}")
-    )
+def landed_rows(spark: SparkSession, out_dir: str, kind: str = stream_segments.ROW) -> DataFrame:
+    """Rows of one kind from every batch, with their ``batch``."""
+    path = os.path.join(out_dir, "landed")
+    schema = f"{LANDED_SCHEMA}, batch int, kind string"
+    return spark.read.schema(schema).option("basePath", path).parquet(path).where(F.col("kind") == kind).drop("kind")
+
+
+def publish(spark: SparkSession, out_dir: str, root: str | None, logs: DataFrame, name: str) -> None:
+    """Write the files of the segments ``first`` to ``last`` of each log and save their manifest.
+
+    ``logs`` has one row a log, with the batch ``since`` which those segments began.
+    """
+    since = logs.agg(F.min("since")).first()[0]
+    rows = landed_rows(spark, out_dir).where(F.col("batch") >= F.lit(since))
+    wanted = key_equal(rows, logs) & rows["segment"].between(logs["first"], logs["last"])
+    placed = sink.with_file_paths(rows.join(logs, wanted, "left_semi").withColumn("is_complete", F.lit(False)))
+    sink.write_segment_files(placed, root).write.mode("overwrite").parquet(os.path.join(out_dir, "manifest", f"batch={name}"))
 
 
 def publish_batch(out_dir: str, root: str | None):
@@ -77,52 +77,35 @@ def publish_batch(out_dir: str, root: str | None):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tag = f"{batch_id:08d}"
-        batch.where(F.col("kind") == stream_segments.ROW).drop("kind").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "rows", f"batch={tag}")
-        )
-        batch.where(F.col("kind") == stream_segments.LATE).drop("kind").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "late", f"batch={tag}")
-        )
-        landed = spark.read.parquet(os.path.join(out_dir, "rows", f"batch={tag}"))
-        touched = landed.groupBy(*LOG_KEY).agg(
+        batch.write.mode("overwrite").partitionBy("kind").parquet(os.path.join(out_dir, "landed", f"batch={batch_id}"))
+        touched = landed_rows(spark, out_dir).where(F.col("batch") == batch_id).groupBy(*LOG_KEY).agg(
             F.first("run_dir").alias("run_dir"),
             F.max("segment").alias("max_segment"),
-            F.max(F.col("event_type") == APPLICATION_END).alias("closed"),
+            F.max(F.coalesce(F.col("event_type") == APPLICATION_END, F.lit(False))).alias("closed"),
         )
-        prev_path = _latest(os.path.join(out_dir, "progress"), batch_id)
-        if prev_path is None:
-            progress = touched
-        else:
-            prev = spark.read.parquet(prev_path)
-            j = prev.join(touched, _keys_equal(prev, touched), "full")
-            progress = j.select(
-                *[F.coalesce(prev[k], touched[k]).alias(k) if k != "attempt_id" else
-                  F.when(prev["run_id"].isNotNull(), prev[k]).otherwise(touched[k]).alias(k) for k in LOG_KEY],
-                F.coalesce(prev["run_dir"], touched["run_dir"]).alias("run_dir"),
-                F.greatest(prev["max_segment"], touched["max_segment"]).alias("max_segment"),
-                (F.coalesce(prev["closed"], F.lit(False)) | F.coalesce(touched["closed"], F.lit(False))).alias("closed"),
-            )
-        progress_path = os.path.join(out_dir, "progress", f"v{tag}")
-        progress.write.mode("overwrite").parquet(progress_path)
-        progress = spark.read.parquet(progress_path)
-
-        keys = touched.select(*LOG_KEY).alias("k")
-        touched_progress = progress.alias("p").join(keys, [F.col(f"p.{c}").eqNullSafe(F.col(f"k.{c}")) for c in LOG_KEY], "left_semi")
-        rows = spark.read.parquet(os.path.join(out_dir, "rows")).alias("r")
-        tp = touched_progress.alias("t")
-        cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in LOG_KEY]
-        segs = rows.join(tp, cond).select(
-            *[F.col(f"r.{c}").alias(c) for c in LOG_KEY], F.col("r.segment").alias("segment"),
-            F.col("t.max_segment").alias("max_segment"), F.col("t.closed").alias("closed"),
-        ).distinct()
-        finished = segs.where(F.col("closed") | (F.col("segment") < F.col("max_segment"))).select(*LOG_KEY, "segment")
-        manifest_dir = os.path.join(out_dir, "manifest")
-        if os.path.isdir(manifest_dir):
-            done = spark.read.parquet(manifest_dir).where(F.col("batch") != f"b{tag}").select(*LOG_KEY, "segment")
-            finished = finished.join(done, [*_keys_equal(finished, done), finished["segment"] == done["segment"]], "left_anti")
-        publish(spark, out_dir, root, finished, f"b{tag}")
-        write_progress_markers(touched_progress, root)
+        progress_dir = os.path.join(out_dir, "progress")
+        before = versions.latest(spark, progress_dir, batch_id)
+        old = spark.createDataFrame([], PROGRESS_SCHEMA) if before is None else spark.read.schema(PROGRESS_SCHEMA).parquet(before)
+        went_on = touched["max_segment"] == old["max_segment"]
+        moved = touched.join(old, key_equal(touched, old), "left").select(
+            *[touched[k] for k in LOG_KEY],
+            touched["run_dir"],
+            touched["max_segment"],
+            F.when(went_on, old["open_since"]).otherwise(batch_id).alias("open_since"),
+            touched["closed"],
+            F.coalesce(old["max_segment"], F.lit(1)).alias("first"),
+            F.coalesce(old["open_since"], F.lit(batch_id)).alias("since"),
+        )
+        moved_path = os.path.join(out_dir, "moved", f"batch={batch_id}")
+        moved.write.mode("overwrite").parquet(moved_path)
+        moved = spark.read.parquet(moved_path)
+        same = old.join(moved, key_equal(old, moved), "left_anti")
+        same.unionByName(moved.drop("first", "since")).write.mode("overwrite").parquet(versions.version_path(progress_dir, batch_id))
+
+        last = F.when(F.col("closed"), F.col("max_segment")).otherwise(F.col("max_segment") - 1)
+        finished = moved.select(*LOG_KEY, "first", last.alias("last"), "since").where(F.col("first") <= F.col("last"))
+        publish(spark, out_dir, root, finished, str(batch_id))
+        write_progress_markers(moved, root)
 
     return run
 
@@ -144,13 +127,11 @@ def start_mirror_stream(
     """Start the streaming mirror; run directories come from each active run's base."""
     from eventlake.functions.paths import normalize_uri
 
-    dirs = policy.where(F.col("is_active")).select(
-        "run_id", normalize_uri(F.concat(F.col("base_dir"), F.lit("/"), F.col("run_id"), F.lit("/"))).alias("run_dir")
-    ).where(F.col("run_dir").isNotNull())
-    segmented = stream_segments.segment_stream(events, app_runs, policy.join(dirs, "run_id", "left_semi"))
-    with_dirs = segmented.join(dirs, "run_id")
+    run_dir = normalize_uri(F.concat(F.col("base_dir"), F.lit("/"), F.col("run_id"), F.lit("/")))
+    placed = policy.withColumn("run_dir", run_dir).where(F.col("run_dir").isNotNull())
     return (
-        with_dirs.writeStream.outputMode("append")
+        stream_segments.segment_stream(events, app_runs, placed)
+        .writeStream.outputMode("append")
         .foreachBatch(publish_batch(out_dir, root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -163,22 +144,17 @@ def finish(spark: SparkSession, out_dir: str, root: str | None) -> DataFrame:
 
     ``is_complete`` comes from each log's final progress.
     """
-    progress_path = _latest(os.path.join(out_dir, "progress"))
-    if progress_path is None:
+    newest = versions.latest(spark, os.path.join(out_dir, "progress"))
+    if newest is None:
         return spark.createDataFrame([], sink.MANIFEST_SCHEMA)
-    progress = spark.read.parquet(progress_path)
-    rows = spark.read.parquet(os.path.join(out_dir, "rows"))
-    segs = rows.select(*LOG_KEY, "segment").distinct()
-    manifest_dir = os.path.join(out_dir, "manifest")
-    pending = segs
-    if os.path.isdir(manifest_dir):
-        done = spark.read.parquet(manifest_dir).select(*LOG_KEY, "segment")
-        pending = segs.join(done, [*_keys_equal(segs, done), segs["segment"] == done["segment"]], "left_anti")
-    publish(spark, out_dir, root, pending, "final")
-    write_progress_markers(progress, root)
-    manifest = spark.read.parquet(manifest_dir).drop("batch", "is_complete")
+    progress = spark.read.schema(PROGRESS_SCHEMA).parquet(newest)
+    still_open = progress.where(~F.col("closed")).select(
+        *LOG_KEY, F.col("max_segment").alias("first"), F.col("max_segment").alias("last"), F.col("open_since").alias("since")
+    )
+    publish(spark, out_dir, root, still_open, "final")
+    manifest = spark.read.schema(sink.MANIFEST_SCHEMA).parquet(os.path.join(out_dir, "manifest")).drop("batch", "is_complete")
     status = progress.select(*LOG_KEY, "closed")
-    return manifest.join(status, _keys_equal(manifest, status), "left").select(
+    return manifest.join(status, key_equal(manifest, status), "left").select(
         *[manifest[k] for k in LOG_KEY], "segment", "path", "rows", "bytes",
         F.coalesce(status["closed"], F.lit(False)).alias("is_complete"),
     )

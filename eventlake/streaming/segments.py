@@ -26,18 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlake.operators import capture
-from eventlake.operators.capture import APPLICATION_END, APPLICATION_START
+from eventlake.operators.capture import APPLICATION_END, APPLICATION_START, DROPPED_KINDS
 from eventlake.operators.segments import advance
 from eventlake.schemas import LOG_KEY
+from eventlake.sources import versions
 from eventlake.tasks import ship_by_value
 
 ship_by_value(__name__)
 
 OUTPUT_SCHEMA = (
     "run_id string, app_id string, attempt_id string, seq long, segment int, payload string, "
-    "arrival_ts timestamp, event_type string, kind string"
+    "arrival_ts timestamp, event_type string, run_dir string, kind string"
 )
-STATE_SCHEMA = "segment int, bytes long, anchor long, last_seq long, closed boolean, ranges string"
+STATE_SCHEMA = "segment int, bytes long, anchor long, last_seq long, closed boolean, started boolean, ranges string"
 ROW, LATE = "row", "late"
 
 
@@ -64,12 +65,17 @@ def add_ranges(ranges: list[list[int]], seqs: np.ndarray) -> list[list[int]]:
 
 def _segment_log(key, pdfs, state):
     pdf = pd.concat(list(pdfs), ignore_index=True)
+    key = (*key, pdf["run_dir"].iloc[0])
     if state.exists:
-        segment, held, anchor, last_seq, closed, ranges_text = state.get
+        segment, held, anchor, last_seq, closed, started, ranges_text = state.get
         ranges = json.loads(ranges_text)
     else:
-        segment, held, anchor, last_seq, closed, ranges = 1, 0, None, None, False, []
+        segment, held, anchor, last_seq, closed, started, ranges = 1, 0, None, None, False, False, []
     anchor = None if anchor is None or pd.isna(anchor) else int(anchor)
+    last_seq = -1 if last_seq is None or pd.isna(last_seq) else int(last_seq)
+    starts = pdf[pdf["start_payload"].notna()]
+    opened = pdf["seq"].isna().any()  # by an event of another log of the run
+    pdf = pdf[pdf["seq"].notna()]
 
     # One copy per seq within the batch, the first in dedupe order.
     pdf = pdf.assign(
@@ -80,18 +86,19 @@ def _segment_log(key, pdfs, state):
     pdf = pdf.drop_duplicates("seq", keep="first")
     seq = pdf["seq"].to_numpy(dtype=np.int64)
     repeat = taken_mask(ranges, seq)
-    late = ~repeat & (seq <= (last_seq if last_seq is not None else -1))
+    late = ~repeat & (seq <= last_seq)
+    written = ~pdf["event_type"].isin(DROPPED_KINDS).to_numpy()
     out = []
-    if late.any():
-        out.append(_rows(key, pdf[late], np.zeros(int(late.sum()), dtype=np.int32), LATE))
-    fresh = pdf[~repeat & ~late]
-    if closed or fresh.empty:
-        if out:
-            state.update((segment, held, anchor, last_seq, closed, json.dumps(ranges)))
+    if (late & written).any():
+        out.append(_rows(key, pdf[late & written], np.zeros(int((late & written).sum()), dtype=np.int32), LATE))
+    if closed:
         return iter(out)
 
-    if not state.exists and pd.notna(fresh["start_payload"].iloc[0]):
-        first = fresh.iloc[0]
+    # A kind that is never written still takes its seq, so that a later copy of another kind is a repeat.
+    new_seq = seq[~repeat & ~late]
+    fresh = pdf[~repeat & ~late & written]
+    if not started and len(starts) and (opened or len(fresh)):
+        first = starts.iloc[0]
         start = pd.DataFrame(
             {
                 "seq": [0],
@@ -102,26 +109,28 @@ def _segment_log(key, pdfs, state):
                 "interval_ms": [first["interval_ms"]],
             }
         )
-        fresh = pd.concat([start, fresh[start.columns]], ignore_index=True)
+        fresh = pd.concat([start, fresh[start.columns]], ignore_index=True) if len(fresh) else start
+        new_seq = np.append(new_seq, 0)
+        started = True
     ends = np.flatnonzero((fresh["event_type"] == APPLICATION_END).to_numpy())
     if ends.size:
         fresh = fresh.iloc[: ends[0] + 1]
         closed = True
 
-    payload = fresh["payload"].fillna("")
-    has = fresh["arrival_us"].notna().to_numpy()
-    arrival = fresh["arrival_us"].fillna(0).astype("int64").to_numpy()
-    cps = payload.str.len().to_numpy(dtype=np.int64)
-    ub = payload.map(lambda s: len(s.encode("utf-8"))).to_numpy(dtype=np.int64)
-    max_bytes = int(fresh["max_bytes"].iloc[-1])
-    interval = int(fresh["interval_ms"].iloc[-1])
-    segs, segment, held, anchor = advance(arrival, has, cps, ub, max_bytes, interval, segment, held, anchor)
-    out.append(_rows(key, fresh, segs, ROW))
-
-    taken_seq = fresh["seq"].to_numpy(dtype=np.int64)
-    ranges = add_ranges(ranges, taken_seq)
-    last_seq = int(max(taken_seq.max(), last_seq if last_seq is not None else -1))
-    state.update((int(segment), int(held), anchor, last_seq, bool(closed), json.dumps(ranges)))
+    if len(fresh):
+        payload = fresh["payload"].fillna("")
+        has = fresh["arrival_us"].notna().to_numpy()
+        arrival = fresh["arrival_us"].fillna(0).astype("int64").to_numpy()
+        cps = payload.str.len().to_numpy(dtype=np.int64)
+        ub = payload.map(lambda s: len(s.encode("utf-8"))).to_numpy(dtype=np.int64)
+        max_bytes = int(fresh["max_bytes"].iloc[-1])
+        interval = int(fresh["interval_ms"].iloc[-1])
+        segs, segment, held, anchor = advance(arrival, has, cps, ub, max_bytes, interval, segment, held, anchor)
+        out.append(_rows(key, fresh, segs, ROW))
+    if len(new_seq):
+        ranges = add_ranges(ranges, new_seq)
+        last_seq = max(last_seq, int(new_seq.max()))
+    state.update((int(segment), int(held), anchor, last_seq, bool(closed), started, json.dumps(ranges)))
     return iter(out)
 
 
@@ -138,38 +147,57 @@ def _rows(key, pdf: pd.DataFrame, segs: np.ndarray, kind: str) -> pd.DataFrame:
             "payload": pdf["payload"].to_numpy(),
             "arrival_ts": arrival.to_numpy(),
             "event_type": pdf["event_type"].to_numpy(),
+            "run_dir": [key[3]] * n,
             "kind": [kind] * n,
         }
     )
 
 
 def run_limits(app_runs: DataFrame, policy: DataFrame) -> DataFrame:
-    """Per active run: its limits and its rebuilt start event, for the stream-static join."""
+    """Per active run: its limits, its rebuilt start event and the log that event belongs to."""
     starts = capture.start_events(app_runs).select(
-        "run_id", F.col("payload").alias("start_payload"), F.unix_micros("arrival_ts").alias("start_us")
+        "run_id",
+        F.struct(
+            F.col("app_id").alias("app_id"),
+            F.col("attempt_id").alias("attempt_id"),
+            F.col("payload").alias("payload"),
+            F.unix_micros("arrival_ts").alias("us"),
+        ).alias("start"),
     )
+    run_dir = F.col("run_dir") if "run_dir" in policy.columns else F.lit(None).cast("string")
     active = policy.where(F.col("is_active")).select(
-        "run_id", F.col("max_file_bytes").alias("max_bytes"), "interval_ms"
+        "run_id", F.col("max_file_bytes").alias("max_bytes"), "interval_ms", run_dir.alias("run_dir")
     )
     return active.join(starts, "run_id", "left")
 
 
 def segment_stream(events: DataFrame, app_runs: DataFrame, policy: DataFrame) -> DataFrame:
-    """The streaming segmented rows (``kind`` 'row') and late rows (``kind`` 'late') of active runs."""
-    good = capture.filter_event_types(capture.split_bad_events(events)[0])
-    limited = good.join(run_limits(app_runs, policy), "run_id")
-    slim = limited.select(
-        *LOG_KEY,
-        "seq",
-        F.unix_micros("arrival_ts").alias("arrival_us"),
-        "event_type",
-        "payload",
-        "max_bytes",
-        "interval_ms",
-        "start_payload",
-        "start_us",
-    )
-    return slim.groupBy(*LOG_KEY).applyInPandasWithState(
+    """The streaming segmented rows (``kind`` 'row') and late rows (``kind`` 'late') of active runs.
+
+    Rows carry the ``run_dir`` of their run's policy, if it has one. A run has one start event, in the log its identity names. Events of the
+    run's other logs are followed by a row without ``seq`` that opens that log.
+    """
+    good = capture.split_bad_events(events)[0]
+    e = good.join(run_limits(app_runs, policy), "run_id")
+    start = F.col("start")
+    own = start["app_id"].eqNullSafe(F.col("app_id")) & start["attempt_id"].eqNullSafe(F.col("attempt_id"))
+
+    def sent(app_id, attempt_id, is_event, has_start):
+        columns = {"seq": F.col("seq"), "arrival_us": F.unix_micros("arrival_ts"), "event_type": F.col("event_type"), "payload": F.col("payload")}
+        return F.struct(
+            app_id.alias("app_id"),
+            attempt_id.alias("attempt_id"),
+            *[(c if is_event else F.lit(None).cast(t)).alias(n) for (n, c), t in zip(columns.items(), ["long", "long", "string", "string"])],
+            F.when(has_start, start["payload"]).alias("start_payload"),
+            F.when(has_start, start["us"]).alias("start_us"),
+        )
+
+    event = sent(F.col("app_id"), F.col("attempt_id"), True, own)
+    opening = sent(start["app_id"], start["attempt_id"], False, F.lit(True))
+    dropped = F.coalesce(F.col("event_type").isin(*DROPPED_KINDS), F.lit(False))
+    both = start.isNotNull() & ~own & ~dropped
+    rows = e.select("run_id", "max_bytes", "interval_ms", "run_dir", F.explode(F.when(both, F.array(event, opening)).otherwise(F.array(event))).alias("r"))
+    return rows.select("run_id", "r.*", "max_bytes", "interval_ms", "run_dir").groupBy(*LOG_KEY).applyInPandasWithState(
         _segment_log, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -203,7 +231,7 @@ def start_segment_stream(
 def read_segment_output(spark: SparkSession, out_dir: str, kind: str = ROW) -> DataFrame:
     """All rows the segmenting stream has written, of one kind."""
     path = os.path.join(out_dir, "output")
-    if not os.path.isdir(path):
+    if not versions.exists(spark, path):
         return spark.createDataFrame([], OUTPUT_SCHEMA).drop("kind")
     rows = spark.read.option("basePath", path).parquet(path)
     return rows.where(F.col("kind") == kind).select(*LOG_KEY, "seq", "segment", "payload", "arrival_ts", "event_type")

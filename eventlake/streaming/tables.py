@@ -31,6 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventlake.operators import typed
 from eventlake.operators.capture import APPLICATION_END
 from eventlake.schemas import LOG_KEY
+from eventlake.sources import versions
 from eventlake.streaming.segments import add_ranges
 from eventlake.tasks import ship_by_value
 
@@ -39,23 +40,10 @@ ship_by_value(__name__)
 STATUS_COLUMNS = ["run_id", "app_id", "attempt_id", "events", "last_seq", "last_arrival_ts", "status", "end_seq"]
 
 
-def _versions(path: str) -> list[str]:
-    if not os.path.isdir(path):
-        return []
-    return sorted(d for d in os.listdir(path) if d.startswith("v") and os.path.exists(os.path.join(path, d, "_SUCCESS")))
-
-
-def _previous(path: str, batch_id: int) -> str | None:
-    older = [v for v in _versions(path) if int(v[1:]) < batch_id]
-    return os.path.join(path, older[-1]) if older else None
-
-
 def latest_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The newest complete version of a table kept by a streaming job."""
-    done = _versions(path)
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(os.path.join(path, done[-1]))
+    newest = versions.latest(spark, path)
+    return spark.createDataFrame([], schema) if newest is None else spark.read.parquet(newest)
 
 
 # Log status -----------------------------------------------------------------
@@ -116,16 +104,18 @@ def merge_status(status_dir: str):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(
+        written = os.path.join(status_dir, f"changed-{batch_id:08d}")
+        batch.write.mode("overwrite").parquet(written)  # once: the state function runs again for each use of the batch
+        changed = spark.read.parquet(written).select(
             *LOG_KEY, "events", "last_seq", "last_arrival_ts",
             F.when(F.col("end_seq").isNotNull(), "ended").otherwise("running").alias("status"), "end_seq",
         )
-        prev = _previous(status_dir, batch_id)
+        prev = versions.latest(spark, status_dir, batch_id)
         if prev is not None:
             old = spark.read.parquet(prev)
             keep = old.join(changed, [old[k].eqNullSafe(changed[k]) for k in LOG_KEY], "left_anti")
             changed = keep.unionByName(changed)
-        changed.write.mode("overwrite").parquet(os.path.join(status_dir, f"v{batch_id:08d}"))
+        changed.write.mode("overwrite").parquet(versions.version_path(status_dir, batch_id))
 
     return merge
 
@@ -197,7 +187,7 @@ def merge_volume(counts_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sums = batch.groupBy("window_start", "event_type").agg(F.sum("delta").alias("d"))
-        prev = _previous(counts_dir, batch_id)
+        prev = versions.latest(spark, counts_dir, batch_id)
         if prev is None:
             merged = sums.select("window_start", "event_type", F.col("d").alias("events"))
         else:
@@ -213,7 +203,7 @@ def merge_volume(counts_dir: str):
             "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "event_type",
             F.col("events").cast("bigint").alias("events"),
         )
-        out.write.mode("overwrite").parquet(os.path.join(counts_dir, f"v{batch_id:08d}"))
+        out.write.mode("overwrite").parquet(versions.version_path(counts_dir, batch_id))
 
     return merge
 
@@ -262,6 +252,6 @@ def typed_table_counts(spark: SparkSession, base: str) -> DataFrame:
     rows = []
     for name in typed.TYPED_TABLES:
         path = os.path.join(base, name)
-        n = spark.read.parquet(path).count() if os.path.isdir(path) else 0
+        n = spark.read.parquet(path).count() if versions.exists(spark, path) else 0
         rows.append((name, n))
     return spark.createDataFrame(rows, "table_name string, rows long")
