@@ -27,11 +27,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None):
-    """Read one table as a stream of Parquet files with its declared schema."""
+    """Read one table, a Parquet file or a folder of them, as a stream with its declared schema."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    # A stream takes a single file only by a pattern; this one matches the table alone.
+    return reader.parquet(table_path(tables_dir, f"{{{name}}}"))
 
 
 class Tables:

@@ -34,12 +34,17 @@ from eventlake.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-PROGRESS_SCHEMA = "run_id string, app_id string, attempt_id string, run_dir string, max_segment int, open_since int, closed boolean"
+# Stored logs without a start event have no application id; the name of their folder tells them apart.
+STREAM_KEY = [*LOG_KEY, "source_name"]
+PROGRESS_SCHEMA = (
+    "run_id string, app_id string, attempt_id string, source_name string, run_dir string, "
+    "max_segment int, open_since int, closed boolean, is_complete boolean"
+)
 
-# The segmenter's rows with their run's folder; batch and kind are partitions.
+# Segmented rows with their run's folder; batch and kind are partitions. Columns a stream lacks are null.
 LANDED_SCHEMA = (
     "run_id string, app_id string, attempt_id string, seq long, segment int, payload string, "
-    "arrival_ts timestamp, event_type string, run_dir string"
+    "arrival_ts timestamp, event_type string, run_dir string, source_name string, is_complete boolean"
 )
 
 
@@ -67,8 +72,8 @@ def publish(spark: SparkSession, out_dir: str, root: str | None, logs: DataFrame
     """
     since = logs.agg(F.min("since")).first()[0]
     rows = landed_rows(spark, out_dir).where(F.col("batch") >= F.lit(since))
-    wanted = key_equal(rows, logs) & rows["segment"].between(logs["first"], logs["last"])
-    placed = sink.with_file_paths(rows.join(logs, wanted, "left_semi").withColumn("is_complete", F.lit(False)))
+    wanted = key_equal(rows, logs, STREAM_KEY) & rows["segment"].between(logs["first"], logs["last"])
+    placed = sink.with_file_paths(rows.join(logs, wanted, "left_semi"), name_col="source_name")
     sink.write_segment_files(placed, root).write.mode("overwrite").parquet(os.path.join(out_dir, "manifest", f"batch={name}"))
 
 
@@ -78,42 +83,50 @@ def publish_batch(out_dir: str, root: str | None):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").partitionBy("kind").parquet(os.path.join(out_dir, "landed", f"batch={batch_id}"))
-        touched = landed_rows(spark, out_dir).where(F.col("batch") == batch_id).groupBy(*LOG_KEY).agg(
+        # Stored rows say whether their log is complete, but may go on after any event.
+        ended = F.col("is_complete").isNull() & F.coalesce(F.col("event_type") == APPLICATION_END, F.lit(False))
+        touched = landed_rows(spark, out_dir).where(F.col("batch") == batch_id).groupBy(*STREAM_KEY).agg(
             F.first("run_dir").alias("run_dir"),
             F.max("segment").alias("max_segment"),
-            F.max(F.coalesce(F.col("event_type") == APPLICATION_END, F.lit(False))).alias("closed"),
+            F.max(ended).alias("closed"),
+            F.max(F.coalesce(F.col("is_complete"), ended)).alias("is_complete"),
         )
         progress_dir = os.path.join(out_dir, "progress")
         before = versions.latest(spark, progress_dir, batch_id)
         old = spark.createDataFrame([], PROGRESS_SCHEMA) if before is None else spark.read.schema(PROGRESS_SCHEMA).parquet(before)
         went_on = touched["max_segment"] == old["max_segment"]
-        moved = touched.join(old, key_equal(touched, old), "left").select(
-            *[touched[k] for k in LOG_KEY],
+        moved = touched.join(old, key_equal(touched, old, STREAM_KEY), "left").select(
+            *[touched[k] for k in STREAM_KEY],
             touched["run_dir"],
             touched["max_segment"],
             F.when(went_on, old["open_since"]).otherwise(batch_id).alias("open_since"),
             touched["closed"],
+            touched["is_complete"],
             F.coalesce(old["max_segment"], F.lit(1)).alias("first"),
             F.coalesce(old["open_since"], F.lit(batch_id)).alias("since"),
         )
         moved_path = os.path.join(out_dir, "moved", f"batch={batch_id}")
         moved.write.mode("overwrite").parquet(moved_path)
         moved = spark.read.parquet(moved_path)
-        same = old.join(moved, key_equal(old, moved), "left_anti")
+        same = old.join(moved, key_equal(old, moved, STREAM_KEY), "left_anti")
         same.unionByName(moved.drop("first", "since")).write.mode("overwrite").parquet(versions.version_path(progress_dir, batch_id))
 
         last = F.when(F.col("closed"), F.col("max_segment")).otherwise(F.col("max_segment") - 1)
-        finished = moved.select(*LOG_KEY, "first", last.alias("last"), "since").where(F.col("first") <= F.col("last"))
+        finished = moved.select(*STREAM_KEY, "first", last.alias("last"), "since").where(F.col("first") <= F.col("last"))
         publish(spark, out_dir, root, finished, str(batch_id))
         write_progress_markers(moved, root)
 
     return run
 
 
+def _log_dirs(progress: DataFrame) -> DataFrame:
+    named = sink.with_file_paths(progress.withColumn("segment", F.lit(1)), name_col="source_name")
+    return named.select("log_dir", "is_complete")
+
+
 def write_progress_markers(progress: DataFrame, root: str | None) -> None:
     """Markers of the given logs: ``.inprogress`` while open; on close the open marker is replaced."""
-    with_dirs = sink.with_file_paths(progress.withColumn("segment", F.lit(1)))
-    logs = with_dirs.select("log_dir", F.col("closed").alias("is_complete"))
+    logs = _log_dirs(progress)
     sink.write_markers(logs, root)
     closed = logs.where(F.col("is_complete"))
     name = F.regexp_extract(F.col("log_dir"), r"eventlog_v2_([^/]*)\z", 1)
@@ -149,12 +162,25 @@ def finish(spark: SparkSession, out_dir: str, root: str | None) -> DataFrame:
         return spark.createDataFrame([], sink.MANIFEST_SCHEMA)
     progress = spark.read.schema(PROGRESS_SCHEMA).parquet(newest)
     still_open = progress.where(~F.col("closed")).select(
-        *LOG_KEY, F.col("max_segment").alias("first"), F.col("max_segment").alias("last"), F.col("open_since").alias("since")
+        *STREAM_KEY, F.col("max_segment").alias("first"), F.col("max_segment").alias("last"), F.col("open_since").alias("since")
     )
     publish(spark, out_dir, root, still_open, "final")
     manifest = spark.read.schema(sink.MANIFEST_SCHEMA).parquet(os.path.join(out_dir, "manifest")).drop("batch", "is_complete")
-    status = progress.select(*LOG_KEY, "closed")
-    return manifest.join(status, key_equal(manifest, status), "left").select(
-        *[manifest[k] for k in LOG_KEY], "segment", "path", "rows", "bytes",
-        F.coalesce(status["closed"], F.lit(False)).alias("is_complete"),
+    placed = manifest.withColumn("log_dir", F.regexp_extract("path", r"\A(.*)/[^/]*\z", 1))
+    return placed.join(_log_dirs(progress), "log_dir").select(*LOG_KEY, "segment", "path", "rows", "bytes", "is_complete")
+
+
+def start_copy_stream(rows: DataFrame, out_dir: str, checkpoint: str, root: str | None = None):
+    """Start copying a stream of stored, segmented rows to log files of their own.
+
+    ``rows`` holds the log key, ``seq``, ``segment``, ``event_type``, ``payload``,
+    ``is_complete``, ``run_dir`` and ``source_name``, each log's rows in ascending
+    ``seq``. A segment's file appears once a later segment of its log has been
+    seen; ``finish`` writes the last ones at the end of input.
+    """
+    sent = rows.select(
+        *LOG_KEY, "seq", "segment", "payload", F.lit(None).cast("timestamp").alias("arrival_ts"), "event_type", "run_dir",
+        "source_name", F.coalesce("is_complete", F.lit(False)).alias("is_complete"), F.lit(stream_segments.ROW).alias("kind"),
     )
+    writer = sent.writeStream.foreachBatch(publish_batch(out_dir, root)).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
