@@ -19,6 +19,7 @@ rows get equal scores. Without target documents all scores are null.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ CELLS = 1 << 20
 # How much a pair's own share counts against its second word's share.
 OWN = 0.6
 BATCH = 1 << 20
+# Tasks hand on their counts in blocks of this many places.
+BLOCK = 1 << 14
 
 
 @dataclass
@@ -76,6 +79,26 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
 
+def _packed(total: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Counts of a task, block by block, in as few bytes each as they need; blocks without any are left out."""
+    for start in range(0, total.shape[2], BLOCK):
+        part = total[:, :, start : start + BLOCK]
+        if part.any():
+            small = part.astype(np.min_scalar_type(part.max()))
+            yield pd.DataFrame({"start": [start], "width": [small.itemsize], "counts": [zlib.compress(small.tobytes(), 1)]})
+
+
+def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add up all tasks' counts of each block; a partition holds no more than its blocks' sums."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for start, width, counts in zip(batch["start"], batch["width"], batch["counts"]):
+            part = np.frombuffer(zlib.decompress(counts), f"u{width}").astype(np.int64)
+            sums[start] = sums[start] + part if start in sums else part
+    for start, part in sums.items():
+        yield pd.DataFrame({"start": [start], "counts": [part.astype(np.float32).tobytes()]})
+
+
 def fit(docs: DataFrame, target: Column, vocabulary: int = VOCABULARY) -> BigramModels:
     """Count both models over all of ``docs`` (``doc_id, text``); ``target`` tells the target documents."""
     counts = docs.select("text").mapInPandas(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -95,22 +118,14 @@ def fit(docs: DataFrame, target: Column, vocabulary: int = VOCABULARY) -> Bigram
                     total[fold, 0, cells] += n
                     if is_target:
                         total[fold, 1, cells] += n
-        for fold in range(2):
-            cell = np.flatnonzero(total[fold, 0])
-            for a in range(0, len(cell), 100_000):
-                part = cell[a : a + 100_000]
-                yield pd.DataFrame({"cell": part * 2 + fold, "everywhere": total[fold, 0, part], "target": total[fold, 1, part]})
+        yield from _packed(total)
 
     rows = docs.select(fold_of(F.col("doc_id")).alias("fold"), F.coalesce(target, F.lit(False)).alias("target"), "text")
-    found = rows.mapInPandas(count, "cell long, everywhere long, target long").groupBy("cell").agg(
-        F.sum("everywhere").cast("float").alias("everywhere"), F.sum("target").cast("float").alias("target")
-    )
-    # One row at most for each word of the vocabulary and each cell, whatever the size of the corpus.
-    table = found.select(F.col("cell").cast("int").alias("cell"), "everywhere", "target").toArrow()
+    sums = rows.mapInPandas(count, "start int, width int, counts binary").repartition("start").mapInPandas(_added, "start int, counts binary")
+    # The sums fill a table of fixed size, whatever the size of the corpus.
     total = np.zeros((2, 2, size + CELLS), np.float32)
-    cell = table["cell"].to_numpy()
-    total[cell % 2, 0, cell // 2] = table["everywhere"].to_numpy()
-    total[cell % 2, 1, cell // 2] = table["target"].to_numpy()
+    for start, counts in sums.collect():
+        total[:, :, start : start + BLOCK] = np.frombuffer(counts, np.float32).reshape(2, 2, -1)
     return BigramModels(number, total[:, :, :size], total[:, :, size:])
 
 
