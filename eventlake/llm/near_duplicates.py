@@ -2,15 +2,18 @@
 
 Two texts are linked when the multisets of their five-word shingles overlap by
 at least 0.8 (weighted Jaccard similarity). Weighted MinHash signatures are cut
-into bands; texts that agree in a band meet in a bucket. Every bucket proposes
-the links that hold its similar texts together, by their signatures, and each
-proposal is verified on the whole texts. Texts that share several bands are
-linked in the first of them only. Connected texts form a class.
+into bands; texts that agree in a band meet in a bucket. Every bucket first proposes
+the links most likely to hold its similar texts together, by their signatures,
+and each proposal is verified on the whole texts. Connected texts form a class.
+Signatures only estimate similarity, so a proposal can fail where another link
+would have held: then all pairs of a bucket whose texts are still in different
+classes are verified too. What is left apart has no link.
 
 Texts with the same words in the same order are one node from the start, so a
-large group of copies costs no more than one text. A bucket proposes a few
-links for each text, not all its pairs; a large bucket is compared block by
-block. No text is left out of a bucket, and no bucket is left out.
+large group of copies costs no more than one text. Pairs within a class found
+by the first links aren't compared again; a large bucket is compared block by
+block. No text is left out of a bucket, and no bucket is left out. Many texts
+that are similar but below 0.8 cost a comparison for each pair.
 
 Null texts and texts without a word are alone in their class. Rows that repeat a
 document fall into one class. A class is named by its lowest ``doc_id``; null
@@ -39,7 +42,7 @@ SIMILAR = 0.8
 BAND = 4
 # Signatures estimate similarity with a standard error of 0.035 at 0.8; proposals may be four of them lower.
 PROPOSED = SIMILAR - 4 * (SIMILAR * (1 - SIMILAR) / REGISTERS) ** 0.5
-# Neighbours proposed for each text of a bucket, beside the links that connect the bucket.
+# Neighbours proposed at first for each text of a bucket, beside the links that connect the bucket.
 NEIGHBOURS = 4
 BLOCK = 1024
 
@@ -110,26 +113,39 @@ def proposals(sig: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
 
 
-def new_links(sig: np.ndarray, band: int, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The proposals of a bucket, or of two ``block``s of it, that no other bucket or block makes.
+def alike_apart(sig: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of rows of a signature matrix that may be similar and whose ``group`` differs."""
+    found = [(np.zeros(0, int), np.zeros(0, int))]
+    _, group = np.unique(group, return_inverse=True)
+    for a in range(len(sig) - 1):
+        others = a + 1 + np.flatnonzero(group[a + 1 :] != group[a])
+        others = others[(sig[others] == sig[a]).mean(1) >= PROPOSED]
+        found.append((np.full(len(others), a), others))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
-    Rows that share an earlier band are held together there, by links that are
-    as strong or stronger, and rows of one block where it meets itself.
+
+def new_links(sig: np.ndarray, band: int, block: np.ndarray, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The links of a bucket, or of two ``block``s of it, that no other bucket or block makes.
+
+    Without ``group`` these are the first proposals, with it all pairs of
+    different groups. Rows that share an earlier band meet there, and rows of
+    one block where it meets itself.
     """
-    left, right = proposals(sig)
+    left, right = proposals(sig) if group is None else alike_apart(sig, group)
     earlier = (sig[left, : band * BAND] == sig[right, : band * BAND]).reshape(len(left), band, BAND).all(2).any(1)
     keep = ~earlier & ((block[left] != block[right]) | (block[0] == block).all())
     return left[keep], right[keep]
 
 
 def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Proposed links of all groups (``key, i, j``) of a partition sorted by them; one group is held at a time."""
+    """Links of all groups (``key, i, j``) of a partition sorted by them; one group is held at a time."""
 
     def links(group: pd.DataFrame) -> Iterator[tuple[bytes, bytes]]:
         if len(group) > 1:
             nodes = group["node"].to_numpy()
             sig = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), -1)
-            left, right = new_links(sig, int(group["band"].iloc[0]), group["own"].to_numpy())
+            classes = group["root"].to_numpy() if "root" in group else None
+            left, right = new_links(sig, int(group["band"].iloc[0]), group["own"].to_numpy(), classes)
             for a, b in zip(nodes[left], nodes[right]):
                 yield (a, b) if a < b else (b, a)
 
@@ -149,21 +165,37 @@ def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(sorted(set(links(held))), columns=["a", "b"])
 
 
-def candidate_links(nodes: DataFrame) -> DataFrame:
-    """Distinct proposed links ``a, b`` between ``nodes`` (``node, signature, bands``) that share a band."""
+def buckets(nodes: DataFrame) -> DataFrame:
+    """``key, node, band, count`` of all ``nodes`` (``node, bands``) that share a band with another; ``count`` is the bucket's size."""
     keyed = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = keyed.groupBy("key").count().where(F.col("count") > 1)
-    met = saved(keyed.join(shared, "key"), "buckets")
+    return saved(keyed.join(shared, "key"), "buckets")
+
+
+def bucket_links(met: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Distinct links ``a, b`` to verify between the ``nodes`` (``node, signature``) of the buckets ``met``.
+
+    Where ``met`` has a ``root``, the class found so far, these are all pairs of
+    different classes that may be similar; else each bucket's first proposals.
+    """
+    known = [c for c in met.columns if c == "root"]
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    rows = met.join(nodes.select("node", "signature"), "node").select("key", "band", "node", "signature", blocks.alias("blocks"), own.alias("own"))
+    rows = met.join(nodes.select("node", "signature"), "node").select("key", "band", "node", "signature", blocks.alias("blocks"), own.alias("own"), *known)
     # In a bucket of several blocks, every block meets every other one and itself.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "band", "own", "node", "signature")
+    rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "band", "own", "node", "signature", *known)
     groups = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "node")
     return groups.mapInPandas(_propose, "a binary, b binary").distinct()
 
 
+def untried_links(met: DataFrame, nodes: DataFrame, roots: DataFrame, tried: DataFrame) -> DataFrame:
+    """Links ``a, b`` that could still join two classes (``node, root``): all pairs of a bucket that were not ``tried``."""
+    placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(F.col("low") != F.col("high"))
+    return bucket_links(placed.join(mixed.select("key"), "key", "left_semi"), nodes).join(tried, ["a", "b"], "left_anti")
+
+
 def verified_links(links: DataFrame, texts: DataFrame, least: float = SIMILAR) -> DataFrame:
     """The links whose texts (``node, text``) overlap by ``least`` or more, with their ``similarity``."""
 
@@ -193,11 +225,22 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # One row stands for each distinct word sequence.
     stands = signed.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("row").alias("row"))
     nodes = saved(signed.join(stands, ["node", "row"], "left_semi").select("node", "row", "signature", "bands").dropDuplicates(["node"]), "nodes")
-    links = saved(candidate_links(nodes), "candidate-links")
-    involved = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().join(nodes.select("node", "row"), "node")
-    texts = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), "text").join(involved, "row")
-    texts = saved(texts.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
-    roots = components(verified_links(links, texts).select("a", "b"))
+    met = buckets(nodes)
+
+    def verified(links: DataFrame) -> DataFrame:
+        involved = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().join(nodes.select("node", "row"), "node")
+        texts = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), "text").join(involved, "row")
+        texts = saved(texts.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+        return saved(verified_links(links, texts).select("a", "b"), "verified-links")
+
+    tried = saved(bucket_links(met, nodes), "candidate-links")
+    held = verified(tried)
+    roots = components(held)
+    untried = saved(untried_links(met, nodes, roots, tried), "untried-links")
+    if not untried.isEmpty():
+        more = verified(untried)
+        if not more.isEmpty():
+            roots = components(held.unionByName(more))
     rows = signed.select("row", "doc_id", "node").join(roots, "node", "left")
     rows = saved(rows.select("row", "doc_id", F.coalesce("root", "node").alias("root")), "document-classes")
     classes = rows.where(F.col("root").isNotNull()).groupBy("root").agg(

@@ -60,6 +60,21 @@ def test_a_large_group_stays_one_class(spark):
     assert {(r["class_id"], r["class_size"]) for r in near_duplicate_classes(docs).collect()} == {(0, 1500)}
 
 
+def test_a_link_is_found_among_many_that_nearly_hold(spark):
+    # Of 450 shingles each changed word takes 5: texts of 5 changes overlap by 0.8, one of 5 and one of 6 by 0.78.
+    base = [f"word{i}" for i in range(454)]
+
+    def changed(i: int, changes: int) -> str:
+        places = random.Random(i).sample(range(5, 445, 5), 88)
+        return " ".join(f"own{i}" if k in places[:changes] else w for k, w in enumerate(base))
+
+    texts = {i: changed(i, 5 if i % 40 == 0 else 6) for i in range(240)}
+    expected = brute_classes(texts)
+    assert len(set(expected.values())) < len(texts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()} == expected
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
