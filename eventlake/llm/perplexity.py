@@ -5,12 +5,11 @@ over the target documents, one over all documents. A document's score is the
 difference of its cross-entropies under the two, in bits a word; below 0 it
 reads more like the target.
 
-Every word of every document is counted. The vocabulary is the words most
-frequent in the corpus; all others share one entry. Word pairs are counted in a
-fixed number of cells, so the models that tasks receive are of bounded size
-whatever the corpus; pairs that meet in a cell share their counts. Counts are
-kept for two folds of the documents, and a document is judged without the
-counts of its own fold, so that none is predicted from itself.
+Every word and every word pair of every document has a count of its own. The
+counts are tables that grow with the corpus, and are joined to the word pairs of
+the documents to score; no task holds them whole. Counts are kept for two folds
+of the documents, and a document is judged without the counts of its own fold,
+so that none is predicted from itself.
 
 Null text and text without a word have no score (null) and no words. Repeated
 rows get equal scores. Without target documents all scores are null.
@@ -19,43 +18,44 @@ rows get equal scores. Without target documents all scores are null.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.near_duplicates import row_key
+from eventlake.plans.session import saved
 from eventlake.tasks import ship_by_value
 
 ship_by_value(__name__)
 
 _WORD = re.compile(r"[^\W_]+")
-# Words of the vocabulary, and cells for word pairs: together 20 MB for each task.
-VOCABULARY = 50_000
-CELLS = 1 << 20
 # How much a pair's own share counts against its second word's share.
 OWN = 0.6
+# Words whose pairs are added up at once; a longer text is taken alone.
 BATCH = 1 << 20
-# Tasks hand on their counts in blocks of this many places.
-BLOCK = 1 << 14
+# Counts by fold (0, 1) and model (0: all documents, 1: target).
+COUNTS = [(fold, model) for fold in range(2) for model in range(2)]
 
 
-@dataclass
-class BigramModels:
-    """Counts by fold (0, 1) and model (0: all documents, 1: target) of words and of cells of word pairs."""
+def word_key(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
+
 
-    vocabulary: dict[str, int]
-    words: np.ndarray
-    pairs: np.ndarray
+# Stands before the first word of a text.
+END = word_key("")
 
 
-def _cells(ids: np.ndarray) -> np.ndarray:
-    """The cell of each word with the one before it; the first word follows an end."""
-    key = (ids[:-1].astype(np.uint64) << np.uint64(32)) + ids[1:].astype(np.uint64)
-    return ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+@dataclass
+class BigramModels:
+    """Tables of counts ``n00, n01, n10, n11`` (fold, model) of words (``word``) and of word pairs (``a, b``)."""
+
+    words: DataFrame
+    pairs: DataFrame
 
 
 def tokens(text: str | None) -> list[str]:
@@ -66,111 +66,96 @@ def fold_of(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit("fold"), doc_id), F.lit(2)).cast("int")
 
 
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences of each word, added up over as many texts as memory allows."""
-    seen: dict[str, int] = {}
-    for batch in batches:
-        for text in batch["text"]:
-            for w in tokens(text):
-                seen[w] = seen.get(w, 0) + 1
-            if len(seen) > BATCH:
-                yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                seen = {}
-    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-
-
-def _packed(total: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Counts of a task, block by block, in as few bytes each as they need; blocks without any are left out."""
-    for start in range(0, total.shape[2], BLOCK):
-        part = total[:, :, start : start + BLOCK]
-        if part.any():
-            small = part.astype(np.min_scalar_type(part.max()))
-            yield pd.DataFrame({"start": [start], "width": [small.itemsize], "counts": [zlib.compress(small.tobytes(), 1)]})
-
-
-def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add up all tasks' counts of each block; a partition holds no more than its blocks' sums."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for start, width, counts in zip(batch["start"], batch["width"], batch["counts"]):
-            part = np.frombuffer(zlib.decompress(counts), f"u{width}").astype(np.int64)
-            sums[start] = sums[start] + part if start in sums else part
-    for start, part in sums.items():
-        yield pd.DataFrame({"start": [start], "counts": [part.astype(np.float32).tobytes()]})
-
-
-def fit(docs: DataFrame, target: Column, vocabulary: int = VOCABULARY) -> BigramModels:
-    """Count both models over all of ``docs`` (``doc_id, text``); ``target`` tells the target documents."""
-    counts = docs.select("text").mapInPandas(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()
-    number = {r["word"]: i + 2 for i, r in enumerate(top)}  # 0 is the end of a text, 1 any other word
-    size = vocabulary + 2
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """``of, a, b, n``: how often word ``b`` follows ``a`` in the ``texts`` (``of, text``); a key can come in several rows."""
+
+    def added(owners: list[int], lengths: list[int], words: list[str]) -> pd.DataFrame:
+        names, of = np.unique(np.array(owners, np.int64), return_inverse=True)
+        number = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        keys = np.array([word_key(w) for w in number], np.int64)
+        ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        size = len(number)
+        # Every text starts with the end mark, which follows nothing.
+        inner = np.ones(len(ids), bool)
+        inner[np.cumsum([0, *lengths[:-1]])] = False
+        at = np.flatnonzero(inner)
+        found, n = np.unique((np.repeat(of, lengths)[at] * size + ids[at - 1]) * size + ids[at], return_counts=True)
+        rest, b = np.divmod(found, size)
+        of, a = np.divmod(rest, size)
+        return pd.DataFrame({"of": names[of], "a": keys[a], "b": keys[b], "n": n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, 2, size + CELLS), np.int64)
+        owners, lengths, words = [], [], []
         for batch in batches:
-            for fold, is_target, text in zip(batch["fold"], batch["target"], batch["text"]):
-                found = [number.get(w, 1) for w in tokens(text)]
-                if found:
-                    ids = np.array([0, *found])
-                    at = np.concatenate([ids, size + _cells(ids)])
-                    cells, n = np.unique(at, return_counts=True)
-                    total[fold, 0, cells] += n
-                    if is_target:
-                        total[fold, 1, cells] += n
-        yield from _packed(total)
-
-    rows = docs.select(fold_of(F.col("doc_id")).alias("fold"), F.coalesce(target, F.lit(False)).alias("target"), "text")
-    sums = rows.mapInPandas(count, "start int, width int, counts binary").repartition("start").mapInPandas(_added, "start int, counts binary")
-    # The sums fill a table of fixed size, whatever the size of the corpus.
-    total = np.zeros((2, 2, size + CELLS), np.float32)
-    for start, counts in sums.collect():
-        total[:, :, start : start + BLOCK] = np.frombuffer(counts, np.float32).reshape(2, 2, -1)
-    return BigramModels(number, total[:, :, :size], total[:, :, size:])
-
-
-class Judge:
-    """Cross-entropies of texts under both models, without the counts of a text's own fold."""
-
-    def __init__(self, models: BigramModels):
-        self.models = models
-        self.ready = {}
-        for fold in range(2):
-            words, pairs = models.words[1 - fold], models.pairs[1 - fold]
-            if words[1].sum() > 0:
-                share = (words[:, 1:] + 0.5) / (words[:, 1:].sum(1, keepdims=True) + 0.5 * (words.shape[1] - 1))
-                self.ready[fold] = (words, pairs, np.concatenate([np.zeros((2, 1), np.float32), share], 1).astype(np.float32))
-
-    def entropies(self, text: str | None, fold: int) -> tuple[int, float | None, float | None]:
-        """Number of words, then bits a word under the target's model and under that of all documents."""
-        number = self.models.vocabulary
-        found = [number.get(w, 1) for w in tokens(text)]
-        if not found or fold not in self.ready:
-            return len(found), None, None
-        ids = np.array([0, *found])
-        words, pairs, share = self.ready[fold]
-        before = np.maximum(words[:, ids[:-1]], 1)
-        own = np.minimum(pairs[:, _cells(ids)] / before, 1)
-        bits = -np.log2(OWN * own + (1 - OWN) * share[:, ids[1:]]).mean(1, dtype=np.float64)
-        return len(found), float(bits[1]), float(bits[0])
+            for of, text in zip(batch["of"], batch["text"]):
+                found = tokens(text)
+                if not found:
+                    continue
+                if words and len(words) + len(found) >= BATCH:
+                    yield added(owners, lengths, words)
+                    owners, lengths, words = [], [], []
+                owners.append(of)
+                lengths.append(len(found) + 1)
+                words += ["", *found]
+        if words:
+            yield added(owners, lengths, words)
+
+    return texts.select(F.col("of").cast("long").alias("of"), "text").mapInPandas(count, "of long, a long, b long, n long")
+
+
+def fit(docs: DataFrame, target: Column) -> BigramModels:
+    """Count both models over all of ``docs`` (``doc_id, text``); ``target`` tells the target documents."""
+    part = fold_of(F.col("doc_id")) * 2 + F.coalesce(target, F.lit(False)).cast("int")
+    found = word_pairs(docs.select(part.alias("of"), "text"))
+    held = {(f, m): (F.col("of") == 2 * f + 1) if m else F.col("of").isin(2 * f, 2 * f + 1) for f, m in COUNTS}
+    pairs = found.groupBy("a", "b").agg(*[F.sum(F.when(held[f, m], F.col("n")).otherwise(0)).alias(f"n{f}{m}") for f, m in COUNTS])
+    pairs = saved(pairs, "word-pairs")
+    sums = [F.sum(f"n{f}{m}").alias(f"n{f}{m}") for f, m in COUNTS]
+    # Each occurrence of a word is the second of one pair; the end mark is only ever a first.
+    ends = pairs.where(F.col("a") == END).groupBy(F.col("a").alias("word")).agg(*sums)
+    return BigramModels(saved(pairs.groupBy(F.col("b").alias("word")).agg(*sums).unionByName(ends), "words"), pairs)
 
 
-def score(docs: DataFrame, models: BigramModels) -> DataFrame:
-    """Add ``n_words, target_bits, corpus_bits, score`` to ``docs`` (``doc_id, text``); columns of these names are replaced."""
-    sent = docs.sparkSession.sparkContext.broadcast((models.vocabulary, models.words, models.pairs))
+def pair_bits(asked: DataFrame, models: BigramModels) -> DataFrame:
+    """``a, b`` of the distinct pairs ``asked``, with their bits ``bits00`` to ``bits11`` for a text of a fold under a model."""
+    sums = [F.coalesce(F.sum(f"n{f}{m}"), F.lit(0)).alias(f"n{f}{m}") for f, m in COUNTS]
+    total = models.words.where(F.col("word") != END).agg(F.count("*").alias("size"), *sums).first()
+
+    def named(table: DataFrame, prefix: str) -> DataFrame:
+        return table.withColumnsRenamed({f"n{f}{m}": f"{prefix}{f}{m}" for f, m in COUNTS})
+
+    rows = asked.join(named(models.pairs, "pair"), ["a", "b"], "left")
+    rows = rows.join(named(models.words, "first").withColumnRenamed("word", "a"), "a", "left")
+    rows = rows.join(named(models.words, "second").withColumnRenamed("word", "b"), "b", "left")
+
+    def bits(fold: int, model: int) -> Column:
+        other = 1 - fold
+        if not total[f"n{other}1"]:
+            return F.lit(None).cast("double")
+        pair, first, second = (F.coalesce(F.col(f"{c}{other}{model}"), F.lit(0)) for c in ("pair", "first", "second"))
+        # One more word than the corpus has stands for those it lacks.
+        share = (second + 0.5) / (total[f"n{other}{model}"] + 0.5 * (total["size"] + 1))
+        return -F.log2(OWN * pair / F.greatest(first, F.lit(1)) + (1 - OWN) * share)
 
-    @F.pandas_udf("n_words long, target_bits double, corpus_bits double")
-    def judged(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        judge = Judge(BigramModels(*sent.value))
-        for texts, folds in batches:
-            rows = [judge.entropies(t, f) for t, f in zip(texts, folds)]
-            yield pd.DataFrame(rows, columns=["n_words", "target_bits", "corpus_bits"]).astype({"target_bits": float, "corpus_bits": float})
+    return rows.select("a", "b", *[bits(f, m).alias(f"bits{f}{m}") for f, m in COUNTS])
 
+
+def score(docs: DataFrame, models: BigramModels) -> DataFrame:
+    """Add ``n_words, target_bits, corpus_bits, score`` to ``docs`` (``doc_id, text``); columns of these names are replaced."""
+    # The last bit of a row's key is its fold.
+    key = F.shiftleft(row_key(F.col("doc_id"), F.col("text")), 1).bitwiseOR(fold_of(F.col("doc_id")).cast("long"))
+    asked = word_pairs(docs.select(key.alias("of"), "text"))
+    judged = asked.join(pair_bits(asked.select("a", "b").distinct(), models), ["a", "b"])
+    odd = F.col("of").bitwiseAND(F.lit(1)) == 1
+    bits = [F.sum(F.col("n") * F.when(odd, F.col(f"bits1{m}")).otherwise(F.col(f"bits0{m}"))) / F.sum("n") for m in range(2)]
+    # Repeated rows are added up under one key; each has one first word.
+    copies = F.sum(F.when(F.col("a") == END, F.col("n")).otherwise(0))
+    found = judged.groupBy(F.col("of").alias("_of")).agg(
+        (F.sum("n") / copies).cast("long").alias("_words"), bits[1].alias("_target"), bits[0].alias("_corpus")
+    )
     added = ["n_words", "target_bits", "corpus_bits", "score"]
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in added]
-    rows = docs.select(*kept, judged(F.col("text"), fold_of(F.col("doc_id"))).alias("_judged"))
-    bits = {c: F.nanvl(F.col(f"_judged.{c}"), F.lit(None)) for c in ("target_bits", "corpus_bits")}
-    return rows.select(
-        *kept, F.col("_judged.n_words").alias("n_words"), *[v.alias(c) for c, v in bits.items()],
-        (bits["target_bits"] - bits["corpus_bits"]).alias("score"),
+    return docs.select(*kept, key.alias("_key")).join(found, F.col("_key") == F.col("_of"), "left").select(
+        *kept, F.coalesce("_words", F.lit(0)).alias("n_words"), F.col("_target").alias("target_bits"),
+        F.col("_corpus").alias("corpus_bits"), (F.col("_target") - F.col("_corpus")).alias("score"),
     )

@@ -1,6 +1,8 @@
 """Trained models on held-out texts of invented languages and topics, and on odd rows. All texts are made up here."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +72,38 @@ def test_texts_like_the_target_score_below_others(spark):
     assert scored[900]["score"] is None and scored[901]["n_words"] == 0
 
 
+def test_every_word_and_pair_has_its_own_count(spark):
+    rng = random.Random(4)
+    # More different words than 50,000, so that rare ones are counted too.
+    rows = [(i, " ".join(f"w{rng.randrange(90_000)}" for _ in range(600)), i % 3 == 0) for i in range(300)] + [(7, "w1 w2 w1 w2", True)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    folds = {r["doc_id"]: r["fold"] for r in docs.select("doc_id", perplexity.fold_of(F.col("doc_id")).alias("fold")).collect()}
+    words, pairs = Counter(), Counter()
+    for i, text, good in rows:
+        found = ["", *text.split()]
+        for model in range(1 + good):
+            words.update((folds[i], model, w) for w in found)
+            pairs.update((folds[i], model, *p) for p in zip(found, found[1:]))
+    size = len({w for _, _, w in words if w}) + 1
+    total = Counter()
+    for (fold, model, w), n in words.items():
+        total[fold, model] += n if w else 0
+
+    def bits(i: int, text: str, model: int) -> float:
+        at, found = (1 - folds[i], model), ["", *text.split()]
+        chances = [
+            0.6 * pairs[*at, a, b] / max(words[*at, a], 1) + 0.4 * (words[*at, b] + 0.5) / (total[at] + 0.5 * size) for a, b in zip(found, found[1:])
+        ]
+        return -sum(map(math.log2, chances)) / len(chances)
+
+    scored = perplexity.score(docs, perplexity.fit(docs, F.col("good"))).collect()
+    assert len(scored) == len(rows)
+    for r in scored:
+        assert r["n_words"] == len(r["text"].split())
+        assert r["target_bits"] == pytest.approx(bits(r["doc_id"], r["text"], 1))
+        assert r["corpus_bits"] == pytest.approx(bits(r["doc_id"], r["text"], 0))
+
+
 def test_roles_are_recovered_where_markers_are_missing(spark):
     def chat(i: int) -> tuple[str, list[str]]:
         lines = []
