@@ -54,8 +54,8 @@ def read_line(line: str) -> tuple[int, str]:
     return 0, line
 
 
-def observe(text: str | None) -> tuple[np.ndarray, list[str], list[bool]]:
-    """What is seen of every line that isn't blank, the lines without markers, and whether a blank line precedes each."""
+def observe(text: str | None) -> tuple[np.ndarray, list[tuple[str, str]], list[bool]]:
+    """What is seen of every line that isn't blank, the lines without and with markers, and whether a blank line precedes each."""
     seen, lines, gaps, gap = [], [], [], False
     for line in (text or "").split("\n"):
         if not line.strip():
@@ -64,7 +64,7 @@ def observe(text: str | None) -> tuple[np.ndarray, list[str], list[bool]]:
         marker, rest = read_line(line)
         length = min(3, len(rest) // 80)
         seen.append((marker, length, int(rest.rstrip().endswith("?")), int(gap)))
-        lines.append(rest)
+        lines.append((rest, line))
         gaps.append(gap)
         gap = False
     return np.array(seen, dtype=np.int64).reshape(-1, len(SEEN)), lines, gaps
@@ -128,15 +128,18 @@ def fit(labelled: DataFrame) -> RoleModel:
 
 
 def turns(text: str | None, model: RoleModel) -> list[tuple[str, str]]:
-    """The turns of a transcript: role and content, neighbouring lines of a turn joined."""
+    """The turns of a transcript: role and content, neighbouring lines of a turn joined.
+
+    Only the line that begins a turn loses its marker; in later lines it is a bullet, a quote or a word of the content.
+    """
     seen, lines, gaps = observe(text)
     if not lines:
         return []
     out: list[tuple[str, list[str]]] = []
-    for state, line, gap in zip(model.states(seen).tolist(), lines, gaps):
+    for state, (rest, line), gap in zip(model.states(seen).tolist(), lines, gaps):
         role, opens = STATES[state]
         if opens or not out or out[-1][0] != role:
-            out.append((role, [line]))
+            out.append((role, [rest]))
         else:
             out[-1][1].append(("\n" if gap else "") + line)
     return [(role, "\n".join(parts).strip()) for role, parts in out]

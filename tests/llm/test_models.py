@@ -122,6 +122,15 @@ def test_roles_are_recovered_where_markers_are_missing(spark):
     assert rows[None]["turns"] == [] and rows["\n \n"]["chat"] == ""
 
 
+def test_lines_within_a_turn_keep_bullets_quotes_and_speaker_words(spark):
+    # Made-up chat turns.
+    reply = ["Assistant: here you are.", "- one", "> two", "Answer: 4"]
+    text = "\n".join(["User: a list?", *reply] * 3)
+    roles = ["+user", "+assistant", "assistant", "assistant", "assistant"] * 3
+    model = transcripts.fit(spark.createDataFrame([(text, roles)] * 40, "text string, roles array<string>"))
+    assert transcripts.turns(text, model) == [("user", "a list?"), ("assistant", "here you are.\n- one\n> two\nAnswer: 4")] * 3
+
+
 @pytest.mark.parametrize("text, kind", [("Human: hi", 3), ("> quoted", 1), ("Note: not a speaker", 0), ("[agent]: hello", 4)])
 def test_markers(text, kind):
     assert transcripts.read_line(text)[0] == kind
