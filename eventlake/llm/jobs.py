@@ -16,7 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.llm import bpe, language, mixing, near_duplicates, neighbours, perplexity, token_files, toxicity
+from eventlake.llm import (
+    bpe,
+    filter_audit,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    perplexity,
+    personal_data,
+    token_files,
+    toxicity,
+)
 from eventlake.plans.session import new_work_dir
 from eventlake.sources.tables import table_path
 from eventlake.tasks import ship_by_value
@@ -125,3 +136,28 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = spark.read.parquet(table_path(tables_dir, "embeddings"))
     found = neighbours.nearest(table, F.col("vec_id") % 100 == 0, "vec_id", "embedding")
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def cleaning_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone, in every order and on average over all orders."""
+    marks = labels(spark, tables_dir).groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    judged = filter_audit.text_failures(documents(spark, tables_dir), F.col("source")).join(marks, "doc_id", "left")
+    filters = {name: F.col(name) for name in "ABCDE"}
+    return filter_audit.audit(judged, filters, F.col("part"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.personal_data(documents(spark, tables_dir).select("doc_id", "text"))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "word")
+    kinds = [k for k in personal_data.KINDS if k != "word"]
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds],
+        F.sha2(places(base), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["kind"] == "word")).cast("long").alias("n_words"),
+    )
