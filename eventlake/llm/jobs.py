@@ -153,11 +153,11 @@ def personal_data_of_documents(spark: SparkSession, tables_dir: str) -> DataFram
     found = personal_data.personal_data(documents(spark, tables_dir).select("doc_id", "text"))
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["kind"] != "word")
-    kinds = [k for k in personal_data.KINDS if k != "word"]
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds],
+        *[number(kind).alias(f"n_{kind}") for kind in personal_data.FORMS],
         F.sha2(places(base), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
-        F.size(F.filter("spans", lambda s: s["kind"] == "word")).cast("long").alias("n_words"),
+        number("word").alias("n_word"),
     )

@@ -35,7 +35,8 @@ from eventlake.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-KINDS = ["email", "ip", "card", "phone", "word"]
+# Kinds that are found by their form; words that reveal one of them are of the kind "word".
+FORMS = ["email", "ip", "card", "phone"]
 NEAR = 8
 GENERALISED, REMOVED = 0.85, 0.97
 # Independent passages that must show a word beside an address or number.
