@@ -1,4 +1,4 @@
-"""Connected components of a graph whose links are rows of a table."""
+"""Connected components of a graph whose links are rows of a table, and joins of rows with their uneven groups."""
 
 from __future__ import annotations
 
@@ -36,3 +36,21 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
+
+
+# A group with more than this share of all rows is a large one, so there are fewer than a thousand of them.
+LARGE = 0.001
+
+
+def join_unevenly(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` with ``groups`` (one row for each ``key``, with its ``size`` in rows).
+
+    The few large groups are broadcast, so that their rows stay where they are;
+    rows without a key aren't joined at all.
+    """
+    groups = saved(groups, "groups")
+    large = F.col("size") > (groups.agg(F.sum("size")).first()[0] or 0) * LARGE
+    few = F.broadcast(groups.where(large))
+    keyed = rows.where(F.col(key).isNotNull())
+    found = keyed.join(few, key).unionByName(keyed.join(few, key, "left_anti").join(groups.where(~large), key, "left"))
+    return found.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)

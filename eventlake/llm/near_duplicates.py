@@ -5,15 +5,18 @@ at least 0.8 (weighted Jaccard similarity). Weighted MinHash signatures are cut
 into bands; texts that agree in a band meet in a bucket. Every bucket first proposes
 the links most likely to hold its similar texts together, by their signatures,
 and each proposal is verified on the whole texts. Connected texts form a class.
+
 Signatures only estimate similarity, so a proposal can fail where another link
-would have held: then all pairs of a bucket whose texts are still in different
-classes are verified too. What is left apart has no link.
+would have held. Buckets whose texts are still in different classes are therefore
+gone through once more: the whole shingle sets meet there, all of their
+overlaps are computed, and only links that join two classes come out, fewer
+than there are texts. What is left apart has no link.
 
 Texts with the same words in the same order are one node from the start, so a
-large group of copies costs no more than one text. Pairs within a class found
-by the first links aren't compared again; a large bucket is compared block by
-block. No text is left out of a bucket, and no bucket is left out. Many texts
-that are similar but below 0.8 cost a comparison for each pair.
+large group of copies costs no more than one text. A large bucket is worked on in
+blocks. First, a few of its texts meet every block and tie the blocks together. In the
+second pass the texts outside the bucket's largest class meet every block. No
+text is left out of a bucket, and no bucket is left out.
 
 Null texts and texts without a word are alone in their class. Rows that repeat a
 document fall into one class. A class is named by its lowest ``doc_id``; null
@@ -22,7 +25,7 @@ ids come out with the class of their text, or null when they are alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,8 +33,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.bagminhash import REGISTERS, Shingler, signatures, similarity
-from eventlake.llm.components import components
+from eventlake.llm.bagminhash import REGISTERS, Shingler, mix, signatures, similarity
+from eventlake.llm.components import components, join_unevenly
 from eventlake.plans.session import saved
 from eventlake.tasks import ship_by_value
 
@@ -44,7 +47,8 @@ BAND = 4
 PROPOSED = SIMILAR - 4 * (SIMILAR * (1 - SIMILAR) / REGISTERS) ** 0.5
 # Neighbours proposed at first for each text of a bucket, beside the links that connect the bucket.
 NEIGHBOURS = 4
-BLOCK = 1024
+# Texts of a block, the shingles that they may hold together, and the texts that meet every block of a bucket.
+BLOCK, BLOCK_SHINGLES, PIVOTS = 1024, 8 << 20, 64
 
 
 def row_key(doc_id: Column, text: Column) -> Column:
@@ -53,7 +57,7 @@ def row_key(doc_id: Column, text: Column) -> Column:
 
 
 def sign(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, node, signature, bands`` of every document; ``node`` (null: no words) tells equal word sequences."""
+    """``row, doc_id, node, shingles, signature, bands`` of every document; ``node`` (null: no words) tells equal word sequences."""
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
@@ -68,13 +72,14 @@ def sign(docs: DataFrame) -> DataFrame:
                         "row": part["row"],
                         "doc_id": part["doc_id"].astype("Int64"),
                         "node": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in shingles],
+                        "shingles": [len(s) for s in shingles],
                         "signature": [r.tobytes() for r in found],
                         "bands": keys,
                     }
                 )
 
     rows = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInPandas(signed, "row long, doc_id long, node binary, signature binary, bands array<long>")
+    return rows.mapInPandas(signed, "row long, doc_id long, node binary, shingles long, signature binary, bands array<long>")
 
 
 def proposals(sig: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,87 +118,138 @@ def proposals(sig: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
 
 
-def alike_apart(sig: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of rows of a signature matrix that may be similar and whose ``group`` differs."""
-    found = [(np.zeros(0, int), np.zeros(0, int))]
-    _, group = np.unique(group, return_inverse=True)
-    for a in range(len(sig) - 1):
-        others = a + 1 + np.flatnonzero(group[a + 1 :] != group[a])
-        others = others[(sig[others] == sig[a]).mean(1) >= PROPOSED]
-        found.append((np.full(len(others), a), others))
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-
-
-def new_links(sig: np.ndarray, band: int, block: np.ndarray, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The links of a bucket, or of two ``block``s of it, that no other bucket or block makes.
-
-    Without ``group`` these are the first proposals, with it all pairs of
-    different groups. Rows that share an earlier band meet there, and rows of
-    one block where it meets itself.
-    """
-    left, right = proposals(sig) if group is None else alike_apart(sig, group)
+def new_links(sig: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """The proposals of a bucket or block, without those between rows that share an earlier band and so meet there."""
+    left, right = proposals(sig)
     earlier = (sig[left, : band * BAND] == sig[right, : band * BAND]).reshape(len(left), band, BAND).all(2).any(1)
-    keep = ~earlier & ((block[left] != block[right]) | (block[0] == block).all())
-    return left[keep], right[keep]
-
+    return left[~earlier], right[~earlier]
 
-def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links of all groups (``key, i, j``) of a partition sorted by them; one group is held at a time."""
 
-    def links(group: pd.DataFrame) -> Iterator[tuple[bytes, bytes]]:
-        if len(group) > 1:
-            nodes = group["node"].to_numpy()
-            sig = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), -1)
-            classes = group["root"].to_numpy() if "root" in group else None
-            left, right = new_links(sig, int(group["band"].iloc[0]), group["own"].to_numpy(), classes)
-            for a, b in zip(nodes[left], nodes[right]):
-                yield (a, b) if a < b else (b, a)
+def joining_links(shingles: list[np.ndarray], group: np.ndarray, least: float = SIMILAR) -> Iterator[tuple[int, int]]:
+    """Pairs of sorted shingle lists that overlap by ``least`` or more, as many as join different ``group``s and no more.
 
+    All overlaps are counted at once, a part of the shingles at a time. A
+    repeated shingle counts as often as both lists hold it.
+    """
+    size = np.array([len(s) for s in shingles])
+    of = np.repeat(np.arange(len(size)), size)
+    items = np.concatenate(shingles)
+    first = np.r_[True, (items[1:] != items[:-1]) | (of[1:] != of[:-1])]
+    turn = np.arange(len(items)) - np.flatnonzero(first)[np.cumsum(first) - 1]
+    _, item, n = np.unique(mix(items + turn.astype(np.uint64)), return_inverse=True, return_counts=True)
+    shared = n[item] > 1
+    number = np.cumsum(n > 1) - 1
+    item, of = number[item[shared]], of[shared]
+    order = np.argsort(item, kind="stable")
+    item, of = item[order], of[order]
+    overlap = np.zeros((len(size), len(size)), np.float32)
+    for a in range(0, int(item[-1]) + 1 if len(item) else 0, 4096):
+        x, y = np.searchsorted(item, [a, a + 4096])
+        held = np.zeros((len(size), 4096), np.float32)
+        held[of[x:y], item[x:y] - a] = 1
+        overlap += held @ held.T
+    linked = overlap >= least * (size[:, None] + size[None] - overlap)
+    group = group.copy()
+    for i in range(len(size)):
+        others = np.flatnonzero(linked[i] & (group != group[i]))
+        for j in others[np.unique(group[others], return_index=True)[1]].tolist():
+            yield i, j
+            group[group == group[j]] = group[i]
+
+
+def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of a partition that is sorted by ``keys``; one is held at a time."""
     held: pd.DataFrame | None = None
     for batch in batches:
         batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
         if batch.empty:
             continue
-        marks = batch[["key", "i", "j"]].to_numpy()
+        marks = batch[keys].to_numpy()
         starts = [0, *(np.flatnonzero((marks[1:] != marks[:-1]).any(1)) + 1)]
-        found: set[tuple[bytes, bytes]] = set()
         for a, b in zip(starts, starts[1:]):
-            found.update(links(batch.iloc[a:b]))
+            yield batch.iloc[a:b]
         held = batch.iloc[starts[-1] :]
-        yield pd.DataFrame(sorted(found), columns=["a", "b"])
     if held is not None:
-        yield pd.DataFrame(sorted(set(links(held))), columns=["a", "b"])
+        yield held
 
 
-def buckets(nodes: DataFrame) -> DataFrame:
-    """``key, node, band, count`` of all ``nodes`` (``node, bands``) that share a band with another; ``count`` is the bucket's size."""
-    keyed = nodes.select("node", F.posexplode("bands").alias("band", "key"))
-    shared = keyed.groupBy("key").count().where(F.col("count") > 1)
-    return saved(keyed.join(shared, "key"), "buckets")
+def _links(pairs: set[tuple[bytes, bytes]]) -> pd.DataFrame:
+    return pd.DataFrame(sorted((min(p), max(p)) for p in pairs), columns=["a", "b"])
 
 
-def bucket_links(met: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Distinct links ``a, b`` to verify between the ``nodes`` (``node, signature``) of the buckets ``met``.
+def buckets(nodes: DataFrame) -> DataFrame:
+    """``key, node, band, count, held`` of all ``nodes`` that share a band with another.
 
-    Where ``met`` has a ``root``, the class found so far, these are all pairs of
-    different classes that may be similar; else each bucket's first proposals.
+    ``count`` is the number of texts in the bucket and ``held`` that of their shingles.
     """
-    known = [c for c in met.columns if c == "root"]
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    rows = met.join(nodes.select("node", "signature"), "node").select("key", "band", "node", "signature", blocks.alias("blocks"), own.alias("own"), *known)
-    # In a bucket of several blocks, every block meets every other one and itself.
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "band", "own", "node", "signature", *known)
-    groups = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "node")
-    return groups.mapInPandas(_propose, "a binary, b binary").distinct()
+    keyed = nodes.select("node", "shingles", F.posexplode("bands").alias("band", "key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("count"), F.sum("shingles").alias("held")).where(F.col("count") > 1)
+    return saved(keyed.drop("shingles").join(shared, "key"), "buckets")
+
+
+def _blocks(count: Column, held: Column) -> Column:
+    return F.greatest(F.ceil(count / BLOCK), F.ceil(held / BLOCK_SHINGLES)).cast("int")
+
 
+def _all(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
 
-def untried_links(met: DataFrame, nodes: DataFrame, roots: DataFrame, tried: DataFrame) -> DataFrame:
-    """Links ``a, b`` that could still join two classes (``node, root``): all pairs of a bucket that were not ``tried``."""
-    placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(F.col("low") != F.col("high"))
-    return bucket_links(placed.join(mixed.select("key"), "key", "left_semi"), nodes).join(tried, ["a", "b"], "left_anti")
+
+def proposed_links(met: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Distinct links ``a, b`` that the buckets ``met`` propose by the signatures of their ``nodes``."""
+
+    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _groups(batches, ["key", "block"]):
+            if len(group) > 1:
+                ids = group["node"].to_numpy()
+                sig = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), -1)
+                left, right = new_links(sig, int(group["band"].iloc[0]))
+                yield _links(set(zip(ids[left], ids[right])))
+
+    placed = met.withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "key"), F.col("count")) < PIVOTS)
+    placed = placed.select("key", "band", "node", F.explode(F.when(pivot, _all("blocks")).otherwise(own)).alias("block"))
+    rows = placed.join(nodes.select("node", "signature"), "node").repartition("key", "block").sortWithinPartitions("key", "block", "node")
+    return rows.mapInPandas(propose, "a binary, b binary").distinct()
+
+
+def left_links(met: DataFrame, roots: DataFrame, texts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links ``a, b`` that hold and join classes (``node, root``) which still share a bucket.
+
+    ``texts_of`` gives ``node, text`` of a table of nodes. Buckets so small that
+    all of their pairs have been proposed are done.
+    """
+
+    @F.pandas_udf("binary")
+    def sorted_shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        shingler = Shingler()
+        for texts in batches:
+            yield pd.Series([np.sort(shingler.shingles(t)).tobytes() for t in texts])
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _groups(batches, ["key", "block", "turn"]):
+            ids = group["node"].to_numpy()
+            _, classes = np.unique(group["root"].to_numpy(), return_inverse=True)
+            if classes.any():
+                found = joining_links([np.frombuffer(s, np.uint64) for s in group["sorted"]], classes)
+                yield _links({(ids[i], ids[j]) for i, j in found})
+
+    placed = met.where(F.col("count") > NEIGHBOURS + 1).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = placed.groupBy("key", "root").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), (F.sum("n") - F.max("n")).alias("strays")).where(F.col("strays") > 0)
+    placed = placed.join(mixed, "key").withColumn("blocks", _blocks(F.col("count"), F.col("held"))).withColumn(
+        "turns", F.ceil(F.col("blocks") * F.col("strays") / F.col("count")).cast("int")
+    )
+    # Every text has a block, and every text outside the largest class a turn as well, in which it meets all blocks.
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    member = F.transform(_all("turns"), lambda t: F.struct(own("blocks").alias("block"), t.alias("turn")))
+    stray = F.transform(_all("blocks"), lambda b: F.struct(b.alias("block"), own("turns").alias("turn")))
+    places = F.when(F.col("root") == F.col("main"), member).otherwise(F.array_distinct(F.concat(member, stray)))
+    placed = saved(placed.select("key", "node", "root", F.explode(places).alias("place")), "mixed-buckets")
+    sets = saved(texts_of(placed.select("node").distinct()).select("node", sorted_shingles("text").alias("sorted")), "shingle-sets")
+    rows = placed.select("key", "node", "root", "place.*").join(sets, "node").repartition("key", "block", "turn")
+    return rows.sortWithinPartitions("key", "block", "turn", "node").mapInPandas(join, "a binary, b binary").distinct()
 
 
 def verified_links(links: DataFrame, texts: DataFrame, least: float = SIMILAR) -> DataFrame:
@@ -224,29 +280,29 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = saved(sign(docs), "signatures")
     # One row stands for each distinct word sequence.
     stands = signed.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("row").alias("row"))
-    nodes = saved(signed.join(stands, ["node", "row"], "left_semi").select("node", "row", "signature", "bands").dropDuplicates(["node"]), "nodes")
+    nodes = saved(signed.join(stands, ["node", "row"], "left_semi").select("node", "row", "shingles", "signature", "bands").dropDuplicates(["node"]), "nodes")
     met = buckets(nodes)
 
-    def verified(links: DataFrame) -> DataFrame:
-        involved = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().join(nodes.select("node", "row"), "node")
-        texts = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), "text").join(involved, "row")
-        texts = saved(texts.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
-        return saved(verified_links(links, texts).select("a", "b"), "verified-links")
+    def texts_of(asked: DataFrame) -> DataFrame:
+        rows = asked.join(nodes.select("node", "row"), "node")
+        return docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), "text").join(rows, "row").select("node", "text").dropDuplicates(["node"])
 
-    tried = saved(bucket_links(met, nodes), "candidate-links")
-    held = verified(tried)
+    links = saved(proposed_links(met, nodes), "proposed-links")
+    texts = saved(texts_of(links.select(F.col("a").alias("node")).union(links.select("b")).distinct()), "candidate-texts")
+    held = saved(verified_links(links, texts).select("a", "b"), "verified-links")
     roots = components(held)
-    untried = saved(untried_links(met, nodes, roots, tried), "untried-links")
-    if not untried.isEmpty():
-        more = verified(untried)
-        if not more.isEmpty():
-            roots = components(held.unionByName(more))
-    rows = signed.select("row", "doc_id", "node").join(roots, "node", "left")
+    more = saved(left_links(met, roots, texts_of), "left-links")
+    if not more.isEmpty():
+        roots = components(held.unionByName(more))
+
+    # A text or class with very many rows is joined without gathering them in one task.
+    copies = signed.where(F.col("node").isNotNull()).groupBy("node").agg(F.count("*").alias("size"))
+    rows = join_unevenly(signed.select("row", "doc_id", "node"), copies.join(roots, "node", "left"), "node")
     rows = saved(rows.select("row", "doc_id", F.coalesce("root", "node").alias("root")), "document-classes")
     classes = rows.where(F.col("root").isNotNull()).groupBy("root").agg(
         F.min("doc_id").alias("lowest"), F.count("*").alias("size"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first")
     )
-    return rows.join(classes, "root", "left").select(
+    return join_unevenly(rows, classes, "root").select(
         "row",
         "doc_id",
         F.coalesce("lowest", "doc_id").alias("class_id"),
@@ -261,9 +317,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     All columns are kept. Of repeated rows one stays.
     """
     classes = near_duplicate_classes(docs)
-    repeated = classes.where("first").groupBy("row").count().where(F.col("count") > 1).select("row").withColumn("_again", F.lit(True))
-    gone = classes.where(~F.col("first")).select("row").distinct().withColumn("_again", F.lit(False))
-    marks = saved(gone.unionByName(repeated).withColumnRenamed("row", "_row"), "dropped-rows")
-    kept = docs.join(marks, row_key(docs["doc_id"], docs["text"]) == F.col("_row"), "left")
-    once = kept.where(F.col("_again").isNull()).select(*docs.columns)
-    return once.unionByName(kept.where("_again").dropDuplicates(["_row"]).select(*docs.columns))
+    repeated = classes.where("first").groupBy("row").count().where(F.col("count") > 1).select("row", F.lit(True).alias("again"))
+    gone = classes.where(~F.col("first")).select("row").distinct().withColumn("again", F.lit(False))
+    marks = saved(gone.unionByName(repeated), "dropped-rows")
+    # The document stays whole in a column of its own, so that no name of its columns matters.
+    marked = docs.select(row_key(docs["doc_id"], docs["text"]).alias("row"), F.struct("*").alias("doc")).join(marks, "row", "left")
+    kept = marked.where(F.col("again").isNull()).unionByName(marked.where("again").dropDuplicates(["row"]))
+    return kept.select(*[F.col(f"doc.`{c}`") for c in docs.columns])

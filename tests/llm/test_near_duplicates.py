@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 
+from eventlake.llm import near_duplicates
 from eventlake.llm.bagminhash import Shingler, signatures, similarity
 from eventlake.llm.components import components
-from eventlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from eventlake.llm.near_duplicates import drop_near_duplicates, joining_links, near_duplicate_classes
 
 
 def made_texts() -> list[str]:
@@ -48,7 +49,7 @@ def test_classes_equal_all_pairs(spark):
     assert len(found) == len(texts) + len(odd) + 1
     expected = brute_classes(texts) | {900: 900, 901: 901, 902: 902, None: None}
     assert {r["doc_id"]: r["class_id"] for r in found} == expected
-    kept = drop_near_duplicates(docs.selectExpr("doc_id", "text", "'x' AS row", "1 AS _again2")).collect()
+    kept = drop_near_duplicates(docs.selectExpr("doc_id", "text", "'x' AS row", "1 AS _again", "2 AS again", "3 AS doc")).collect()
     assert sorted(r["doc_id"] for r in kept if r["doc_id"] is not None) == sorted(i for i, c in expected.items() if i is not None and i == c)
     assert len(kept) == len({c for i, c in expected.items()})
 
@@ -75,6 +76,28 @@ def test_a_link_is_found_among_many_that_nearly_hold(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()} == expected
 
 
+def test_buckets_of_many_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 2)
+    test_a_link_is_found_among_many_that_nearly_hold(spark)
+
+
+def test_joining_links_are_those_of_all_pairs():
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 2**60, 60).astype(np.uint64)
+    lists = [np.sort(np.where(rng.random(60) < rng.choice([0.05, 0.1, 0.2]), rng.integers(0, 2**60, 60).astype(np.uint64), base)) for _ in range(60)]
+    lists += [np.sort(np.repeat(base[:10], 5)), np.sort(np.repeat(base[:10], 6)), base[:1]]
+    bags = [np.unique(s, return_counts=True) for s in lists]
+    group, expected = np.arange(len(lists)) // 2, np.arange(len(lists)) // 2
+    for i in range(len(lists)):
+        for j in range(i):
+            if similarity(bags[i], bags[j]) >= 0.8:
+                expected[expected == expected[i]] = expected[j]
+    links = list(joining_links(lists, group))
+    assert all(similarity(bags[i], bags[j]) >= 0.8 for i, j in links)
+    assert len(links) == len(set(group)) - len(set(expected)) > 0
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
