@@ -173,8 +173,16 @@ def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Dat
         yield held
 
 
-def _links(pairs: set[tuple[bytes, bytes]]) -> pd.DataFrame:
-    return pd.DataFrame(sorted((min(p), max(p)) for p in pairs), columns=["a", "b"])
+def _tables(links: Iterator[tuple[bytes, bytes]]) -> Iterator[pd.DataFrame]:
+    """Links as tables of ``a, b``, the lower node first, without most of the repeats."""
+    table = lambda found: pd.DataFrame(sorted(found), columns=["a", "b"])
+    held: set[tuple[bytes, bytes]] = set()
+    for a, b in links:
+        held.add((a, b) if a < b else (b, a))
+        if len(held) >= 50_000:
+            yield table(held)
+            held.clear()
+    yield table(held)
 
 
 def buckets(nodes: DataFrame) -> DataFrame:
@@ -198,20 +206,20 @@ def _all(blocks: str) -> Column:
 def proposed_links(met: DataFrame, nodes: DataFrame) -> DataFrame:
     """Distinct links ``a, b`` that the buckets ``met`` propose by the signatures of their ``nodes``."""
 
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[bytes, bytes]]:
         for group in _groups(batches, ["key", "block"]):
             if len(group) > 1:
                 ids = group["node"].to_numpy()
                 sig = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), -1)
                 left, right = new_links(sig, int(group["band"].iloc[0]))
-                yield _links(set(zip(ids[left], ids[right])))
+                yield from zip(ids[left], ids[right])
 
     placed = met.withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
     own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "key"), F.col("count")) < PIVOTS)
     placed = placed.select("key", "band", "node", F.explode(F.when(pivot, _all("blocks")).otherwise(own)).alias("block"))
     rows = placed.join(nodes.select("node", "signature"), "node").repartition("key", "block").sortWithinPartitions("key", "block", "node")
-    return rows.mapInPandas(propose, "a binary, b binary").distinct()
+    return rows.mapInPandas(lambda batches: _tables(propose(batches)), "a binary, b binary").distinct()
 
 
 def left_links(met: DataFrame, roots: DataFrame, texts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -227,13 +235,13 @@ def left_links(met: DataFrame, roots: DataFrame, texts_of: Callable[[DataFrame],
         for texts in batches:
             yield pd.Series([np.sort(shingler.shingles(t)).tobytes() for t in texts])
 
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[bytes, bytes]]:
         for group in _groups(batches, ["key", "block", "turn"]):
             ids = group["node"].to_numpy()
             _, classes = np.unique(group["root"].to_numpy(), return_inverse=True)
             if classes.any():
                 found = joining_links([np.frombuffer(s, np.uint64) for s in group["sorted"]], classes)
-                yield _links({(ids[i], ids[j]) for i, j in found})
+                yield from ((ids[i], ids[j]) for i, j in found)
 
     placed = met.where(F.col("count") > NEIGHBOURS + 1).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = placed.groupBy("key", "root").agg(F.count("*").alias("n"))
@@ -249,7 +257,8 @@ def left_links(met: DataFrame, roots: DataFrame, texts_of: Callable[[DataFrame],
     placed = saved(placed.select("key", "node", "root", F.explode(places).alias("place")), "mixed-buckets")
     sets = saved(texts_of(placed.select("node").distinct()).select("node", sorted_shingles("text").alias("sorted")), "shingle-sets")
     rows = placed.select("key", "node", "root", "place.*").join(sets, "node").repartition("key", "block", "turn")
-    return rows.sortWithinPartitions("key", "block", "turn", "node").mapInPandas(join, "a binary, b binary").distinct()
+    rows = rows.sortWithinPartitions("key", "block", "turn", "node")
+    return rows.mapInPandas(lambda batches: _tables(join(batches)), "a binary, b binary").distinct()
 
 
 def verified_links(links: DataFrame, texts: DataFrame, least: float = SIMILAR) -> DataFrame:
