@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ def assign_run_directories(
 ) -> DataFrame:
     """Run directories of the runs with logging on; with ``create``, each valid one is made.
 
+    Directories that the store refuses are kept in a table, which a warning names.
+
     ``store_root`` places the store's URIs under a folder (a fresh one under the
     shared checkpoint folder by default), since the bases name remote stores.
     """
@@ -43,5 +47,7 @@ def assign_run_directories(
     dirs = policy.assign_run_directories(t.app_runs, pol, seed, length)
     if create:
         root = store_root or new_work_dir(spark, "store")
-        create_directories(dirs.where(F.col("is_valid")), "run_dir", root)
+        refused = create_directories(dirs.where(F.col("is_valid")), "run_dir", new_work_dir(spark, "refused-directories"), root)
+        if not refused.isEmpty():
+            warnings.warn(f"The store refused {refused.count()} run directories: {refused.inputFiles()[0]}")
     return dirs

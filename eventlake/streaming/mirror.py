@@ -20,6 +20,7 @@ the same files and manifest rows again instead of new ones.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from eventlake.operators.capture import APPLICATION_END, key_equal
 from eventlake.schemas import LOG_KEY
 from eventlake.sources import sink, versions
-from eventlake.sources.store import open_fs, rebase
+from eventlake.sources.store import open_fs, placement
 from eventlake.streaming import segments as stream_segments
 from eventlake.tasks import ship_by_value
 
@@ -48,10 +49,10 @@ LANDED_SCHEMA = (
 )
 
 
-def _remove_open_markers(root: str | None):
+def _remove_open_markers(place: Callable[[str], str]):
     def remove(rows):
         for r in rows:
-            fs, p = open_fs(rebase(r["marker"], root))
+            fs, p = open_fs(place(r["marker"]))
             if fs.get_file_info(p).type != FileType.NotFound:
                 fs.delete_file(p)
 
@@ -74,7 +75,9 @@ def publish(spark: SparkSession, out_dir: str, root: str | None, logs: DataFrame
     rows = landed_rows(spark, out_dir).where(F.col("batch") >= F.lit(since))
     wanted = key_equal(rows, logs, STREAM_KEY) & rows["segment"].between(logs["first"], logs["last"])
     placed = sink.with_file_paths(rows.join(logs, wanted, "left_semi"), name_col="source_name")
-    sink.write_segment_files(placed, root).write.mode("overwrite").parquet(os.path.join(out_dir, "manifest", f"batch={name}"))
+    manifest = os.path.join(out_dir, "manifest", f"batch={name}")
+    sink.stage_segment_files(placed, root).write.mode("overwrite").parquet(manifest)
+    sink.publish(spark.read.schema(sink.STAGED_SCHEMA).parquet(manifest), root, markers=False)
 
 
 def publish_batch(out_dir: str, root: str | None):
@@ -131,7 +134,7 @@ def write_progress_markers(progress: DataFrame, root: str | None) -> None:
     closed = logs.where(F.col("is_complete"))
     name = F.regexp_extract(F.col("log_dir"), r"eventlog_v2_([^/]*)\z", 1)
     open_markers = closed.select(F.concat("log_dir", F.lit("/appstatus_"), name, F.lit(".inprogress")).alias("marker"))
-    open_markers.foreachPartition(_remove_open_markers(root))
+    open_markers.foreachPartition(_remove_open_markers(placement(progress.sparkSession, root)))
 
 
 def start_mirror_stream(
