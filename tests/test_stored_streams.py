@@ -66,3 +66,22 @@ def test_copied_logs_have_the_same_lines(spark, tmp_path):
         assert copy.read_text() == "".join(line + "\n" for line in text)
     names = {p.name for p in (tmp_path / "copy").glob("*/*/appstatus_*")}
     assert names == {"appstatus_a", "appstatus_b.inprogress", "appstatus_c.inprogress"}
+
+
+def test_a_batch_reads_only_the_lines_that_it_delivers(spark, tmp_path):
+    lines, listing = tables(spark)
+    folder = f"file://{tmp_path}"
+    last_of_a, of_a, of_b = "s/r1/eventlog_v2_a/events_10_a", F.col("file_path").contains("_v2_a/"), F.col("file_path").contains("_v2_b/")
+    steps = [of_b | (F.col("file_path") == last_of_a), of_a & (F.col("file_path") != last_of_a)]
+    for i, part in enumerate(steps):
+        lines.where(part).write.mode("append").parquet(folder + "/in")
+        run(spark, folder + "/in", lines.schema, lambda s, out, state: delivery.start_delivery(s, listing, out, state), folder)
+        if i == 0:
+            # Lines of the other log are made unreadable: nothing may need them again.
+            kept = [p for p in (tmp_path / "out/lines").rglob("*.parquet")]
+            other = [p for p in kept if "eventlog_v2_b" in str(spark.read.parquet(str(p)).first()["file_path"])]
+            assert len(other) == 1 and len(kept) == 2
+            other[0].write_bytes(b"made unreadable for the test")
+            other[0].with_name(f".{other[0].name}.crc").unlink()
+    got = [(r.file_path, r.seq, r.app_id) for r in delivery.delivered_events(spark, folder + "/out").where(of_a).collect()]
+    assert sorted(got) == [(last_of_a, 5, "A")] + [(f"s/r1/eventlog_v2_a/events_{s}_a", n, "A") for s, n in ((1, 1), (1, 2), (2, 3), (2, 4))]
