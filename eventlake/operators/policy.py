@@ -124,3 +124,26 @@ def assign_run_directories(app_runs: DataFrame, policy: DataFrame, seed: str, le
         run_dir.alias("run_dir"),
         run_dir.isNotNull().alias("is_valid"),
     )
+
+
+def log_policy_violations(conf: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Settings in force that the mirror refuses or ignores, with their text and what is wrong with it.
+
+    A bad size keeps a run's logging from starting; other bad values, and keys
+    in the wrong case, are ignored.
+    """
+    key, value = F.col("conf_key"), F.col("conf_value")
+    size = size_bytes(value)
+    wrong = (
+        F.when((key == prefix + MAX_FILE_SIZE) & size.isNull(), "unreadable_size")
+        .when((key == prefix + MAX_FILE_SIZE) & (size < MIN_VALID_MAX_FILE_BYTES), "size_too_small")
+        .when((key == prefix + ROTATION_INTERVAL) & ~interval_valid(value), "invalid_interval")
+        .when((key == prefix + MAX_FILES_TO_RETAIN) & ~value.rlike(r"\A[0-9]*[1-9][0-9]*\z"), "invalid_retention")
+    )
+    lower = lambda text: F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    exact = [prefix + k for k in POLICY_KEYS]
+    misspelt = ~key.isin(*exact) & lower(key).isin(*[k.lower() for k in exact])
+    violation = F.when(misspelt, "wrong_case").otherwise(wrong)
+    found = effective_conf(conf).where(value.isNotNull()).select("run_id", "conf_key", "conf_value", violation.alias("violation"))
+    refused = F.col("violation").isin("unreadable_size", "size_too_small")
+    return found.where(F.col("violation").isNotNull()).withColumn("effect", F.when(refused, "refused").otherwise("ignored"))

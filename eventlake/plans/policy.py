@@ -51,3 +51,8 @@ def assign_run_directories(
         if not refused.isEmpty():
             warnings.warn(f"The store refused {refused.count()} run directories: {refused.inputFiles()[0]}")
     return dirs
+
+
+def log_policy_violations(spark: SparkSession, tables_dir: str, prefix: str = policy.DEFAULT_PREFIX) -> DataFrame:
+    """Mirror settings that are refused or ignored, so that runs' configurations can be put right."""
+    return policy.log_policy_violations(Tables(spark, tables_dir).conf_entries, prefix)

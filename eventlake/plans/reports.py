@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators import apps, capture, executions, executors, models, policy, quality, stages, typed
+from eventlake.operators import apps, capture, diagnosis, executions, executors, models, policy, quality, stages, tasks, typed
 from eventlake.plans.session import cut_lineage
 from eventlake.schemas import LOG_KEY
 from eventlake.sources.tables import Tables
@@ -234,3 +234,30 @@ def app_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("exit_code").isNotNull())
     )
     return models.failure_model(_log_features(c), exits)
+
+
+def stage_task_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unevenly the tasks of each stage attempt ran, and which one held it up."""
+    c = Captured(spark, tables_dir)
+    return tasks.stage_task_skew(tasks.task_ends(c.events), stages.stage_durations(c.typed("stage_events")))
+
+
+def executor_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The core time that each executor held, and how much of it its tasks used."""
+    c = Captured(spark, tables_dir)
+    ends = executors.log_end_times(c.typed("application_events"), c.events)
+    return tasks.executor_utilization(executors.executor_lifetimes(c.typed("executor_events")), ends, tasks.task_ends(c.events))
+
+
+def failed_run_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each failed run never recovered from."""
+    c = Captured(spark, tables_dir)
+    summary = apps.app_run_summary(c.tables.app_runs, c.raw, c.typed("application_events"), c.typed("job_starts"))
+    return diagnosis.failed_run_diagnosis(summary, quality.open_log_report(c.raw), c.typed("stage_events"), c.typed("executor_events"))
+
+
+def run_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each successful run compared with all earlier ones of its application."""
+    c = Captured(spark, tables_dir)
+    summary = apps.app_run_summary(c.tables.app_runs, c.raw, c.typed("application_events"), c.typed("job_starts"))
+    return diagnosis.run_regressions(summary, stages.shuffle_spill_per_app(c.typed("stage_events")))
