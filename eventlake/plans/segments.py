@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators import capture, policy, segments
+from eventlake.operators import capture, mirror, policy, segments
 from eventlake.sources.tables import Tables
 
 
@@ -24,3 +24,9 @@ def segment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     events = capture.dedupe_events(t.listener_events)
     return segments.segment_with_policy(events, policy.resolve_log_policy(t.conf_entries))
+
+
+def segment_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment sizes of every mirrored log against its run's limits, to find limits that cut far too often or never."""
+    t = Tables(spark, tables_dir)
+    return mirror.segment_size_report(t.listener_events, t.app_runs, policy.resolve_log_policy(t.conf_entries))

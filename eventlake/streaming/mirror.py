@@ -77,7 +77,8 @@ def publish(spark: SparkSession, out_dir: str, root: str | None, logs: DataFrame
     placed = sink.with_file_paths(rows.join(logs, wanted, "left_semi"), name_col="source_name")
     manifest = os.path.join(out_dir, "manifest", f"batch={name}")
     sink.stage_segment_files(placed, root).write.mode("overwrite").parquet(manifest)
-    sink.publish(spark.read.schema(sink.STAGED_SCHEMA).parquet(manifest), root, markers=False)
+    staged = spark.read.schema(sink.STAGED_SCHEMA).parquet(manifest)
+    sink.publish(staged, root, markers=False, record=os.path.join(out_dir, "published"))
 
 
 def publish_batch(out_dir: str, root: str | None):
@@ -173,6 +174,19 @@ def finish(spark: SparkSession, out_dir: str, root: str | None) -> DataFrame:
     return placed.join(_log_dirs(progress), "log_dir").select(*LOG_KEY, "segment", "path", "rows", "bytes", "is_complete")
 
 
+def publication_lags(spark: SparkSession, out_dir: str, manifest: DataFrame) -> DataFrame:
+    """Per file of the ``manifest``: when its last event arrived, when the file appeared, and the milliseconds between.
+
+    A batch that runs again after a failure adds a record of the files that it finds; the earliest one counts.
+    """
+    records = spark.read.schema("path string, published_ts timestamp").parquet(os.path.join(out_dir, "published"))
+    appeared = records.groupBy("path").agg(F.min("published_ts").alias("published_ts"))
+    named = sink.with_file_paths(landed_rows(spark, out_dir), name_col="source_name")
+    arrived = named.groupBy("path").agg(F.max("arrival_ts").alias("last_arrival_ts"))
+    lag = F.floor((F.unix_micros("published_ts") - F.unix_micros("last_arrival_ts")) / 1000).alias("lag_ms")
+    return manifest.join(appeared, "path").join(arrived, "path").select(*LOG_KEY, "segment", "path", "rows", "last_arrival_ts", "published_ts", lag)
+
+
 def start_copy_stream(rows: DataFrame, out_dir: str, checkpoint: str, root: str | None = None):
     """Start copying a stream of stored, segmented rows to log files of their own.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import mirror, tables
 from eventlake.schemas import LISTENER_EVENTS, TABLE_SCHEMAS
+from eventlake.sources import sink
 from eventlake.streaming import mirror as stream_mirror
 from eventlake.streaming import tables as stream_tables
 
@@ -71,6 +72,7 @@ def test_streamed_mirror_equals_batch(spark, tmp_path):
         "run_id", F.lit(True).alias("is_active"), F.lit("s3a://bucket/logs").alias("base_dir"),
         F.lit(200).cast("long").alias("max_file_bytes"), F.lit(3_600_000).cast("long").alias("interval_ms"),
     )
+    begun, seen = datetime.now(timezone.utc), {}
     for i, rows in enumerate(BATCHES):
         frame(spark, rows).coalesce(1).write.mode("append").parquet(folder + "/in")
         if i:  # the first run takes one batch, restarts take the others
@@ -78,6 +80,7 @@ def test_streamed_mirror_equals_batch(spark, tmp_path):
             stream_mirror.start_mirror_stream(
                 events, runs, policy, folder + "/out", folder + "/state", str(tmp_path / "store")
             ).awaitTermination()
+            seen = seen or {r.path: r.published_ts for r in spark.read.parquet(folder + "/out/published").collect()}
     manifest = stream_mirror.finish(spark, folder + "/out", str(tmp_path / "store"))
 
     want = mirror.mirror_rows(frame(spark, [r for b in BATCHES for r in b]), runs, policy)
@@ -91,6 +94,18 @@ def test_streamed_mirror_equals_batch(spark, tmp_path):
     for r in manifest.collect():
         assert (tmp_path / "store" / r.path.replace("s3a://", "s3a/")).stat().st_size == r.bytes
 
+    # A batch that runs again finds its files and leaves their times as they were.
+    again = spark.read.parquet(folder + "/out/manifest").drop("batch").withColumn("staged", F.lit("_tmp_gone"))
+    sink.publish(again, str(tmp_path / "store"), markers=False, record=folder + "/out/published")
+    lags = {r.path: r for r in stream_mirror.publication_lags(spark, folder + "/out", manifest).collect()}
+    assert set(lags) == {r.path for r in manifest.collect()} and seen and all(lags[p].published_ts == t for p, t in seen.items())
+    for r in lags.values():
+        assert begun <= r.published_ts.replace(tzinfo=timezone.utc) <= datetime.now(timezone.utc)
+        assert r.lag_ms == (r.published_ts - r.last_arrival_ts) // timedelta(milliseconds=1)
+    first = next(r for r in lags.values() if (r.run_id, r.app_id, r.segment) == ("r1", "a", 1))
+    arrivals = want.join(frame(spark, [r for b in BATCHES for r in b]).select("run_id", "app_id", "seq", "arrival_ts"), ["run_id", "app_id", "seq"], "left")
+    assert first.last_arrival_ts >= arrivals.where("run_id = 'r1' AND app_id = 'a' AND segment = 1").agg(F.min("arrival_ts")).first()[0]
+
 
 def test_status_remembers_earlier_batches(spark, folder):
     for i, rows in enumerate(BATCHES[1:]):
