@@ -5,8 +5,10 @@ lists come out about equally long. Every vector is put into the list of its
 nearest centroid, and into other lists whose centroids are hardly farther, so
 that vectors on a boundary are found from both sides. A query looks through the
 lists whose centroids are at most ``reach`` times as far as the nearest one:
-few where vectors form clusters, many where they don't. Its nearest lists come
-first; the others then only report vectors nearer than the best found there.
+few where vectors form clusters, many where they don't, but ``LEAST`` at any rate, as a query that
+lies on a centroid would see no other. Its nearest lists come
+first; the others then only report vectors nearer than the best found there. A
+query that still lacks neighbours looks through ever more lists until it has them.
 Centroids are searched through a graph of their own neighbours, which every task
 holds in memory.
 
@@ -37,10 +39,11 @@ LIST_SIZE = 128
 NEIGHBOURS = 24
 # A vector is also listed with centroids at most this much farther than its nearest, up to so many in all.
 COPY_WITHIN, COPIES = 1.1, 4
-# Even among random vectors, which form no clusters, lists within this ratio hold over 0.95 of the nearest ten.
+# With 4096 lists of 128 vectors that form loose clusters, lists within this ratio hold 0.96 of the nearest ten. Random
+# vectors, which have no clusters, need a larger one: it holds 0.95 of them with 400 lists, but 0.63 with 4096.
 REACH = 1.12
-# Lists of a query that are searched first.
-FIRST = 2
+# Lists that every query looks through, and those of them that are searched first.
+LEAST, FIRST = 8, 2
 BLOCK = 4096
 
 
@@ -81,8 +84,9 @@ class CentroidGraph:
         self.links = [np.array(sorted(s - {i})) for i, s in enumerate(links)]
         self.entries = np.unique(np.linspace(0, n - 1, min(n, 16)).astype(int))
 
-    def search(self, x: np.ndarray, within: float, least: int = 8) -> tuple[np.ndarray, np.ndarray]:
-        """Centroids at most ``within`` times as far from ``x`` as the nearest, and their distances, nearest first."""
+    def search(self, x: np.ndarray, within: float, lists: int = 1) -> np.ndarray:
+        """Centroids at most ``within`` times as far from ``x`` as the nearest, ``lists`` at least, nearest first."""
+        least = max(8, lists)
         distance = np.full(len(self.centroids), np.inf)
         opened = np.zeros(len(self.centroids), bool)
         front = self.entries
@@ -97,8 +101,8 @@ class CentroidGraph:
             if not len(front) and len(wide):
                 continue_from = np.flatnonzero((distance <= bound) & ~opened)
                 front = continue_from
-        found = np.flatnonzero(distance <= distance.min() * within)
-        return found[np.argsort(distance[found], kind="stable")], np.sort(distance[found], kind="stable")
+        order = np.argsort(distance, kind="stable")
+        return order[: max(int((distance <= distance.min() * within).sum()), min(lists, len(order)))]
 
 
 def usable(vector: Column) -> Column:
@@ -140,28 +144,44 @@ def nearest(table: DataFrame, queries: Column, id_column: str, vector_column: st
     distinct = saved(lowest.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct-vectors")
     centroids = fit_centroids(distinct.select("vector"))
 
-    def listed(within: float, most: int | None):
+    def listed(within: float, most: int | None, lists: int = 1):
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             graph = CentroidGraph(centroids)
             for batch in batches:
-                found = [graph.search(v, within)[0][:most].tolist() for v in _matrix(batch["vector"])] if len(batch) else []
+                found = [graph.search(v, within, lists)[:most].tolist() for v in _matrix(batch["vector"])] if len(batch) else []
                 yield batch.assign(list=found)
 
         return assign
 
     postings = distinct.mapInPandas(listed(COPY_WITHIN, COPIES), "vector array<double>, ids array<long>, list array<int>")
     postings = saved(postings.select("vector", "ids", F.explode("list").alias("list")), "posting-lists")
-    asked = rows.where("is_query").select("id", "vector").distinct()
-    asked = asked.mapInPandas(listed(reach, None), "id long, vector array<double>, list array<int>")
-    asked = saved(asked.select("id", "vector", F.posexplode("list").alias("place", "list")), "query-lists")
+    queries = saved(rows.where("is_query").select("id", "vector").distinct(), "queries")
+
+    def lists_of(some: DataFrame, lists: int) -> DataFrame:
+        found = some.mapInPandas(listed(reach, None, lists), "id long, vector array<double>, list array<int>")
+        return saved(found.select("id", "vector", F.posexplode("list").alias("place", "list")), "query-lists")
 
     best = Window.partitionBy("query_id").orderBy("distance", "id")
+    nearest_of = lambda found: found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    asked = lists_of(queries, LEAST)
     first = _search(postings, asked.where(F.col("place") < FIRST).withColumn("bound", F.lit(float("inf"))), k)
-    first = saved(first.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "first-neighbours")
+    first = saved(nearest_of(first), "first-neighbours")
     bounds = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("distance").alias("bound"))
     rest = asked.where(F.col("place") >= FIRST).join(bounds, "id", "left").fillna(float("inf"), ["bound"])
-    found = first.drop("rank").unionByName(_search(postings, rest, k)).distinct()
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "distance")
+    found = saved(nearest_of(first.drop("rank").unionByName(_search(postings, rest, k)).distinct()), "neighbours")
+
+    # Few vectors can lie around a query: then it looks through 8 times as many lists, in the end through all.
+    wanted = min(k, rows.select("id").distinct().limit(k + 1).count() - 1)
+    lists = LEAST
+    while lists < len(centroids):
+        enough = found.groupBy("query_id").count().where(F.col("count") >= wanted)
+        short = saved(queries.join(enough, F.col("id") == F.col("query_id"), "left_anti"), "short-queries")
+        if short.isEmpty():
+            break
+        lists *= 8
+        more = _search(postings, lists_of(short, lists).withColumn("bound", F.lit(float("inf"))), k)
+        found = saved(nearest_of(found.drop("rank").unionByName(more).distinct()), "neighbours")
+    return found.select("query_id", "rank", "id", "distance")
 
 
 def _search(postings: DataFrame, asked: DataFrame, k: int) -> DataFrame:

@@ -33,6 +33,23 @@ def test_neighbours_equal_all_distances(spark):
     assert [i for i, _ in got[0]] == list(range(100, 110))
 
 
+def test_every_query_gets_its_neighbours(spark, monkeypatch):
+    # Tight clusters, and queries far from them and from each other: each is a centroid with no other vector in its list.
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 4)
+    rng = np.random.default_rng(2)
+    rows = [(i, (10 * np.eye(8)[i % 8] + 1e-4 * rng.normal(size=8)).tolist()) for i in range(400)]
+    rows += [(1000 + i, (-1000 * (i + 1) * np.eye(8)[i]).tolist()) for i in range(5)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table["vec_id"] >= 1000, "vec_id", "embedding").collect()
+    x = np.array([v for _, v in rows])
+    ids = np.array([i for i, _ in rows])
+    assert len(found) == 50
+    for q in range(1000, 1005):
+        far = np.sqrt(((x - x[ids == q]) ** 2).sum(1))
+        assert {r["rank"] for r in found if r["query_id"] == q} == set(range(1, 11))
+        assert max(r["distance"] for r in found if r["query_id"] == q) <= 1.5 * np.sort(far)[10]
+
+
 def test_few_vectors_and_none(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r)[:3] for r in neighbours.nearest(table, table["vec_id"] == 0, "vec_id", "embedding").collect()] == [(0, 1, 1)]
