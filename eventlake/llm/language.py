@@ -162,8 +162,11 @@ def fit(labelled: DataFrame, per_language: int = 1000) -> ByteNetwork:
     excerpts = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(
         "lang", draw.alias("draw"), F.substring(F.col("text"), start.cast("int"), F.lit(2 * WINDOW)).alias("excerpt")
     )
+    # Of a frequent language only the lowest draws are ranked, some four times as many as are used.
+    counts = excerpts.groupBy(F.col("lang").alias("of")).count()
+    near = F.col("draw") / 2.0**63 < 8.0 * per_language / F.col("count") - 1
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= per_language).orderBy("lang", "place")
+    sample = excerpts.join(counts, (F.col("lang") == F.col("of")) & near).withColumn("place", place).where(F.col("place") <= per_language).orderBy("lang", "place")
     pairs = [(r["excerpt"], r["lang"]) for r in sample.select("excerpt", "lang").collect()]
     pairs = [(t, lang) for t, lang in pairs if has_letter(t)]
     if not pairs:

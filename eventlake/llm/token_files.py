@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.plans.session import saved
-from eventlake.sources.store import open_fs
+from eventlake.sources.store import default_fs, full_uri, open_fs
 from eventlake.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -134,13 +134,15 @@ def write_token_files(docs: DataFrame, folder: str, encode, text: str = "text",
     (null: empty) to its ids as bytes. Texts move once, to be dealt out in
     ``doc_id`` order; ids are made where they are written.
     """
+    folder = full_uri(folder.rstrip("/"), default_fs(docs.sparkSession))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, number, tokens = None, TaskContext.get().partitionId(), 0
         for batch in batches:
             if writer is None and batch.num_rows:
                 to_ids = encode()
-                fs, final = open_fs(f"{folder.rstrip('/')}/part-{number:06d}.tokens")
+                uri = f"{folder}/part-{number:06d}.tokens"
+                fs, final = open_fs(uri)
                 fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
                 own = f"{final}.{uuid.uuid4().hex}"
                 out = fs.open_output_stream(own)
@@ -154,7 +156,7 @@ def write_token_files(docs: DataFrame, folder: str, encode, text: str = "text",
             out.close()
             fs.move(own, final)
             yield pa.RecordBatch.from_pydict(
-                {"file": pa.array([number], pa.int32()), "path": [final], "documents": [len(writer.index)], "tokens": [tokens]}
+                {"file": pa.array([number], pa.int32()), "path": [uri], "documents": [len(writer.index)], "tokens": [tokens]}
             )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.tasks import ship_by_value
@@ -128,8 +128,9 @@ def fit(docs: DataFrame, labels: DataFrame, grades: int = 2, per_class: int = 40
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         F.max(F.col("toxic").cast("int")).alias("toxic")
     )
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.withColumn("place", place).where(F.col("place") <= per_class).select(F.col("doc_id").alias("of"), "toxic")
+    # Every task keeps the first of each class by hash, so no task sees a whole class.
+    first = lambda toxic: known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+    chosen = first(0).unionByName(first(1)).select(F.col("doc_id").alias("of"), "toxic")
     # At most 2 * per_class rows of two numbers are broadcast, so the texts of other documents aren't moved.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("of")).drop("of")
     sample = sample.where(F.col("text").isNotNull()).dropDuplicates(["doc_id"])
