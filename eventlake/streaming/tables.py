@@ -133,90 +133,41 @@ def start_status_stream(events: DataFrame, status_dir: str, checkpoint: str):
 
 # Hourly volume ----------------------------------------------------------------
 
-DELTA_SCHEMA = "window_start timestamp, event_type string, delta long"
-KEPT_STATE = "a_null boolean, a long, p_null boolean, p string, e_null boolean, e string"
+KEPT_SCHEMA = "run_id string, app_id string, attempt_id string, seq long, arrival_ts timestamp, event_type string, batch int"
 
 
-def _order(a, p, e):
-    a_null, p_null, e_null = a is None, p is None, e is None
-    return (a_null, a if not a_null else 0, p_null, p or "", e_null, e or "")
+def kept_copies(events: DataFrame) -> DataFrame:
+    """Streaming choice of the copy that counts for each (log, seq), the same as in ``capture.dedupe_events``.
 
+    A built-in aggregate, so its state never leaves the JVM. It holds the chosen
+    copy's payload, which decides between copies that arrived at the same time: with many
+    events, keep the state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    order = [c for name in ("arrival_ts", "payload", "event_type") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    first = events.groupBy(*LOG_KEY, "seq").agg(F.min(F.struct(*order)).alias("kept"))
+    return first.select(*LOG_KEY, "seq", "kept.arrival_ts", "kept.event_type")
 
-def _hour(a_us):
-    return pd.Timestamp(a_us // 3_600_000_000 * 3_600_000_000, unit="us")
 
+def start_volume_stream(events: DataFrame, kept_dir: str, checkpoint: str):
+    """Keep, for each micro-batch, the time and kind of every (log, seq) whose chosen copy is new."""
 
-def _kept_copy(key, pdfs, state):
-    best = None
-    if state.exists:
-        a_null, a, p_null, p, e_null, e = state.get
-        best = (None if a_null else int(a), None if p_null else p, None if e_null else e)
-    old = best
-    for pdf in pdfs:
-        for a, p, e in zip(pdf["arrival_us"], pdf["payload"], pdf["event_type"]):
-            cand = (None if pd.isna(a) else int(a), None if p is None or (isinstance(p, float)) else p, e if isinstance(e, str) else None)
-            if best is None or _order(*cand) < _order(*best):
-                best = cand
-    if best == old:
-        return iter([])
-    rows = []
-    if old is not None and old[0] is not None:
-        rows.append((_hour(old[0]), old[2], -1))
-    if best[0] is not None:
-        rows.append((_hour(best[0]), best[2], 1))
-    state.update((best[0] is None, best[0], best[1] is None, best[1], best[2] is None, best[2]))
-    if not rows:
-        return iter([])
-    return iter([pd.DataFrame(rows, columns=["window_start", "event_type", "delta"])])
-
-
-def volume_deltas(events: DataFrame) -> DataFrame:
-    """Streaming changes to hourly counts as the kept copy of each (log, seq) is decided."""
-    slim = events.select(*LOG_KEY, "seq", F.unix_micros("arrival_ts").alias("arrival_us"), "payload", "event_type")
-    return slim.groupBy(*LOG_KEY, "seq").applyInPandasWithState(
-        _kept_copy, DELTA_SCHEMA, KEPT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(kept_dir, f"batch={batch_id}"))
 
-VOLUME_SCHEMA = "window_start timestamp, window_end timestamp, event_type string, events long"
+    writer = kept_copies(events).writeStream.outputMode("update").foreachBatch(keep)
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def merge_volume(counts_dir: str):
-    """foreachBatch: add a micro-batch's count changes to the hourly counts table."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sums = batch.groupBy("window_start", "event_type").agg(F.sum("delta").alias("d"))
-        prev = versions.latest(spark, counts_dir, batch_id)
-        if prev is None:
-            merged = sums.select("window_start", "event_type", F.col("d").alias("events"))
-        else:
-            old = spark.read.parquet(prev).select("window_start", "event_type", "events")
-            cond = (old["window_start"] == sums["window_start"]) & old["event_type"].eqNullSafe(sums["event_type"])
-            j = old.join(sums, cond, "full")
-            merged = j.select(
-                F.coalesce(old["window_start"], sums["window_start"]).alias("window_start"),
-                F.when(old["window_start"].isNotNull(), old["event_type"]).otherwise(sums["event_type"]).alias("event_type"),
-                (F.coalesce(old["events"], F.lit(0)) + F.coalesce(sums["d"], F.lit(0))).alias("events"),
-            )
-        out = merged.where(F.col("events") > 0).select(
-            "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "event_type",
-            F.col("events").cast("bigint").alias("events"),
-        )
-        out.write.mode("overwrite").parquet(versions.version_path(counts_dir, batch_id))
-
-    return merge
-
-
-def start_volume_stream(events: DataFrame, counts_dir: str, checkpoint: str):
-    return (
-        volume_deltas(events)
-        .writeStream.outputMode("append")
-        .foreachBatch(merge_volume(counts_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def hourly_volume(spark: SparkSession, kept_dir: str) -> DataFrame:
+    """Events by hour of arrival and kind (``window_start, window_end, event_type, events``), from the copies kept so far."""
+    if not versions.exists(spark, kept_dir):
+        kept = spark.createDataFrame([], KEPT_SCHEMA)
+    else:
+        kept = spark.read.schema(KEPT_SCHEMA).option("basePath", kept_dir).parquet(kept_dir)
+    latest = kept.groupBy(*LOG_KEY, "seq").agg(F.max_by(F.struct("arrival_ts", "event_type"), "batch").alias("kept"))
+    hour = F.date_trunc("hour", "kept.arrival_ts")
+    counts = latest.where(F.col("kept.arrival_ts").isNotNull()).groupBy(hour.alias("window_start"), F.col("kept.event_type").alias("event_type")).agg(F.count("*").alias("events"))
+    return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "event_type", "events")
 
 
 # Typed tables -------------------------------------------------------------------

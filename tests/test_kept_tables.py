@@ -115,5 +115,18 @@ def test_status_remembers_earlier_batches(spark, folder):
         stream_tables.start_volume_stream(events, folder + "/volume", folder + "/counted").awaitTermination()
     status = stream_tables.latest_table(spark, folder + "/status", stream_tables.STATUS_SCHEMA)
     assert {(r.run_id, r.events, r.status) for r in status.collect()} == {("r1", 4, "ended"), ("r2", 2, "running")}
-    volume = stream_tables.latest_table(spark, folder + "/volume", stream_tables.VOLUME_SCHEMA)
-    assert volume.agg(F.sum("events")).first()[0] == 6
+    volume = {(r.window_start.hour, r.event_type): r.events for r in stream_tables.hourly_volume(spark, folder + "/volume").collect()}
+    assert sum(volume.values()) == 6 and volume == {(0, "X"): 5, (0, "SparkListenerApplicationEnd"): 1}
+
+
+def test_hourly_volume_counts_the_copy_that_is_kept(spark, folder):
+    # The copies of r1's events differ in kind or hour; the earliest one counts, whichever batch brings it.
+    batches = [
+        [event("r1", "a", 1, "late", minutes=70), event("r1", "a", 2, "b", minutes=5), event("r1", "a", 3, "c")],
+        [event("r1", "a", 1, "early", minutes=10), event("r1", "a", 2, "a", minutes=5), event("r1", "a", 3, "c", minutes=90), event("r1", "a", 4, "c", minutes=61)],
+    ]
+    for rows in batches:
+        frame(spark, rows).coalesce(1).write.mode("append").parquet(folder + "/in")
+        stream_tables.start_volume_stream(spark.readStream.schema(LISTENER_EVENTS).parquet(folder + "/in"), folder + "/volume", folder + "/counted").awaitTermination()
+    got = {(r.window_start.hour, r.window_end.hour, r.event_type): r.events for r in stream_tables.hourly_volume(spark, folder + "/volume").collect()}
+    assert got == {(0, 1, "early"): 1, (0, 1, "a"): 1, (0, 1, "c"): 1, (1, 2, "c"): 1}
