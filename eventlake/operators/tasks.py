@@ -13,7 +13,7 @@ from eventlake.functions.json import STRICT, variant_string
 from eventlake.functions.medians import median, with_ranks
 from eventlake.operators.capture import key_equal
 from eventlake.operators.stages import millis_between
-from eventlake.operators.typed import classify
+from eventlake.operators.typed import named
 from eventlake.schemas import LOG_KEY
 
 TASK_END = (
@@ -29,7 +29,7 @@ def task_ends(events: DataFrame) -> DataFrame:
 
     Rows without whole numbers for the stage, its attempt and the task are left out.
     """
-    ended = classify(events).where(F.col("event_name") == "SparkListenerTaskEnd")
+    ended = named(events, ["SparkListenerTaskEnd"])
     j = F.col("j")
     rows = ended.select(*LOG_KEY, "seq", F.from_json("payload", TASK_END, STRICT).alias("j")).select(
         *LOG_KEY,

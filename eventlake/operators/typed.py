@@ -36,9 +36,19 @@ def classify(events: DataFrame) -> DataFrame:
     return judge_payloads(events).drop("reason")
 
 
+def named(events: DataFrame, names: list[str]) -> DataFrame:
+    """The classified events of the given names.
+
+    A payload that holds none of them, not even escaped, is put aside before it is parsed.
+    """
+    may_be = F.col("payload").contains("\\u")
+    for name in names:
+        may_be = may_be | F.col("payload").contains(name)
+    return classify(events).where(may_be & F.col("event_name").isin(*names))
+
+
 def _parsed(events: DataFrame, names: list[str], ddl: str) -> DataFrame:
-    ev = classify(events)
-    return ev.where(F.col("event_name").isin(*names)).select(
+    return named(events, names).select(
         *KEY_COLS, "event_name", "payload", F.from_json("payload", ddl, STRICT).alias("j")
     )
 

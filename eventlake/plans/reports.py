@@ -209,21 +209,21 @@ def streaming_throughput_hourly(spark: SparkSession, tables_dir: str) -> DataFra
     return executions.streaming_throughput_hourly(progress)
 
 
-def _log_features(c: Captured) -> DataFrame:
+def _log_features(events: DataFrame) -> DataFrame:
     """Per-log features, checkpointed: model fitting passes over them many times."""
-    return cut_lineage(models.log_features(c.events, c.typed("stage_events"), c.typed("executor_events")))
+    return cut_lineage(models.log_features(events, typed.stage_events(events), typed.executor_events(events)))
 
 
 def app_workload_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Workload family of each application log, with the run's application name."""
     c = Captured(spark, tables_dir)
-    clusters = models.workload_clusters(_log_features(c), k)
+    clusters = models.workload_clusters(_log_features(c.events), k)
     names = apps.distinct_runs(c.tables.app_runs).select("run_id", "app_name")
     return clusters.join(names, "run_id", "left")
 
 
-def app_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failure probability of every log from a model trained on ended logs' exit codes."""
+def app_failure_model(spark: SparkSession, tables_dir: str, minutes: int = 10) -> DataFrame:
+    """Failure probability of every log from its first ``minutes``, by a model trained on ended logs' exit codes."""
     c = Captured(spark, tables_dir)
     exits = (
         c.typed("application_events")
@@ -233,7 +233,7 @@ def app_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(*LOG_KEY, F.col("e.exit_code").alias("exit_code"))
         .where(F.col("exit_code").isNotNull())
     )
-    return models.failure_model(_log_features(c), exits)
+    return models.failure_model(_log_features(models.opening_events(c.events, minutes)), exits)
 
 
 def stage_task_skew(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,3 +94,29 @@ def test_failed_runs_are_explained(spark):
     executors = spark.createDataFrame([("bad", "l", None, "removed", e, at(t)) for e, t in losses] + [("bad", "l", None, "added", "7", at(15))], f"{LOG}, action string, executor_id string, event_time timestamp")
     found = diagnosis.failed_run_diagnosis(spark.createDataFrame(runs, SUMMARY), open_logs, stages, executors).collect()
     assert {tuple(r) for r in found} == {("bad", "x", "error_exit", 3, 2, 2, 1, "cause", 2), ("gone", "x", "vanished", None, 1, 1, 0, "why", 0)}
+
+
+def test_failures_are_foreseen_from_a_logs_opening(spark, tmp_path):
+    from eventlake.plans import reports
+
+    def event(run, seq, minutes, kind, **more):
+        return run, "a", None, seq, at(60 * minutes), kind, json.dumps({"Event": kind, **more})
+
+    rows = []
+    for i in range(60):
+        # Made-up logs: those that fail lose executors early. Every fourth is still open.
+        bad = i % 3 == 0
+        rows += [event(f"r{i}", s, s / 10, "SparkListenerExecutorRemoved" if bad else "SparkListenerBlockUpdated", Timestamp=1) for s in range(1, 6 + i % 2)]
+        if i % 4:
+            rows.append(event(f"r{i}", 90, 30, "SparkListenerApplicationEnd", ExitCode=int(bad)))
+    later = [event(f"r{i}", 50 + s, 20, "SparkListenerExecutorRemoved", Timestamp=1) for i in range(60) for s in range(8)]
+    scores = []
+    for name, events in (("early", rows), ("more", rows + later)):
+        spark.createDataFrame(events, EVENTS).write.parquet(str(tmp_path / name / "listener_events.parquet"))
+        scores.append({r.run_id: r for r in reports.app_failure_model(spark, str(tmp_path / name)).collect()})
+    first, second = scores
+    assert len(first) == 60 and all(abs(first[r].failure_probability - second[r].failure_probability) < 1e-9 for r in first)
+    assert {r for r in first if first[r].role == "open"} == {f"r{i}" for i in range(0, 60, 4)}
+    assert all((r.failure_probability > 0.5) == (int(r.run_id[1:]) % 3 == 0) for r in first.values())
+    weights = {p.pattern: p.weight for p in first["r0"].patterns}
+    assert weights["share_executorremoved"] > 0 > weights["share_blockupdated"]

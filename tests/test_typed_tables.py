@@ -119,3 +119,9 @@ def test_rows_of_events(spark, name):
     found = [tuple(r) for r in TYPED_TABLES[name](spark.createDataFrame(rows, EVENTS)).collect()]
     assert {r[:3] for r in found} == {("r", "a", None)}
     assert sorted((r[3:] for r in found), key=str) == sorted(expected, key=str)
+
+
+def test_escaped_names_are_found(spark):
+    rows = [("r", "a", None, 1, None, None, '{"Event":"Spark\\u004cistenerUnpersistRDD","RDD ID":4}')]
+    found = TYPED_TABLES["rdd_unpersists"](spark.createDataFrame(rows, EVENTS)).collect()
+    assert [r.rdd_id for r in found] == [4]
