@@ -27,10 +27,6 @@ REASON_MALFORMED = "malformed_json"
 REASON_MISSING_EVENT = "missing_event"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def variant_string(v: Column) -> Column:
     """The text of a VARIANT holding a JSON string; null for any other type."""
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
@@ -42,44 +38,12 @@ def variant_whole_number(v: Column) -> Column:
     return F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
 
 
-def is_single_json_value(payload: Column | str) -> Column:
-    """True when the text is exactly one JSON value, white space around it allowed."""
-    p = _col(payload)
-    as_array = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", STRICT)
-    as_member = F.from_json(
-        F.concat(F.lit('{"v":'), p, F.lit("}")), "v string, _corrupt_record string", STRICT
-    )
-    return (
-        as_array.isNotNull()
-        & (F.size(as_array) == 1)
-        & as_member.isNotNull()
-        & as_member["_corrupt_record"].isNull()
-    )
-
-
-def event_name_any(payload: Column | str) -> Column:
-    """The top-level ``Event`` member when it is a JSON string, without checking the rest."""
-    p = _col(payload)
-    return variant_string(F.from_json(p, "`Event` variant", STRICT)["Event"])
-
-
-def bad_reason(payload: Column | str) -> Column:
-    """Why a payload cannot be logged, or null when it is one object with a string Event.
+def judge_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``reason``, why a payload cannot be logged, and ``event_name``, its Event when there is no reason.
 
     ``empty``: null or zero length; ``malformed_json``: not exactly one JSON
     value; ``missing_event``: valid JSON that is not an object with a string
     ``Event`` member (names are case-sensitive).
-    """
-    p = _col(payload)
-    return (
-        F.when(p.isNull() | (F.length(p) == 0), F.lit(REASON_EMPTY))
-        .when(~is_single_json_value(p), F.lit(REASON_MALFORMED))
-        .when(event_name_any(p).isNull(), F.lit(REASON_MISSING_EVENT))
-    )
-
-
-def judge_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``reason`` (as ``bad_reason``) and ``event_name`` (as ``event_name``) with each parse done once.
 
     Inside a ``CASE WHEN`` Spark evaluates a repeated sub-expression once per
     branch, so the three parses are first projected as columns of their own;
@@ -109,14 +73,3 @@ def judge_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     judged = parsed.select("*", reason.alias("reason"), name.alias("_name"))
     out = judged.withColumn("event_name", F.when(F.col("reason").isNull(), F.col("_name")))
     return out.drop("_as_array", "_as_member", "_event", "_name")
-
-
-def event_name(payload: Column | str) -> Column:
-    """The Event member of a well-formed payload, null for any payload that is not one."""
-    p = _col(payload)
-    return F.when(bad_reason(p).isNull(), event_name_any(p))
-
-
-def epoch_ms_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds as a UTC timestamp."""
-    return F.timestamp_millis(ms)
