@@ -128,8 +128,7 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much better the documents labelled as good predict each document than the whole corpus does."""
     good = labels(spark, tables_dir).where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id").distinct().withColumn("good", F.lit(True))
     docs = documents(spark, tables_dir).select("doc_id", "text")
-    models = perplexity.fit(docs.join(good, "doc_id", "left"), F.col("good"))
-    return perplexity.score(docs, models).drop("text")
+    return perplexity.score(docs.join(good, "doc_id", "left"), F.col("good")).drop("text", "good")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,21 +5,25 @@ over the target documents, one over all documents. A document's score is the
 difference of its cross-entropies under the two, in bits a word; below 0 it
 reads more like the target.
 
-Every word and every word pair of every document has a count of its own. The
-counts are tables that grow with the corpus, and are joined to the word pairs of
-the documents to score; no task holds them whole. Counts are kept for two folds
-of the documents, and a document is judged without the counts of its own fold,
-so that none is predicted from itself.
+Every word and every word pair of every document has a count of its own, under a
+64-bit hash. Texts are read once and kept as blocks of small word numbers. A
+block sends each of its different words and pairs once, with its own counts, to
+the slice of all hashes that it falls in, and gets back the counts of the whole
+corpus. So a frequent word costs one entry a block, and slices grow in number
+with the corpus, not in size. Counts are kept for two folds of the documents, and
+a document is judged without the counts of its own fold, so that none is
+predicted from itself.
 
 Null text and text without a word have no score (null) and no words. Repeated
-rows get equal scores. Without target documents all scores are null.
+rows count each time and get equal scores. Without target documents all scores
+are null. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -36,126 +40,196 @@ ship_by_value(__name__)
 _WORD = re.compile(r"[^\W_]+")
 # How much a pair's own share counts against its second word's share.
 OWN = 0.6
-# Words whose pairs are added up at once; a longer text is taken alone.
-BATCH = 1 << 20
-# Counts by fold (0, 1) and model (0: all documents, 1: target).
-COUNTS = [(fold, model) for fold in range(2) for model in range(2)]
+# Words of a block of texts; a longer text has a block of its own.
+BLOCK = 1 << 20
+# Words of the corpus for each slice of the hashes.
+SLICE = 1 << 21
+# Counts are kept apart by fold (0, 1) and by whether a document belongs to the target.
+PARTS = 4
 
+ONE = np.uint64(1)
+# An odd factor, so that a pair's hash depends on the order of its words.
+FIRST = np.uint64(0x9E3779B97F4A7C15)
 
-def word_key(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
+def tokens(text: str | None) -> list[str]:
+    return _WORD.findall((text or "").lower())
 
-# Stands before the first word of a text.
-END = word_key("")
 
+def fold_of(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit("fold"), doc_id), F.lit(2)).cast("int")
 
-@dataclass
-class BigramModels:
-    """Tables of counts ``n00, n01, n10, n11`` (fold, model) of words (``word``) and of word pairs (``a, b``)."""
 
-    words: DataFrame
-    pairs: DataFrame
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on in as few bytes each as the largest needs, after a letter for their type."""
+    small = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    return small.dtype.char.encode() + small.tobytes()
 
 
-def tokens(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, chr(data[0]), offset=1).astype(np.int64)
 
 
-def fold_of(doc_id: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit("fold"), doc_id), F.lit(2)).cast("int")
+def text_blocks(texts: DataFrame) -> DataFrame:
+    """Blocks of the ``texts`` (``of, part, text``): every word as its number in the block's vocabulary, 0 before each text."""
 
+    def block(owners: list[int], parts: list[int], texts: list[np.ndarray], vocabulary: dict[str, int]) -> pd.DataFrame:
+        lengths = np.array([len(t) for t in texts])
+        return pd.DataFrame({
+            "owners": [np.array(owners, np.int64).tobytes()],
+            "parts": [packed(np.array(parts))],
+            "lengths": [packed(lengths)],
+            "words": [packed(np.concatenate(texts))],
+            "vocabulary": [np.array([xxhash.xxh3_64_intdigest(w) for w in vocabulary], np.uint64).tobytes()],
+            # The mark before a text isn't one of its words.
+            "totals": [np.bincount(parts, lengths - 1, PARTS).astype(np.int64)],
+        })
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """``of, a, b, n``: how often word ``b`` follows ``a`` in the ``texts`` (``of, text``); a key can come in several rows."""
-
-    def added(owners: list[int], lengths: list[int], words: list[str]) -> pd.DataFrame:
-        names, of = np.unique(np.array(owners, np.int64), return_inverse=True)
-        number = {w: i for i, w in enumerate(dict.fromkeys(words))}
-        keys = np.array([word_key(w) for w in number], np.int64)
-        ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        size = len(number)
-        # Every text starts with the end mark, which follows nothing.
-        inner = np.ones(len(ids), bool)
-        inner[np.cumsum([0, *lengths[:-1]])] = False
-        at = np.flatnonzero(inner)
-        found, n = np.unique((np.repeat(of, lengths)[at] * size + ids[at - 1]) * size + ids[at], return_counts=True)
-        rest, b = np.divmod(found, size)
-        of, a = np.divmod(rest, size)
-        return pd.DataFrame({"of": names[of], "a": keys[a], "b": keys[b], "n": n})
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        owners, lengths, words = [], [], []
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        owners, parts, texts, size = [], [], [], 0
         for batch in batches:
-            for of, text in zip(batch["of"], batch["text"]):
+            for of, part, text in zip(batch["of"], batch["part"], batch["text"]):
                 found = tokens(text)
                 if not found:
                     continue
-                if words and len(words) + len(found) >= BATCH:
-                    yield added(owners, lengths, words)
-                    owners, lengths, words = [], [], []
+                if texts and size + len(found) >= BLOCK:
+                    yield block(owners, parts, texts, vocabulary)
+                    owners, parts, texts, size = [], [], [], 0
+                if not texts:
+                    vocabulary = defaultdict(None, {"": 0})
+                    vocabulary.default_factory = vocabulary.__len__
                 owners.append(of)
-                lengths.append(len(found) + 1)
-                words += ["", *found]
-        if words:
-            yield added(owners, lengths, words)
-
-    return texts.select(F.col("of").cast("long").alias("of"), "text").mapInPandas(count, "of long, a long, b long, n long")
-
-
-def fit(docs: DataFrame, target: Column) -> BigramModels:
-    """Count both models over all of ``docs`` (``doc_id, text``); ``target`` tells the target documents."""
-    part = fold_of(F.col("doc_id")) * 2 + F.coalesce(target, F.lit(False)).cast("int")
-    found = word_pairs(docs.select(part.alias("of"), "text"))
-    held = {(f, m): (F.col("of") == 2 * f + 1) if m else F.col("of").isin(2 * f, 2 * f + 1) for f, m in COUNTS}
-    pairs = found.groupBy("a", "b").agg(*[F.sum(F.when(held[f, m], F.col("n")).otherwise(0)).alias(f"n{f}{m}") for f, m in COUNTS])
-    pairs = saved(pairs, "word-pairs")
-    sums = [F.sum(f"n{f}{m}").alias(f"n{f}{m}") for f, m in COUNTS]
-    # Each occurrence of a word is the second of one pair; the end mark is only ever a first.
-    ends = pairs.where(F.col("a") == END).groupBy(F.col("a").alias("word")).agg(*sums)
-    return BigramModels(saved(pairs.groupBy(F.col("b").alias("word")).agg(*sums).unionByName(ends), "words"), pairs)
-
-
-def pair_bits(asked: DataFrame, models: BigramModels) -> DataFrame:
-    """``a, b`` of the distinct pairs ``asked``, with their bits ``bits00`` to ``bits11`` for a text of a fold under a model."""
-    sums = [F.coalesce(F.sum(f"n{f}{m}"), F.lit(0)).alias(f"n{f}{m}") for f, m in COUNTS]
-    total = models.words.where(F.col("word") != END).agg(F.count("*").alias("size"), *sums).first()
-
-    def named(table: DataFrame, prefix: str) -> DataFrame:
-        return table.withColumnsRenamed({f"n{f}{m}": f"{prefix}{f}{m}" for f, m in COUNTS})
-
-    rows = asked.join(named(models.pairs, "pair"), ["a", "b"], "left")
-    rows = rows.join(named(models.words, "first").withColumnRenamed("word", "a"), "a", "left")
-    rows = rows.join(named(models.words, "second").withColumnRenamed("word", "b"), "b", "left")
-
-    def bits(fold: int, model: int) -> Column:
-        other = 1 - fold
-        if not total[f"n{other}1"]:
-            return F.lit(None).cast("double")
-        pair, first, second = (F.coalesce(F.col(f"{c}{other}{model}"), F.lit(0)) for c in ("pair", "first", "second"))
-        # One more word than the corpus has stands for those it lacks.
-        share = (second + 0.5) / (total[f"n{other}{model}"] + 0.5 * (total["size"] + 1))
-        return -F.log2(OWN * pair / F.greatest(first, F.lit(1)) + (1 - OWN) * share)
-
-    return rows.select("a", "b", *[bits(f, m).alias(f"bits{f}{m}") for f, m in COUNTS])
-
-
-def score(docs: DataFrame, models: BigramModels) -> DataFrame:
-    """Add ``n_words, target_bits, corpus_bits, score`` to ``docs`` (``doc_id, text``); columns of these names are replaced."""
-    # The last bit of a row's key is its fold.
-    key = F.shiftleft(row_key(F.col("doc_id"), F.col("text")), 1).bitwiseOR(fold_of(F.col("doc_id")).cast("long"))
-    asked = word_pairs(docs.select(key.alias("of"), "text"))
-    judged = asked.join(pair_bits(asked.select("a", "b").distinct(), models), ["a", "b"])
-    odd = F.col("of").bitwiseAND(F.lit(1)) == 1
-    bits = [F.sum(F.col("n") * F.when(odd, F.col(f"bits1{m}")).otherwise(F.col(f"bits0{m}"))) / F.sum("n") for m in range(2)]
-    # Repeated rows are added up under one key; each has one first word.
-    copies = F.sum(F.when(F.col("a") == END, F.col("n")).otherwise(0))
+                parts.append(part)
+                texts.append(np.fromiter(map(vocabulary.__getitem__, ["", *found]), np.uint32, len(found) + 1))
+                size += len(found) + 1
+        if texts:
+            yield block(owners, parts, texts, vocabulary)
+
+    schema = "owners binary, parts binary, lengths binary, words binary, vocabulary binary, totals array<long>"
+    return texts.mapInPandas(read, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+class Texts:
+    """One block's texts, with the hashes of its different words and pairs in ascending order."""
+
+    def __init__(self, row) -> None:
+        self.owners = np.frombuffer(row.owners, np.int64)
+        vocabulary = np.frombuffer(row.vocabulary, np.uint64)
+        self.size = len(vocabulary)
+        self.words, lengths = unpacked(row.words), unpacked(row.lengths)
+        self.text = np.repeat(np.arange(len(lengths)), lengths)
+        self.part = unpacked(row.parts)[self.text]
+        # Where a word follows another, or the mark before its text.
+        follows = np.ones(len(self.words), bool)
+        follows[np.cumsum(lengths) - lengths] = False
+        self.seconds = np.flatnonzero(follows)
+        pairs, self.pair = np.unique(self.words[self.seconds - 1] * self.size + self.words[self.seconds], return_inverse=True)
+        self.a, self.b = np.divmod(pairs, self.size)
+        # The last bit tells words from pairs.
+        hashes = np.concatenate([vocabulary | ONE, (vocabulary[self.a] * FIRST + vocabulary[self.b]) & ~ONE])
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+
+    def counts(self) -> np.ndarray:
+        """This block's own counts of each hash, by part."""
+        words = np.bincount(self.words * PARTS + self.part, minlength=self.size * PARTS)
+        pairs = np.bincount(self.pair * PARTS + self.part[self.seconds], minlength=len(self.a) * PARTS)
+        return np.concatenate([words, pairs]).reshape(-1, PARTS)[self.order]
+
+    def bits(self, counts: np.ndarray, totals: np.ndarray, vocabulary_size: int) -> pd.DataFrame:
+        """Cross-entropies of each text, from the whole corpus's ``counts`` of each hash."""
+        known = np.empty_like(counts)
+        known[self.order] = counts
+        words, pairs = known[: self.size], known[self.size :]
+        n = np.bincount(self.text[self.seconds], minlength=len(self.owners))
+        found = pd.DataFrame({"of": self.owners, "n": n, "target": np.nan, "corpus": np.nan})
+        fold = self.part[self.seconds] // 2
+        for own in range(2):
+            # Counts of the other fold: its documents outside the target, and those in it.
+            rest, target = 2 * (1 - own), 2 * (1 - own) + 1
+            if not totals[target]:
+                continue
+            here = fold == own
+            text = self.text[self.seconds][here]
+            judged = np.unique(text)
+            for name, parts in (("target", [target]), ("corpus", [rest, target])):
+                word, pair = words[:, parts].sum(1), pairs[:, parts].sum(1)
+                # One more word than the corpus has stands for those it lacks.
+                share = (word + 0.5) / (totals[parts].sum() + 0.5 * (vocabulary_size + 1))
+                bits = -np.log2(OWN * pair / np.maximum(word[self.a], 1) + (1 - OWN) * share[self.b])
+                sums = np.bincount(text, bits[self.pair[here]], len(n))
+                found.loc[judged, name] = sums[judged] / n[judged]
+        return found
+
+
+def corpus_counts(blocks: DataFrame, slices: int) -> DataFrame:
+    """``block, slice, counts, new_words``: for each block's hashes, in their order, the counts over all blocks."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                texts = Texts(row)
+                counts = texts.counts()
+                falls = ((texts.hashes >> np.uint64(33)) * np.uint64(slices)) >> np.uint64(31)
+                found, start = np.unique(falls, return_index=True)
+                ends = [*start[1:], len(falls)]
+                yield pd.DataFrame({
+                    "block": row.block,
+                    "slice": found.astype(np.int64),
+                    "hashes": [texts.hashes[a:b].tobytes() for a, b in zip(start, ends)],
+                    "counts": [packed(counts[a:b].ravel()) for a, b in zip(start, ends)],
+                })
+
+    def add_up(asked: pd.DataFrame) -> pd.DataFrame:
+        hashes = [np.frombuffer(h, np.uint64) for h in asked["hashes"]]
+        found, at = np.unique(np.concatenate(hashes), return_inverse=True)
+        counts = np.concatenate([unpacked(c) for c in asked["counts"]]).reshape(-1, PARTS)
+        sums = np.column_stack([np.bincount(at, counts[:, p], len(found)) for p in range(PARTS)]).astype(np.int64)
+        ends = np.cumsum([len(h) for h in hashes])
+        told = [packed(sums[at[b - len(h) : b]].ravel()) for h, b in zip(hashes, ends)]
+        new = np.zeros(len(asked), np.int64)
+        new[0] = np.count_nonzero(found & ONE)
+        return pd.DataFrame({"block": asked["block"], "slice": asked["slice"], "counts": told, "new_words": new})
+
+    asked = blocks.mapInPandas(ask, "block long, slice long, hashes binary, counts binary")
+    return asked.groupBy("slice").applyInPandas(add_up, "block long, slice long, counts binary, new_words long")
+
+
+def score(docs: DataFrame, target: Column) -> DataFrame:
+    """Add ``n_words, target_bits, corpus_bits, score`` to ``docs`` (``doc_id, text``); columns of these names are replaced.
+
+    Both models are counted over all of ``docs``; ``target`` tells the target documents (null: not one).
+    """
+    fold = fold_of(F.col("doc_id"))
+    key = row_key(F.col("doc_id"), F.col("text"))
+    part = fold * 2 + F.coalesce(target, F.lit(False)).cast("int")
+    blocks = saved(text_blocks(docs.select(key.alias("of"), part.alias("part"), "text")), "text-blocks")
+    sums = blocks.agg(*[F.coalesce(F.sum(F.col("totals")[p]), F.lit(0)) for p in range(PARTS)]).first()
+    totals = np.array(sums, np.int64)
+    # No fewer slices than shuffle partitions, so that all of them have work.
+    slices = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(totals.sum()) // SLICE + 1)
+    counts = saved(corpus_counts(blocks, slices), "corpus-counts")
+    # The mark before each text has a hash too.
+    size = max((counts.agg(F.sum("new_words")).first()[0] or 0) - 1, 0)
+
+    def judge(rows: pd.DataFrame) -> pd.DataFrame:
+        told = rows[rows["slice"].notna()].sort_values("slice")
+        whole = np.concatenate([unpacked(c) for c in told["counts"]]).reshape(-1, PARTS)
+        return Texts(next(rows[rows["slice"].isna()].itertuples())).bits(whole, totals, size)
+
+    both = blocks.drop("totals").unionByName(counts.drop("new_words"), allowMissingColumns=True)
+    judged = both.groupBy("block").applyInPandas(judge, "of long, n long, target double, corpus double")
+    # Repeated rows have one key and equal scores.
     found = judged.groupBy(F.col("of").alias("_of")).agg(
-        (F.sum("n") / copies).cast("long").alias("_words"), bits[1].alias("_target"), bits[0].alias("_corpus")
+        F.max("n").alias("_words"), F.max("target").alias("_target"), F.max("corpus").alias("_corpus")
     )
     added = ["n_words", "target_bits", "corpus_bits", "score"]
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in added]
-    return docs.select(*kept, key.alias("_key")).join(found, F.col("_key") == F.col("_of"), "left").select(
-        *kept, F.coalesce("_words", F.lit(0)).alias("n_words"), F.col("_target").alias("target_bits"),
+    # Numbered names keep the joined columns apart from any that the table has.
+    left = docs.select(*[c.alias(f"c{i}") for i, c in enumerate(kept)], key.alias("_key"))
+    names = [c for c in docs.columns if c not in added]
+    return left.join(found, F.col("_key") == F.col("_of"), "left").select(
+        *[F.col(f"c{i}").alias(name) for i, name in enumerate(names)],
+        F.coalesce("_words", F.lit(0)).alias("n_words"), F.col("_target").alias("target_bits"),
         F.col("_corpus").alias("corpus_bits"), (F.col("_target") - F.col("_corpus")).alias("score"),
     )
