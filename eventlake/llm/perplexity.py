@@ -28,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,32 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, chr(data[0]), offset=1).astype(np.int64)
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Counts, most of them small, in a byte each; those from 255 on follow whole."""
+    large = counts[counts >= 255].astype(np.int64)
+    return zstandard.compress(np.minimum(counts, 255).astype(np.uint8).tobytes() + large.tobytes() + len(large).to_bytes(8, "little"), 1)
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    data = zstandard.decompress(data)
+    large = int.from_bytes(data[-8:], "little")
+    end = len(data) - 8 * (large + 1)
+    counts = np.frombuffer(data, np.uint8, end).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data, np.int64, large, end)
+    return counts
+
+
+def packed_hashes(hashes: np.ndarray) -> bytes:
+    """Ascending hashes as the steps between them, highest bytes together, as those are mostly 0."""
+    steps = np.diff(hashes, prepend=np.uint64(0))
+    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def unpacked_hashes(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def text_blocks(texts: DataFrame) -> DataFrame:
     """Blocks of the ``texts`` (``of, part, text``): every word as its number in the block's vocabulary, 0 before each text."""
 
@@ -176,17 +203,17 @@ def corpus_counts(blocks: DataFrame, slices: int) -> DataFrame:
                 yield pd.DataFrame({
                     "block": row.block,
                     "slice": found.astype(np.int64),
-                    "hashes": [texts.hashes[a:b].tobytes() for a, b in zip(start, ends)],
-                    "counts": [packed(counts[a:b].ravel()) for a, b in zip(start, ends)],
+                    "hashes": [packed_hashes(texts.hashes[a:b]) for a, b in zip(start, ends)],
+                    "counts": [packed_counts(counts[a:b].ravel()) for a, b in zip(start, ends)],
                 })
 
     def add_up(asked: pd.DataFrame) -> pd.DataFrame:
-        hashes = [np.frombuffer(h, np.uint64) for h in asked["hashes"]]
+        hashes = [unpacked_hashes(h) for h in asked["hashes"]]
         found, at = np.unique(np.concatenate(hashes), return_inverse=True)
-        counts = np.concatenate([unpacked(c) for c in asked["counts"]]).reshape(-1, PARTS)
+        counts = np.concatenate([unpacked_counts(c) for c in asked["counts"]]).reshape(-1, PARTS)
         sums = np.column_stack([np.bincount(at, counts[:, p], len(found)) for p in range(PARTS)]).astype(np.int64)
         ends = np.cumsum([len(h) for h in hashes])
-        told = [packed(sums[at[b - len(h) : b]].ravel()) for h, b in zip(hashes, ends)]
+        told = [packed_counts(sums[at[b - len(h) : b]].ravel()) for h, b in zip(hashes, ends)]
         new = np.zeros(len(asked), np.int64)
         new[0] = np.count_nonzero(found & ONE)
         return pd.DataFrame({"block": asked["block"], "slice": asked["slice"], "counts": told, "new_words": new})
@@ -214,7 +241,7 @@ def score(docs: DataFrame, target: Column) -> DataFrame:
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         told = rows[rows["slice"].notna()].sort_values("slice")
-        whole = np.concatenate([unpacked(c) for c in told["counts"]]).reshape(-1, PARTS)
+        whole = np.concatenate([unpacked_counts(c) for c in told["counts"]]).reshape(-1, PARTS)
         return Texts(next(rows[rows["slice"].isna()].itertuples())).bits(whole, totals, size)
 
     both = blocks.drop("totals").unionByName(counts.drop("new_words"), allowMissingColumns=True)

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,14 @@ def test_every_word_and_pair_has_its_own_count(spark):
         assert r["corpus_bits"] == pytest.approx(bits(r["doc_id"], r["text"], 0))
 
 
+def test_packed_numbers_come_back():
+    counts = np.array([0, 1, 254, 255, 256, 1 << 40, 3])
+    assert perplexity.unpacked_counts(perplexity.packed_counts(counts)).tolist() == counts.tolist()
+    assert perplexity.unpacked(perplexity.packed(counts)).tolist() == counts.tolist()
+    hashes = np.array([0, 5, 5, 1 << 33, (1 << 64) - 1], np.uint64)
+    assert perplexity.unpacked_hashes(perplexity.packed_hashes(hashes)).tolist() == hashes.tolist()
+
+
 def test_likeness_of_odd_tables(spark):
     schema = "doc_id long, text string, good boolean, _of string, score string"
     assert perplexity.score(spark.createDataFrame([], schema), F.col("good")).count() == 0
