@@ -126,9 +126,9 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
 
 def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much better the documents labelled as good predict each document than the whole corpus does."""
-    good = labels(spark, tables_dir).where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id").distinct().withColumn("good", F.lit(True))
+    good = labels(spark, tables_dir).where((F.col("quality") == 1) & (F.col("toxic") == 0))
     docs = documents(spark, tables_dir).select("doc_id", "text")
-    return perplexity.score(docs.join(good, "doc_id", "left"), F.col("good")).drop("text", "good")
+    return perplexity.score(docs, good).drop("text")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

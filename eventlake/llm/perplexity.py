@@ -43,7 +43,7 @@ _WORD = re.compile(r"[^\W_]+")
 OWN = 0.6
 # Words of a block of texts; a longer text has a block of its own.
 BLOCK = 1 << 20
-# Words of the corpus for each slice of the hashes.
+# Words of the corpus, at most, for each slice of the hashes.
 SLICE = 1 << 21
 # Counts are kept apart by fold (0, 1) and by whether a document belongs to the target.
 PARTS = 4
@@ -51,6 +51,7 @@ PARTS = 4
 ONE = np.uint64(1)
 # An odd factor, so that a pair's hash depends on the order of its words.
 FIRST = np.uint64(0x9E3779B97F4A7C15)
+MARK = np.uint64(xxhash.xxh3_64_intdigest("")) | ONE
 
 
 def tokens(text: str | None) -> list[str]:
@@ -62,13 +63,16 @@ def fold_of(doc_id: Column) -> Column:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Numbers from 0 on in as few bytes each as the largest needs, after a letter for their type."""
+    """Numbers from 0 on in as few bytes each as the largest needs, highest bytes together, after a letter for their type."""
     small = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
-    return small.dtype.char.encode() + small.tobytes()
+    planes = small.view(np.uint8).reshape(-1, small.itemsize).T
+    return small.dtype.char.encode() + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, chr(data[0]), offset=1).astype(np.int64)
+    kind = np.dtype(chr(data[0]))
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(kind.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel().astype(np.int64)
 
 
 def packed_counts(counts: np.ndarray) -> bytes:
@@ -87,55 +91,60 @@ def unpacked_counts(data: bytes) -> np.ndarray:
 
 
 def packed_hashes(hashes: np.ndarray) -> bytes:
-    """Ascending hashes as the steps between them, highest bytes together, as those are mostly 0."""
-    steps = np.diff(hashes, prepend=np.uint64(0))
-    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+    """Ascending hashes as the steps between them."""
+    return packed(np.diff(hashes, prepend=np.uint64(0)))
 
 
 def unpacked_hashes(data: bytes) -> np.ndarray:
-    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(unpacked(data).astype(np.uint64), dtype=np.uint64)
 
 
 def text_blocks(texts: DataFrame) -> DataFrame:
-    """Blocks of the ``texts`` (``of, part, text``): every word as its number in the block's vocabulary, 0 before each text."""
+    """Blocks of the ``texts`` (``of, doc_id, fold, text``): every word as its number in the block's vocabulary, 0 before each text."""
 
-    def block(owners: list[int], parts: list[int], texts: list[np.ndarray], vocabulary: dict[str, int]) -> pd.DataFrame:
-        lengths = np.array([len(t) for t in texts])
+    def block(rows: list[tuple], texts: list[np.ndarray], vocabulary: dict[str, int]) -> pd.DataFrame:
+        owners, ids, folds = zip(*rows)
         return pd.DataFrame({
             "owners": [np.array(owners, np.int64).tobytes()],
-            "parts": [packed(np.array(parts))],
-            "lengths": [packed(lengths)],
+            "ids": [list(ids)],
+            "folds": [packed(np.array(folds))],
+            "lengths": [packed(np.array([len(t) for t in texts]))],
             "words": [packed(np.concatenate(texts))],
             "vocabulary": [np.array([xxhash.xxh3_64_intdigest(w) for w in vocabulary], np.uint64).tobytes()],
-            # The mark before a text isn't one of its words.
-            "totals": [np.bincount(parts, lengths - 1, PARTS).astype(np.int64)],
         })
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        owners, parts, texts, size = [], [], [], 0
+        rows, texts, size = [], [], 0
         for batch in batches:
-            for of, part, text in zip(batch["of"], batch["part"], batch["text"]):
+            for of, doc_id, fold, text in zip(batch["of"], batch["doc_id"], batch["fold"], batch["text"]):
                 found = tokens(text)
                 if not found:
                     continue
                 if texts and size + len(found) >= BLOCK:
-                    yield block(owners, parts, texts, vocabulary)
-                    owners, parts, texts, size = [], [], [], 0
+                    yield block(rows, texts, vocabulary)
+                    rows, texts, size = [], [], 0
                 if not texts:
                     vocabulary = defaultdict(None, {"": 0})
                     vocabulary.default_factory = vocabulary.__len__
-                owners.append(of)
-                parts.append(part)
+                rows.append((of, doc_id, fold))
                 texts.append(np.fromiter(map(vocabulary.__getitem__, ["", *found]), np.uint32, len(found) + 1))
                 size += len(found) + 1
         if texts:
-            yield block(owners, parts, texts, vocabulary)
+            yield block(rows, texts, vocabulary)
 
-    schema = "owners binary, parts binary, lengths binary, words binary, vocabulary binary, totals array<long>"
+    schema = "owners binary, ids array<string>, folds binary, lengths binary, words binary, vocabulary binary"
     return texts.mapInPandas(read, schema).withColumn("block", F.monotonically_increasing_id())
 
 
+def with_target(blocks: DataFrame, target: DataFrame) -> DataFrame:
+    """Add ``chosen`` to the ``blocks``: the places of their texts whose document is in ``target`` (``doc_id``)."""
+    ids = target.select(F.col("doc_id").cast("string").alias("id"))
+    places = blocks.select("block", F.posexplode("ids").alias("place", "id")).join(ids, "id", "left_semi")
+    # Saved, so that its size is known when it is joined.
+    chosen = saved(places.groupBy("block").agg(F.collect_list("place").alias("chosen")), "target-places")
+    return blocks.drop("ids").join(chosen, "block", "left")
+
+
 class Texts:
     """One block's texts, with the hashes of its different words and pairs in ascending order."""
 
@@ -145,7 +154,7 @@ class Texts:
         self.size = len(vocabulary)
         self.words, lengths = unpacked(row.words), unpacked(row.lengths)
         self.text = np.repeat(np.arange(len(lengths)), lengths)
-        self.part = unpacked(row.parts)[self.text]
+        self.fold = unpacked(row.folds)
         # Where a word follows another, or the mark before its text.
         follows = np.ones(len(self.words), bool)
         follows[np.cumsum(lengths) - lengths] = False
@@ -157,10 +166,13 @@ class Texts:
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
 
-    def counts(self) -> np.ndarray:
-        """This block's own counts of each hash, by part."""
-        words = np.bincount(self.words * PARTS + self.part, minlength=self.size * PARTS)
-        pairs = np.bincount(self.pair * PARTS + self.part[self.seconds], minlength=len(self.a) * PARTS)
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """This block's own counts of each hash, by part; the texts at the places ``chosen`` belong to the target."""
+        part = self.fold * 2
+        part[chosen] += 1
+        part = part[self.text]
+        words = np.bincount(self.words * PARTS + part, minlength=self.size * PARTS)
+        pairs = np.bincount(self.pair * PARTS + part[self.seconds], minlength=len(self.a) * PARTS)
         return np.concatenate([words, pairs]).reshape(-1, PARTS)[self.order]
 
     def bits(self, counts: np.ndarray, totals: np.ndarray, vocabulary_size: int) -> pd.DataFrame:
@@ -170,7 +182,7 @@ class Texts:
         words, pairs = known[: self.size], known[self.size :]
         n = np.bincount(self.text[self.seconds], minlength=len(self.owners))
         found = pd.DataFrame({"of": self.owners, "n": n, "target": np.nan, "corpus": np.nan})
-        fold = self.part[self.seconds] // 2
+        fold = self.fold[self.text[self.seconds]]
         for own in range(2):
             # Counts of the other fold: its documents outside the target, and those in it.
             rest, target = 2 * (1 - own), 2 * (1 - own) + 1
@@ -190,13 +202,16 @@ class Texts:
 
 
 def corpus_counts(blocks: DataFrame, slices: int) -> DataFrame:
-    """``block, slice, counts, new_words``: for each block's hashes, in their order, the counts over all blocks."""
+    """``block, slice, counts, words``: for each block's hashes, in their order, the counts over all blocks.
+
+    One row of each slice has in ``words`` how many different words fall in it, and how often they occur by part.
+    """
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 texts = Texts(row)
-                counts = texts.counts()
+                counts = texts.counts(np.array([] if row.chosen is None else row.chosen, np.int64))
                 falls = ((texts.hashes >> np.uint64(33)) * np.uint64(slices)) >> np.uint64(31)
                 found, start = np.unique(falls, return_index=True)
                 ends = [*start[1:], len(falls)]
@@ -214,37 +229,38 @@ def corpus_counts(blocks: DataFrame, slices: int) -> DataFrame:
         sums = np.column_stack([np.bincount(at, counts[:, p], len(found)) for p in range(PARTS)]).astype(np.int64)
         ends = np.cumsum([len(h) for h in hashes])
         told = [packed_counts(sums[at[b - len(h) : b]].ravel()) for h, b in zip(hashes, ends)]
-        new = np.zeros(len(asked), np.int64)
-        new[0] = np.count_nonzero(found & ONE)
-        return pd.DataFrame({"block": asked["block"], "slice": asked["slice"], "counts": told, "new_words": new})
+        # The mark before each text isn't a word.
+        words = sums[(found & ONE == ONE) & (found != MARK)]
+        return pd.DataFrame({
+            "block": asked["block"], "slice": asked["slice"], "counts": told,
+            "words": [[len(words), *words.sum(0)]] + [None] * (len(asked) - 1),
+        })
 
     asked = blocks.mapInPandas(ask, "block long, slice long, hashes binary, counts binary")
-    return asked.groupBy("slice").applyInPandas(add_up, "block long, slice long, counts binary, new_words long")
+    return asked.groupBy("slice").applyInPandas(add_up, "block long, slice long, counts binary, words array<long>")
 
 
-def score(docs: DataFrame, target: Column) -> DataFrame:
+def score(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Add ``n_words, target_bits, corpus_bits, score`` to ``docs`` (``doc_id, text``); columns of these names are replaced.
 
-    Both models are counted over all of ``docs``; ``target`` tells the target documents (null: not one).
+    The background model is counted over all of ``docs``, the target model over those whose ``doc_id`` is in ``target``.
     """
-    fold = fold_of(F.col("doc_id"))
     key = row_key(F.col("doc_id"), F.col("text"))
-    part = fold * 2 + F.coalesce(target, F.lit(False)).cast("int")
-    blocks = saved(text_blocks(docs.select(key.alias("of"), part.alias("part"), "text")), "text-blocks")
-    sums = blocks.agg(*[F.coalesce(F.sum(F.col("totals")[p]), F.lit(0)) for p in range(PARTS)]).first()
-    totals = np.array(sums, np.int64)
+    texts = docs.select(key.alias("of"), F.col("doc_id").cast("string").alias("doc_id"), fold_of(F.col("doc_id")).alias("fold"), "text")
+    blocks = saved(text_blocks(texts), "text-blocks")
     # No fewer slices than shuffle partitions, so that all of them have work.
-    slices = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(totals.sum()) // SLICE + 1)
-    counts = saved(corpus_counts(blocks, slices), "corpus-counts")
-    # The mark before each text has a hash too.
-    size = max((counts.agg(F.sum("new_words")).first()[0] or 0) - 1, 0)
+    fewest = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(fewest, blocks.count() * BLOCK // SLICE + 1)
+    counts = saved(corpus_counts(with_target(blocks, target), slices), "corpus-counts")
+    size, *totals = counts.agg(*[F.coalesce(F.sum(F.col("words")[i]), F.lit(0)) for i in range(PARTS + 1)]).first()
+    totals = np.array(totals, np.int64)
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         told = rows[rows["slice"].notna()].sort_values("slice")
         whole = np.concatenate([unpacked_counts(c) for c in told["counts"]]).reshape(-1, PARTS)
         return Texts(next(rows[rows["slice"].isna()].itertuples())).bits(whole, totals, size)
 
-    both = blocks.drop("totals").unionByName(counts.drop("new_words"), allowMissingColumns=True)
+    both = blocks.drop("ids").unionByName(counts.drop("words"), allowMissingColumns=True)
     judged = both.groupBy("block").applyInPandas(judge, "of long, n long, target double, corpus double")
     # Repeated rows have one key and equal scores.
     found = judged.groupBy(F.col("of").alias("_of")).agg(

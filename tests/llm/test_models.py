@@ -66,7 +66,7 @@ def test_texts_like_the_target_score_below_others(spark):
     rng = random.Random(3)
     rows = [(i, text_of("aa" if i % 2 else "bb", rng, 80), bool(i % 2 and i < 200)) for i in range(400)]
     docs = spark.createDataFrame(rows + [(900, None, True), (901, " - ", None)], "doc_id long, text string, good boolean")
-    scored = {r["doc_id"]: r for r in perplexity.score(docs, F.col("good")).collect()}
+    scored = {r["doc_id"]: r for r in perplexity.score(docs, docs.where("good")).collect()}
     like = [scored[i]["score"] for i in range(201, 400, 2)]
     other = [scored[i]["score"] for i in range(200, 400, 2)]
     assert max(like) < min(other)
@@ -76,7 +76,7 @@ def test_texts_like_the_target_score_below_others(spark):
 def test_every_word_and_pair_has_its_own_count(spark):
     rng = random.Random(4)
     # More different words than 50,000, so that rare ones are counted too.
-    rows = [(i, " ".join(f"w{rng.randrange(90_000)}" for _ in range(600)), i % 3 == 0) for i in range(300)] + [(7, "w1 w2 w1 w2", True)] * 2
+    rows = [(i, " ".join(f"w{rng.randrange(90_000)}" for _ in range(600)), i % 3 == 0) for i in range(300)] + [(300, "w1 w2 w1 w2", True)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
     folds = {r["doc_id"]: r["fold"] for r in docs.select("doc_id", perplexity.fold_of(F.col("doc_id")).alias("fold")).collect()}
     words, pairs = Counter(), Counter()
@@ -97,7 +97,7 @@ def test_every_word_and_pair_has_its_own_count(spark):
         ]
         return -sum(map(math.log2, chances)) / len(chances)
 
-    scored = perplexity.score(docs, F.col("good")).collect()
+    scored = perplexity.score(docs, docs.where("good")).collect()
     assert len(scored) == len(rows)
     for r in scored:
         assert r["n_words"] == len(r["text"].split())
@@ -115,9 +115,10 @@ def test_packed_numbers_come_back():
 
 def test_likeness_of_odd_tables(spark):
     schema = "doc_id long, text string, good boolean, _of string, score string"
-    assert perplexity.score(spark.createDataFrame([], schema), F.col("good")).count() == 0
+    assert perplexity.score(spark.createDataFrame([], schema), spark.createDataFrame([], schema)).count() == 0
     rows = [(i, t, None, "kept", "old") for i, t in enumerate([*ODD, "a b a"])] + [(None, "a b", None, None, None)] * 2
-    scored = perplexity.score(spark.createDataFrame(rows, schema), F.col("good")).collect()
+    docs = spark.createDataFrame(rows, schema)
+    scored = perplexity.score(docs, docs.where("good")).collect()
     # Without a target there are word numbers, but no scores.
     assert sorted(r["n_words"] for r in scored) == [0, 0, 1, 1, 2, 2, 2, 3]
     assert all(r["score"] is None for r in scored) and [r["_of"] for r in scored].count("kept") == len(ODD) + 1
