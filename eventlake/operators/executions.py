@@ -14,12 +14,13 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from eventlake.functions.json import STRICT, variant_string, variant_whole_number
+from eventlake.functions.medians import median, with_ranks
 from eventlake.operators.capture import key_equal
 from eventlake.operators.typed import classify
 from eventlake.schemas import LOG_KEY
@@ -106,20 +107,79 @@ def plan_operators(bodies: pd.Series) -> pd.Series:
     return bodies.map(one)
 
 
-def sql_plan_operator_counts(others: DataFrame) -> DataFrame:
-    """Per SQL execution: how many plan nodes carry each operator name, and its deepest level."""
+def _first_starts(others: DataFrame) -> DataFrame:
+    """The body of each SQL execution's first start event, as ``f.body``."""
     starts = others.where(F.col("event_class") == SQL_START)
     ids = starts.select(
         *LOG_KEY, "seq", "body",
         variant_whole_number(F.from_json("body", "`executionId` variant", STRICT)["executionId"]).alias("execution_id"),
     ).where(F.col("execution_id").isNotNull())
-    first = ids.groupBy(*LOG_KEY, "execution_id").agg(F.min(F.struct("seq", "body")).alias("f"))
-    nodes = first.select(*LOG_KEY, "execution_id", F.explode(plan_operators(F.col("f.body"))).alias("n"))
+    return ids.groupBy(*LOG_KEY, "execution_id").agg(F.min(F.struct("seq", "body")).alias("f"))
+
+
+def sql_plan_operator_counts(others: DataFrame) -> DataFrame:
+    """Per SQL execution: how many plan nodes carry each operator name, and its deepest level."""
+    nodes = _first_starts(others).select(*LOG_KEY, "execution_id", F.explode(plan_operators(F.col("f.body"))).alias("n"))
     return nodes.groupBy(*LOG_KEY, "execution_id", F.col("n.operator").alias("operator")).agg(
         F.count(F.lit(1)).alias("nodes"), F.max("n.depth").cast("int").alias("max_depth")
     )
 
 
+def plan_text(tree) -> str | None:
+    """A plan tree as its operators' names, such as ``Sort(Join(Scan,Scan))``; None for what isn't a tree."""
+    if not isinstance(tree, dict):
+        return None
+    pieces, todo = [], [tree]
+    while todo:
+        part = todo.pop()
+        if isinstance(part, str):
+            pieces.append(part)
+            continue
+        name, children = part.get("nodeName"), part.get("children")
+        pieces.append(name if isinstance(name, str) else "")
+        below = [c for c in children if isinstance(c, dict)] if isinstance(children, list) else []
+        if below:
+            inner = [piece for child in below for piece in (",", child)][1:]
+            todo += [")", *reversed(inner), "("]
+    return "".join(pieces) or None
+
+
+@pandas_udf(T.StringType())
+def plan_texts(bodies: pd.Series) -> pd.Series:
+    """The ``plan_text`` of each SQL execution's ``sparkPlanInfo``."""
+
+    def one(text):
+        try:
+            return plan_text(json.loads(text).get("sparkPlanInfo"))
+        except (TypeError, ValueError, AttributeError):
+            return None
+
+    return bodies.map(one)
+
+
+def sql_plan_history(others: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per query of an application, told by its description, and plan: how often, when and how fast it ran.
+
+    ``slowdown`` compares a plan's median time with that of the query's fastest plan. ``runs`` has one row per run.
+    """
+    plans = _first_starts(others).select(*LOG_KEY, "execution_id", plan_texts("f.body").alias("plan")).where(F.col("plan").isNotNull())
+    times = sql_execution_durations(others).where(F.length("description") > 0)
+    ran = times.join(plans, key_equal(times, plans, [*LOG_KEY, "execution_id"])).select(
+        times["run_id"], "description", "plan", "start_time", F.when(F.col("status") == "succeeded", F.col("duration_ms")).alias("ms")
+    )
+    plan_key = ["app_name", "description", "plan"]
+    # One row for each run and distinct time: only these are sorted for the median.
+    counted = ran.join(runs.select("run_id", "app_name"), "run_id").groupBy(*plan_key, "run_id", "ms").agg(
+        F.count("*").alias("executions"), F.count("ms").alias("timed"), F.min("start_time").alias("first"), F.max("start_time").alias("last")
+    )
+    history = with_ranks(counted, plan_key, "ms", "timed").groupBy(*plan_key).agg(
+        F.sum("executions").alias("executions"), F.count_distinct("run_id").alias("runs"),
+        F.min("first").alias("first_start"), F.max("last").alias("last_start"), median("ms").alias("median_ms"),
+    )
+    fastest = F.min(F.when(F.col("median_ms") > 0, F.col("median_ms"))).over(Window.partitionBy("app_name", "description"))
+    return history.withColumn("slowdown", F.col("median_ms") / fastest)
+
+
 def streaming_batch_progress(others: DataFrame) -> DataFrame:
     """One row per streaming micro-batch of a log, from its first progress event."""
     rows = others.where(F.col("event_class") == QUERY_PROGRESS)

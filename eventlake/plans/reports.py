@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators import apps, capture, diagnosis, executions, executors, models, policy, quality, stages, tasks, typed
+from eventlake.operators import apps, capacity, capture, diagnosis, executions, executors, models, policy, quality, stages, tasks, typed
 from eventlake.plans.session import cut_lineage
 from eventlake.schemas import LOG_KEY
 from eventlake.sources.tables import Tables
@@ -261,3 +261,23 @@ def run_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Captured(spark, tables_dir)
     summary = apps.app_run_summary(c.tables.app_runs, c.raw, c.typed("application_events"), c.typed("job_starts"))
     return diagnosis.run_regressions(summary, stages.shuffle_spill_per_app(c.typed("stage_events")))
+
+
+def cluster_cores_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Executor cores that all applications together held in each hour, on average and at the peak."""
+    c = Captured(spark, tables_dir)
+    ends = executors.log_end_times(c.typed("application_events"), c.events)
+    held = capacity.held_executors(executors.executor_lifetimes(c.typed("executor_events")), ends)
+    return capacity.cluster_cores_timeline(cut_lineage(held))
+
+
+def executor_memory_headroom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The executor memory that each application asks for, and the most that its executors used."""
+    c = Captured(spark, tables_dir)
+    return capacity.executor_memory_headroom(c.typed("stage_executor_metrics"), apps.distinct_runs(c.tables.app_runs), c.tables.conf_entries)
+
+
+def sql_plan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plans that each repeated query ran with, when, and how fast."""
+    c = Captured(spark, tables_dir)
+    return executions.sql_plan_history(c.typed("other_events"), apps.distinct_runs(c.tables.app_runs))
