@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.operators.capture import key_equal
 from eventlake.schemas import LOG_KEY
 
 EXECUTOR_RUN_TIME = "internal.metrics.executorRunTime"
 WHOLE_NUMBER = r"\A-?\d+\z"
+ATTEMPT = ["stage_id", "stage_attempt_id"]
+HOUR_MS = 3_600_000
 
 # Accumulables summarized per application log, by output column.
 SHUFFLE_SPILL_METRICS = {
@@ -135,8 +138,6 @@ def stage_outcomes_per_app(stages: DataFrame, ends: DataFrame) -> DataFrame:
     ``ends`` holds each log's first application end ``end_seq``; completions
     after it are not counted.
     """
-    from eventlake.operators.capture import key_equal
-
     done = stages.where(F.col("action") == "completed").alias("s")
     e = ends.alias("x")
     kept = done.join(e, key_equal(done, e), "left").where(
@@ -170,8 +171,6 @@ def shuffle_spill_per_app(stages: DataFrame) -> DataFrame:
     wide = totals.groupBy(*LOG_KEY).agg(
         *[F.sum(F.when(F.col("name") == metric, F.col("total"))).alias(out) for out, metric in SHUFFLE_SPILL_METRICS.items()]
     )
-    from eventlake.operators.capture import key_equal
-
     j = logs.alias("l").join(wide.alias("w"), key_equal(logs.alias("l"), wide.alias("w")), "left")
     cols = [F.coalesce(F.col(f"w.{out}"), F.lit(0)).cast("bigint").alias(out) for out in SHUFFLE_SPILL_METRICS]
     out = j.select(*[F.col(f"l.{k}").alias(k) for k in LOG_KEY], *cols)
@@ -214,3 +213,22 @@ def stage_duration_outliers(durations: DataFrame, k: float = 5.0) -> DataFrame:
         *LOG_KEY, "stage_id", "stage_attempt_id", "stage_name", "duration_ms",
         F.col("median_ms").cast("double").alias("median_ms"), F.col("mad_ms").cast("double").alias("mad_ms"),
     )
+
+
+def overdue_stages(stages: DataFrame, last_arrivals: DataFrame, limit_ms: int = HOUR_MS) -> DataFrame:
+    """Stage attempts that took longer than ``limit_ms``, or have been running for longer.
+
+    A running attempt is timed until the last arrival of any event of its log
+    (``last_arrivals``: log key, ``last_arrival``).
+    """
+    known = stages.where(F.col("stage_id").isNotNull() & F.col("stage_attempt_id").isNotNull())
+    attempts = known.groupBy(*LOG_KEY, *ATTEMPT).agg(
+        F.min(F.struct("seq", "stage_name"))["stage_name"].alias("stage_name"),
+        F.min("submission_time").alias("submission_time"),
+        F.min("completion_time").alias("completion_time"),
+    )
+    elapsed = millis_between(F.col("submission_time"), F.coalesce("completion_time", "last_arrival"))
+    timed = attempts.join(last_arrivals, key_equal(attempts, last_arrivals), "left").select(
+        *[attempts[k] for k in LOG_KEY], *ATTEMPT, "stage_name", "submission_time", "completion_time", elapsed.alias("elapsed_ms")
+    )
+    return timed.where(F.col("elapsed_ms") > limit_ms)

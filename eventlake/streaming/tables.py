@@ -24,7 +24,7 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -136,6 +136,11 @@ def start_status_stream(events: DataFrame, status_dir: str, checkpoint: str):
 KEPT_SCHEMA = "run_id string, app_id string, attempt_id string, seq long, arrival_ts timestamp, event_type string, batch int"
 
 
+def copy_order() -> list[Column]:
+    """The copy of a (log, seq) that comes first in this order counts, as in ``capture.dedupe_events``."""
+    return [c for name in ("arrival_ts", "payload", "event_type") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+
+
 def kept_copies(events: DataFrame) -> DataFrame:
     """Streaming choice of the copy that counts for each (log, seq), the same as in ``capture.dedupe_events``.
 
@@ -143,8 +148,7 @@ def kept_copies(events: DataFrame) -> DataFrame:
     copy's payload, which decides between copies that arrived at the same time: with many
     events, keep the state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
     """
-    order = [c for name in ("arrival_ts", "payload", "event_type") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
-    first = events.groupBy(*LOG_KEY, "seq").agg(F.min(F.struct(*order)).alias("kept"))
+    first = events.groupBy(*LOG_KEY, "seq").agg(F.min(F.struct(*copy_order())).alias("kept"))
     return first.select(*LOG_KEY, "seq", "kept.arrival_ts", "kept.event_type")
 
 
