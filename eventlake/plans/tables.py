@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators import tables
+from eventlake.operators import synced, tables
 from eventlake.plans.session import new_work_dir
 from eventlake.sources.tables import Tables
 
@@ -40,3 +40,11 @@ def publish_typed_event_tables(spark: SparkSession, tables_dir: str, base: str |
         for name, p in paths.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def sync_event_tables(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Bring the typed tables under ``base`` to the state of the stored logs; the rows that each log has in each table."""
+    t = Tables(spark, tables_dir)
+    target = base or new_work_dir(spark, "synced-tables")
+    synced.sync_event_tables(t.log_file_lines, t.storage_listing, target)
+    return synced.synced_rows(spark, target)
