@@ -39,6 +39,17 @@ def test_merges_add_up(spark, folder):
     assert got == {("r1", 1, "X"), ("r2", 1, "Y"), ("r2", 2, "X"), ("r3", 1, "X")}
 
 
+def test_a_merge_writes_only_what_changes(spark, folder):
+    # Made-up events; the copies of r1's event come to light from the last to the first.
+    later, middle, first = ([event("r1", "a", 1, kind, minutes=m)] for kind, m in (("Z", 9), ("Y", 5), ("X", 1)))
+    batches = [later + [event("r1", "a", n, "K") for n in range(2, 50)], middle, [event("r1", "a", 50, "K")], first, first, middle]
+    for batch in batches:
+        tables.merge_batch(spark, frame(spark, batch), folder + "/t")
+    assert sorted((r.seq, r.event_type) for r in tables.read_merged(spark, folder + "/t").collect()) == [(1, "X")] + [(n, "K") for n in range(2, 51)]
+    written = [spark.read.schema(LISTENER_EVENTS).parquet(f"{folder}/t/v{n:08d}").count() for n in range(1, len(batches) + 1)]
+    assert written == [49, 1, 1, 1, 0, 0]
+
+
 # Made-up events. r1 has two logs, of which only "a" is the run's own. Copies of a seq differ in kind.
 # r2's own log has no event at all; r3 has only events that are never written.
 BATCHES = [
