@@ -113,7 +113,10 @@ def test_failures_are_foreseen_from_a_logs_opening(spark, tmp_path):
     scores = []
     for name, events in (("early", rows), ("more", rows + later)):
         spark.createDataFrame(events, EVENTS).write.parquet(str(tmp_path / name / "listener_events.parquet"))
-        scores.append({r.run_id: r for r in reports.app_failure_model(spark, str(tmp_path / name)).collect()})
+        scored = reports.app_failure_model(spark, str(tmp_path / name))
+        # Fitting passes over its input many times, so that mustn't be the captured events.
+        assert not [f for f in scored.inputFiles() if "listener_events" in f]
+        scores.append({r.run_id: r for r in scored.collect()})
     first, second = scores
     assert len(first) == 60 and all(abs(first[r].failure_probability - second[r].failure_probability) < 1e-9 for r in first)
     assert {r for r in first if first[r].role == "open"} == {f"r{i}" for i in range(0, 60, 4)}
