@@ -93,3 +93,14 @@ def test_masking_equals_masking_parsed_values(event, indent, ascii_only):
     assert (json.loads(out), found) == (expected, count)
     assert mask(out, {"P", "Q"}, secret, REDACTED) == (out, 0)
     assert count or out == text
+
+
+def test_paths_are_taken_apart_for_files_and_not_for_lines(spark, tmp_path):
+    from eventlake.operators import stored
+    from eventlake.sources.tables import Tables
+
+    write_tables(spark, tmp_path)
+    t = Tables(spark, str(tmp_path))
+    rows = stored.load_stored_logs(t.log_file_lines, t.storage_listing)
+    assert "events_([0-9]+)" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.count() == sum(map(len, FILES.values()))
