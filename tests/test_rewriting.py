@@ -104,3 +104,17 @@ def test_paths_are_taken_apart_for_files_and_not_for_lines(spark, tmp_path):
     rows = stored.load_stored_logs(t.log_file_lines, t.storage_listing)
     assert "events_([0-9]+)" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert rows.count() == sum(map(len, FILES.values()))
+
+
+def test_logs_are_replaced_from_lines_that_were_loaded_once(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path)
+    read, replace = [], mirror.sink.replace_event_log
+
+    def watched(rows, *args, **more):
+        read.extend(rows.inputFiles())
+        return replace(rows, *args, **more)
+
+    monkeypatch.setattr(mirror.sink, "replace_event_log", watched)
+    done = mirror.replace_event_logs(spark, str(tmp_path)).collect()
+    assert {(r.run_id, r.existed, r.files) for r in done} == {("r1", True, 1), ("r2", True, 1), ("r3", True, 1)}
+    assert read and not [f for f in read if "log_file_lines" in f]
