@@ -3,7 +3,7 @@
 A text is normalized and cut into words as the tokenizer file says. Inside a
 word, two neighbouring bytes that no vocabulary token holds side by side can
 never be merged, so every such pair is a certain cut: the fragments between
-cuts are encoded independently and their ids concatenated. Fragments and words
+cuts of a long word are encoded independently and their ids concatenated. Words
 repeat all through a corpus, so each task keeps what it has encoded.
 
 Null text counts as empty and gives no ids. Texts of any length are encoded
@@ -33,6 +33,8 @@ ship_by_value(__name__)
 
 # Words whose ids a task keeps before it starts anew (about 200 bytes each).
 KEPT_WORDS = 200_000
+# Words of up to this many bytes are encoded in one piece, as looking for cuts would take longer than it saves.
+SHORT_WORD = 64
 # Rows whose results are handed on together.
 PART = 500
 
@@ -115,7 +117,10 @@ class BpeCodec:
 
     def _encode_word(self, word: str) -> bytes:
         plain = word.isascii() and word.isprintable()  # such bytes stand for themselves
-        *inner, last = self.fragments(word if plain else word.encode("utf-8").decode("latin-1").translate(self.symbols))
+        symbols = word if plain else word.encode("utf-8").decode("latin-1").translate(self.symbols)
+        if len(symbols) <= SHORT_WORD:
+            return array("I", [t.id for t in self.final.tokenize(symbols)]).tobytes()
+        *inner, last = self.fragments(symbols)
         ids = [t.id for part in inner for t in self.inner.tokenize(part)]
         ids += [t.id for t in self.final.tokenize(last)]
         return array("I", ids).tobytes()

@@ -8,13 +8,10 @@ read from the folder in the environment variable TOKENIZER_DIR unless a path is
 from __future__ import annotations
 
 import os
-import zlib
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlake.llm import (
     bpe,
@@ -68,12 +65,6 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_path: str | N
     )
 
 
-@F.pandas_udf(T.LongType())
-def crc32(rows: pd.Series) -> pd.Series:
-    """Unsigned CRC-32 of each binary value."""
-    return pd.Series([zlib.crc32(r) for r in rows], dtype="int64")
-
-
 def token_file_round_trip(
     spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None, end_id: int = 2
 ) -> DataFrame:
@@ -87,7 +78,7 @@ def token_file_round_trip(
 
     files = token_files.write_token_files(documents(spark, tables_dir), new_work_dir(spark, "tokens"), encoder)
     return token_files.read_token_files(files).select(
-        "doc_id", "start", "n_tokens", crc32("token_ids").alias("ids_crc32")
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
 
 

@@ -1,12 +1,13 @@
 """The BPE codec against the tokenizers library, and token files against what was written."""
 
 import os
+import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from eventlake.llm import bpe, token_files
+from eventlake.llm import bpe, jobs, token_files
 
 TEXTS = [
     "It's a plain text, isn't it?  12,345 words…",
@@ -86,3 +87,26 @@ def test_single_documents_are_read_and_damage_is_noticed(tmp_path):
 def test_an_empty_table_gives_no_file(spark, tmp_path):
     files = token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "none"), lambda: str.encode)
     assert token_files.read_token_files(files).collect() == []
+
+
+def test_checksums_of_read_ids_need_no_second_python_step(spark, tmp_path, path):
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.token_file_round_trip(spark, str(tmp_path), path)
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().toString()  # its workers would hold all ids once more
+    rows = {r["doc_id"]: r for r in found.collect()}
+    assert len(rows) == len(TEXTS)
+    for i, text in enumerate(TEXTS):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
+        assert (rows[i]["n_tokens"], rows[i]["ids_crc32"]) == (len(ids), zlib.crc32(ids.tobytes()))
+
+
+def test_long_words_have_the_ids_of_the_library(path):
+    codec, library = bpe.BpeCodec(path), Tokenizer.from_file(path)
+    library.no_truncation()
+    for n in (bpe.SHORT_WORD - 1, bpe.SHORT_WORD, bpe.SHORT_WORD + 1):
+        for word in (("zqxjkvthe" * n)[:n], "é" * (n // 2) + "x" * (n % 2)):
+            ids = np.frombuffer(codec.encode(word), dtype="<u4").tolist()
+            assert ids == library.encode(word, add_special_tokens=False).ids
