@@ -1,6 +1,6 @@
 """The mirror as a streaming job: segment events as they arrive and publish finished segments as files.
 
-The stateful segmenter (``streaming.segments``) numbers each log's rows across
+The segmenter (``streaming.segments``) numbers each log's rows across
 micro-batches. Each micro-batch then
 
 1. lands its rows, and its late rows, in a folder named by the batch id;
@@ -146,14 +146,12 @@ def start_mirror_stream(
 
     run_dir = normalize_uri(F.concat(F.col("base_dir"), F.lit("/"), F.col("run_id"), F.lit("/")))
     placed = policy.withColumn("run_dir", run_dir).where(F.col("run_dir").isNotNull())
-    return (
-        stream_segments.segment_stream(events, app_runs, placed)
-        .writeStream.outputMode("append")
-        .foreachBatch(publish_batch(out_dir, root))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    publish_rows = publish_batch(out_dir, root)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        publish_rows(stream_segments.segment_batch(batch, app_runs, placed, out_dir, batch_id), batch_id)
+
+    return events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def finish(spark: SparkSession, out_dir: str, root: str | None) -> DataFrame:

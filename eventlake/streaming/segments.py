@@ -1,17 +1,20 @@
 """Segmenting captured events as they stream in, with per-log state across micro-batches and restarts.
 
-The stream is keyed by log. For each log the state holds the open segment,
-the bytes it holds, the time anchor, the highest ``seq`` taken, whether the
-log is closed, and the ``seq`` ranges already taken (few: one more per gap).
-In each micro-batch a log's new rows are sorted by ``seq``; rows already taken
-are ignored, rows at or below the highest ``seq`` taken are late and go to a
-side table, a new log first gets its start event rebuilt from the run's
-identity, and nothing is taken after the first application end. Segment
-numbers continue from the state with the same rule as the batch pass.
-
-Each micro-batch's output is written to a folder named by its batch id, so a
-batch that is run again after a failure replaces its own output instead of
-adding to it.
+For each log a state is kept: the open segment, the bytes it holds, the time
+anchor, the highest ``seq`` taken, whether the log is closed, and the ``seq``
+ranges already taken (few: one more per gap). In each micro-batch a log's new
+rows are taken by ``seq``; rows already taken are ignored, rows at or below the
+highest ``seq`` taken are late and go to a side table, a new log first gets its
+start event rebuilt from the run's identity, and nothing is taken after the
+first application end. Segment numbers continue from the state with the same
+rule as the batch pass.
+
+The pass over a log sees a few numbers per event. Its findings are joined back
+to the events, so payloads stay out of Python and a log may be of any length.
+
+States, findings and output of a micro-batch are written to folders named by its
+batch id, and it starts from the states of earlier ones. So a batch that is run
+again after a failure replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -23,10 +26,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlake.operators import capture
-from eventlake.operators.capture import APPLICATION_END, APPLICATION_START, DROPPED_KINDS
+from eventlake.operators.capture import APPLICATION_END, APPLICATION_START, DROPPED_KINDS, key_equal
 from eventlake.operators.segments import advance
 from eventlake.schemas import LOG_KEY
 from eventlake.sources import versions
@@ -38,24 +40,30 @@ OUTPUT_SCHEMA = (
     "run_id string, app_id string, attempt_id string, seq long, segment int, payload string, "
     "arrival_ts timestamp, event_type string, run_dir string, kind string"
 )
-STATE_SCHEMA = "segment int, bytes long, anchor long, last_seq long, closed boolean, started boolean, ranges string"
 ROW, LATE = "row", "late"
+# What the pass over a log finds: a segment for each row that is taken, the late rows, and the log's new state.
+START, STATE = "start", "state"
+FOUND_SCHEMA = "run_id string, app_id string, attempt_id string, seq long, segment int, kind string, state string"
+STATE_SCHEMA = "run_id string, app_id string, attempt_id string, state string"
+# Open segment, its bytes, time anchor, highest seq, closed, started, ranges taken.
+NEW_LOG = (1, 0, None, -1, False, False, [])
 
 
 def taken_mask(ranges: list[list[int]], seq: np.ndarray) -> np.ndarray:
-    hit = np.zeros(len(seq), dtype=bool)
-    for lo, hi in ranges:
-        hit |= (seq >= lo) & (seq <= hi)
-    return hit
+    """Which of ``seq`` lie in one of the ascending, disjoint ranges."""
+    if not ranges:
+        return np.zeros(len(seq), dtype=bool)
+    low, high = np.array(ranges, dtype=np.int64).T
+    at = np.searchsorted(low, seq, side="right") - 1
+    return (at >= 0) & (seq <= high[at])
 
 
 def add_ranges(ranges: list[list[int]], seqs: np.ndarray) -> list[list[int]]:
-    taken = [[lo, hi] for lo, hi in ranges]
-    for s in sorted({int(x) for x in seqs}):
-        taken.append([s, s])
-    taken.sort()
+    new = np.unique(seqs)
+    gaps = np.flatnonzero(np.diff(new) > 1)
+    runs = zip(new[np.r_[0, gaps + 1]].tolist(), new[np.r_[gaps, len(new) - 1]].tolist()) if len(new) else []
     merged: list[list[int]] = []
-    for lo, hi in taken:
+    for lo, hi in sorted([*map(tuple, ranges), *runs]):
         if merged and lo <= merged[-1][1] + 1:
             merged[-1][1] = max(merged[-1][1], hi)
         else:
@@ -63,94 +71,37 @@ def add_ranges(ranges: list[list[int]], seqs: np.ndarray) -> list[list[int]]:
     return merged
 
 
-def _segment_log(key, pdfs, state):
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    key = (*key, pdf["run_dir"].iloc[0])
-    if state.exists:
-        segment, held, anchor, last_seq, closed, started, ranges_text = state.get
-        ranges = json.loads(ranges_text)
-    else:
-        segment, held, anchor, last_seq, closed, started, ranges = 1, 0, None, None, False, False, []
-    anchor = None if anchor is None or pd.isna(anchor) else int(anchor)
-    last_seq = -1 if last_seq is None or pd.isna(last_seq) else int(last_seq)
-    starts = pdf[pdf["start_payload"].notna()]
-    opened = pdf["seq"].isna().any()  # by an event of another log of the run
-    pdf = pdf[pdf["seq"].notna()]
-
-    # One copy per seq within the batch, the first in dedupe order.
-    pdf = pdf.assign(
-        _a_null=pdf["arrival_us"].isna(), _p_null=pdf["payload"].isna(), _e_null=pdf["event_type"].isna()
-    ).sort_values(
-        ["seq", "_a_null", "arrival_us", "_p_null", "payload", "_e_null", "event_type"], kind="stable"
-    )
-    pdf = pdf.drop_duplicates("seq", keep="first")
-    seq = pdf["seq"].to_numpy(dtype=np.int64)
+def _segment_log(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    before = pdf.loc[pdf["part"] == STATE, "state"]
+    segment, held, anchor, last_seq, closed, started, ranges = json.loads(before.iloc[0]) if len(before) else NEW_LOG
+    start = pdf[pdf["part"] == START]
+    events = pdf[pdf["part"] == ROW].sort_values("seq")
+    seq, written = events["seq"].to_numpy(), events["written"].to_numpy(dtype=bool)
     repeat = taken_mask(ranges, seq)
     late = ~repeat & (seq <= last_seq)
-    written = ~pdf["event_type"].isin(DROPPED_KINDS).to_numpy()
-    out = []
-    if (late & written).any():
-        out.append(_rows(key, pdf[late & written], np.zeros(int((late & written).sum()), dtype=np.int32), LATE))
-    if closed:
-        return iter(out)
+    found = [pd.DataFrame({"seq": seq[late & written], "segment": 0, "kind": LATE, "state": ""})]
 
     # A kind that is never written still takes its seq, so that a later copy of another kind is a repeat.
     new_seq = seq[~repeat & ~late]
-    fresh = pdf[~repeat & ~late & written]
-    if not started and len(starts) and (opened or len(fresh)):
-        first = starts.iloc[0]
-        start = pd.DataFrame(
-            {
-                "seq": [0],
-                "arrival_us": [first["start_us"]],
-                "event_type": [APPLICATION_START],
-                "payload": [first["start_payload"]],
-                "max_bytes": [first["max_bytes"]],
-                "interval_ms": [first["interval_ms"]],
-            }
-        )
-        fresh = pd.concat([start, fresh[start.columns]], ignore_index=True) if len(fresh) else start
+    fresh = events[~repeat & ~late & written]
+    if not started and len(start) and (start["opened"].iloc[0] or len(fresh)):
+        fresh = pd.concat([start, fresh])
         new_seq = np.append(new_seq, 0)
         started = True
-    ends = np.flatnonzero((fresh["event_type"] == APPLICATION_END).to_numpy())
-    if ends.size:
-        fresh = fresh.iloc[: ends[0] + 1]
-        closed = True
-
-    if len(fresh):
-        payload = fresh["payload"].fillna("")
-        has = fresh["arrival_us"].notna().to_numpy()
-        arrival = fresh["arrival_us"].fillna(0).astype("int64").to_numpy()
-        cps = payload.str.len().to_numpy(dtype=np.int64)
-        ub = payload.map(lambda s: len(s.encode("utf-8"))).to_numpy(dtype=np.int64)
-        max_bytes = int(fresh["max_bytes"].iloc[-1])
-        interval = int(fresh["interval_ms"].iloc[-1])
-        segs, segment, held, anchor = advance(arrival, has, cps, ub, max_bytes, interval, segment, held, anchor)
-        out.append(_rows(key, fresh, segs, ROW))
-    if len(new_seq):
-        ranges = add_ranges(ranges, new_seq)
-        last_seq = max(last_seq, int(new_seq.max()))
-    state.update((int(segment), int(held), anchor, last_seq, bool(closed), started, json.dumps(ranges)))
-    return iter(out)
-
-
-def _rows(key, pdf: pd.DataFrame, segs: np.ndarray, kind: str) -> pd.DataFrame:
-    n = len(pdf)
-    arrival = pd.to_datetime(pdf["arrival_us"], unit="us", utc=True).dt.tz_localize(None)
-    return pd.DataFrame(
-        {
-            "run_id": [key[0]] * n,
-            "app_id": [key[1]] * n,
-            "attempt_id": [key[2]] * n,
-            "seq": pdf["seq"].to_numpy(dtype=np.int64),
-            "segment": segs.astype(np.int32),
-            "payload": pdf["payload"].to_numpy(),
-            "arrival_ts": arrival.to_numpy(),
-            "event_type": pdf["event_type"].to_numpy(),
-            "run_dir": [key[3]] * n,
-            "kind": [kind] * n,
-        }
-    )
+    if not closed and len(new_seq):
+        ends = np.flatnonzero(fresh["ends"])
+        if ends.size:
+            fresh = fresh.iloc[: ends[0] + 1]
+            closed = True
+        if len(fresh):
+            arrival, has, cps, ub = (fresh[c].to_numpy() for c in ("arrival_us", "has_arrival", "cps", "ub"))
+            limits = int(fresh["max_bytes"].iloc[0]), int(fresh["interval_ms"].iloc[0])
+            segs, segment, held, anchor = advance(arrival, has.astype(bool), cps, ub, *limits, segment, held, anchor)
+            found.append(pd.DataFrame({"seq": fresh["seq"].to_numpy(), "segment": segs, "kind": fresh["part"].to_numpy(), "state": ""}))
+        anchor = None if anchor is None else int(anchor)
+        state = (int(segment), int(held), anchor, max(last_seq, int(new_seq.max())), closed, started, add_ranges(ranges, new_seq))
+        found.append(pd.DataFrame({"seq": [0], "segment": 0, "kind": STATE, "state": json.dumps(state)}))
+    return pd.concat([f for f in found if len(f)] or found).assign(**dict(zip(LOG_KEY, key)))[[c.split()[0] for c in FOUND_SCHEMA.split(", ")]]
 
 
 def run_limits(app_runs: DataFrame, policy: DataFrame) -> DataFrame:
@@ -171,35 +122,67 @@ def run_limits(app_runs: DataFrame, policy: DataFrame) -> DataFrame:
     return active.join(starts, "run_id", "left")
 
 
-def segment_stream(events: DataFrame, app_runs: DataFrame, policy: DataFrame) -> DataFrame:
-    """The streaming segmented rows (``kind`` 'row') and late rows (``kind`` 'late') of active runs.
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
-    Rows carry the ``run_dir`` of their run's policy, if it has one. A run has one start event, in the log its identity names. Events of the
-    run's other logs are followed by a row without ``seq`` that opens that log.
+def segment_batch(events: DataFrame, app_runs: DataFrame, policy: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """The segmented rows (``kind`` 'row') and late rows (``kind`` 'late') of a micro-batch's events of active runs.
+
+    Rows carry the ``run_dir`` of their run's policy, if it has one. A run has one start event, in the log its identity names;
+    events of the run's other logs open that log too. The states of all logs are kept under ``out_dir``.
     """
-    good = capture.split_bad_events(events)[0]
-    e = good.join(run_limits(app_runs, policy), "run_id")
+    spark = events.sparkSession
+    limits = _written(run_limits(app_runs, policy), versions.version_path(os.path.join(out_dir, "limits"), batch_id))
+    good = capture.split_bad_events(events)[0].join(limits, "run_id", "left_semi")
+    taken = _written(capture.dedupe_events(good).drop("copies"), versions.version_path(os.path.join(out_dir, "taken"), batch_id))
+    states = os.path.join(out_dir, "states")
+    before = versions.latest(spark, states, batch_id)
+    old = spark.createDataFrame([], STATE_SCHEMA) if before is None else spark.read.schema(STATE_SCHEMA).parquet(before)
+
+    def sent(part: str, **columns):
+        """A row for the pass over its log; what a part lacks is empty, not null, so that whole numbers stay whole."""
+        empty = {"seq": F.lit(0).cast("long"), "arrival_us": F.lit(None).cast("long"), "payload": F.lit("")}
+        empty |= {"written": F.lit(True), "ends": F.lit(False), "opened": F.lit(False)}
+        empty |= {"max_bytes": F.lit(0).cast("long"), "interval_ms": F.lit(0).cast("long"), "state": F.lit(None).cast("string")}
+        c = empty | columns
+        text, arrival = F.coalesce(c.pop("payload"), F.lit("")), c.pop("arrival_us")
+        c |= {"arrival_us": F.coalesce(arrival, F.lit(0)), "has_arrival": arrival.isNotNull(), "cps": F.length(text).cast("long"), "ub": F.octet_length(text).cast("long")}
+        return [F.lit(part).alias("part"), *[c[name].alias(name) for name in sorted(c)]]
+
     start = F.col("start")
     own = start["app_id"].eqNullSafe(F.col("app_id")) & start["attempt_id"].eqNullSafe(F.col("attempt_id"))
-
-    def sent(app_id, attempt_id, is_event, has_start):
-        columns = {"seq": F.col("seq"), "arrival_us": F.unix_micros("arrival_ts"), "event_type": F.col("event_type"), "payload": F.col("payload")}
-        return F.struct(
-            app_id.alias("app_id"),
-            attempt_id.alias("attempt_id"),
-            *[(c if is_event else F.lit(None).cast(t)).alias(n) for (n, c), t in zip(columns.items(), ["long", "long", "string", "string"])],
-            F.when(has_start, start["payload"]).alias("start_payload"),
-            F.when(has_start, start["us"]).alias("start_us"),
-        )
-
-    event = sent(F.col("app_id"), F.col("attempt_id"), True, own)
-    opening = sent(start["app_id"], start["attempt_id"], False, F.lit(True))
-    dropped = F.coalesce(F.col("event_type").isin(*DROPPED_KINDS), F.lit(False))
-    both = start.isNotNull() & ~own & ~dropped
-    rows = e.select("run_id", "max_bytes", "interval_ms", "run_dir", F.explode(F.when(both, F.array(event, opening)).otherwise(F.array(event))).alias("r"))
-    return rows.select("run_id", "r.*", "max_bytes", "interval_ms", "run_dir").groupBy(*LOG_KEY).applyInPandasWithState(
-        _segment_log, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    written = F.coalesce(~F.col("event_type").isin(*DROPPED_KINDS), F.lit(True))
+    bounds = {"max_bytes": F.col("max_bytes").cast("long"), "interval_ms": F.col("interval_ms").cast("long")}
+    limited = taken.join(limits, "run_id")
+    rows = limited.select(*LOG_KEY, *sent(
+        ROW, seq=F.col("seq"), arrival_us=F.unix_micros("arrival_ts"), payload=F.col("payload"), written=written,
+        ends=F.coalesce(F.col("event_type") == APPLICATION_END, F.lit(False)), **bounds,
+    ))
+    runs = limited.where(start.isNotNull()).groupBy("run_id").agg(F.max(~own & written).alias("opened"))
+    starts = limits.join(runs, "run_id").select(
+        "run_id", start["app_id"].alias("app_id"), start["attempt_id"].alias("attempt_id"),
+        *sent(START, arrival_us=start["us"], payload=start["payload"], opened=F.col("opened"), **bounds),
+    )
+    touched = rows.select(*LOG_KEY).union(starts.select(*LOG_KEY)).distinct()
+    known = old.join(touched, key_equal(old, touched), "left_semi").select(*LOG_KEY, *sent(STATE, state=F.col("state")))
+    passed = rows.unionByName(starts).unionByName(known).groupBy(*LOG_KEY).applyInPandas(_segment_log, FOUND_SCHEMA)
+    found = _written(passed, versions.version_path(os.path.join(out_dir, "found"), batch_id))
+
+    new = found.where(F.col("kind") == STATE).select(*LOG_KEY, "state")
+    old.join(new, key_equal(old, new), "left_anti").unionByName(new).write.mode("overwrite").parquet(versions.version_path(states, batch_id))
+
+    numbered = found.where(F.col("kind").isin(ROW, LATE))
+    dirs = limits.select("run_id", "run_dir")
+    events_out = taken.join(numbered, key_equal(taken, numbered, [*LOG_KEY, "seq"])).select(
+        *[taken[c] for c in capture.EVENT_COLUMNS], "segment", "kind"
+    ).join(dirs, "run_id")
+    starts_out = found.where(F.col("kind") == START).join(limits, "run_id").select(
+        *LOG_KEY, "seq", F.timestamp_micros(start["us"]).alias("arrival_ts"), F.lit(APPLICATION_START).alias("event_type"),
+        start["payload"].alias("payload"), "segment", F.lit(ROW).alias("kind"), "run_dir",
     )
+    return events_out.unionByName(starts_out).select(*[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
 
 
 def write_per_batch(out_dir: str):
@@ -220,9 +203,13 @@ def start_segment_stream(
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Start the segmenting stream; output goes under ``out_dir`` and its state to ``checkpoint``."""
-    writer = segment_stream(events, app_runs, policy).writeStream.foreachBatch(write_per_batch(out_dir))
-    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+    """Start the segmenting stream; its output and the states of logs go under ``out_dir``, its progress to ``checkpoint``."""
+    write = write_per_batch(out_dir)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write(segment_batch(batch, app_runs, policy, out_dir, batch_id), batch_id)
+
+    writer = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

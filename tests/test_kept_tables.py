@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from eventlake.operators import mirror, tables
 from eventlake.schemas import LISTENER_EVENTS, TABLE_SCHEMAS
 from eventlake.sources import sink
 from eventlake.streaming import mirror as stream_mirror
+from eventlake.streaming import segments as stream_segments
 from eventlake.streaming import tables as stream_tables
 
 T0 = datetime(2026, 11, 2, tzinfo=timezone.utc)
@@ -118,6 +121,34 @@ def test_streamed_mirror_equals_batch(spark, tmp_path):
     assert first.last_arrival_ts >= arrivals.where("run_id = 'r1' AND app_id = 'a' AND segment = 1").agg(F.min("arrival_ts")).first()[0]
 
 
+def test_payloads_stay_out_of_the_pass_over_a_log(spark, tmp_path, monkeypatch):
+    # Made-up events with long texts.
+    pass_over = stream_segments._segment_log
+
+    def without_texts(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        assert pdf.astype(str).map(len).to_numpy().max() < 200
+        return pass_over(key, pdf)
+
+    monkeypatch.setattr(stream_segments, "_segment_log", without_texts)
+    runs = spark.createDataFrame([], TABLE_SCHEMAS["app_runs"])
+    policy = spark.createDataFrame([("r1", True, 2500, 3_600_000)], "run_id string, is_active boolean, max_file_bytes long, interval_ms long")
+    batches = [
+        [event("r1", "a", n, "X", "y" * 1000) for n in (1, 2, 5)],
+        [event("r1", "a", n, "X", "y" * 1000) for n in (2, 3, 6)],  # a repeat, a late row and a new one
+    ]
+    for i in (0, 1, 1):  # the second batch runs again
+        out = stream_segments.segment_batch(frame(spark, batches[i]), runs, policy, str(tmp_path), i)
+        got = sorted((r.seq, r.segment, r.kind) for r in out.collect() if len(r.payload) > 1000)
+        assert got == [[(1, 1, "row"), (2, 1, "row"), (5, 2, "row")], [(3, 0, "late"), (6, 2, "row")]][i]
+
+
+def test_ranges_of_taken_rows():
+    ranges = stream_segments.add_ranges([[1, 3], [10, 12]], np.array([5, 4, 20, 9, 4]))
+    assert ranges == [[1, 5], [9, 12], [20, 20]]
+    assert stream_segments.taken_mask(ranges, np.array([0, 1, 5, 6, 9, 12, 13, 20, 21])).tolist() == [False, True, True, False, True, True, False, True, False]
+    assert stream_segments.add_ranges([], np.array([], dtype=np.int64)) == []
+
+
 def test_status_remembers_earlier_batches(spark, folder):
     for i, rows in enumerate(BATCHES[1:]):
         frame(spark, rows).coalesce(1).write.mode("append").parquet(folder + "/in")
