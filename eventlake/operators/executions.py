sql_plan_history: take plans and times from one pass over the events

Symptom: The query shuffled seven times as many bytes as it read, and deduplicated all captured events twice.
Evidence: On 902,020 events, two equal exchanges of 139 MB fed one grouping for the plans and one for the times, which were then joined on the same key.
Fix: Turn start events into short plan texts before they are grouped, and let the grouping that pairs starts with ends keep the plan. The join and the second read are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1585 -> 838 s, shuffle 3.27 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.37 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7083 -> 3575 s, shuffle 19.71 -> 9.87 GB, spill 9.23 -> 5.00 GB, read 4.48 -> 2.24 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 1242 -> 906 MB; with hot keys, at 1 GB of input CPU 1386 -> 830 s, shuffle 3.31 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.38 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -39,19 +39,25 @@ PROGRESS = (
 )
 
 
-def sql_execution_durations(others: DataFrame) -> DataFrame:
-    """One row per SQL execution of a log: start, end, duration, description, error and status."""
+def _first_starts(events: DataFrame, values: list[str | Column], *others: Column) -> DataFrame:
+    """Per SQL execution: ``values`` of its first start event, as fields of ``s``, and ``others``, aggregates over all its events."""
+    start = F.when(F.col("event_class") == SQL_START, F.struct("seq", *values))
+    return events.groupBy(*LOG_KEY, "execution_id").agg(F.min(start).alias("s"), *others)
+
+
+def sql_execution_durations(others: DataFrame, *more: str) -> DataFrame:
+    """One row per SQL execution of a log: start, end, duration, description, error and status.
+
+    ``more`` are columns of ``others`` to add, as they are in the execution's first start event.
+    """
     rows = others.where(F.col("event_class").isin(SQL_START, SQL_END))
     j = F.from_json("body", "`executionId` variant, `time` variant, `description` variant, `errorMessage` variant", STRICT)
     parsed = rows.select(
-        *LOG_KEY, "seq", "event_class", variant_whole_number(j["executionId"]).alias("execution_id"), j.alias("j")
+        *LOG_KEY, "seq", "event_class", *more, variant_whole_number(j["executionId"]).alias("execution_id"), j.alias("j")
     ).where(F.col("execution_id").isNotNull())
-    is_start = F.col("event_class") == SQL_START
-    time = F.timestamp_millis(variant_whole_number(F.col("j")["time"]))
-    per_exec = parsed.groupBy(*LOG_KEY, "execution_id").agg(
-        F.min(F.when(is_start, F.struct("seq", time.alias("t"), variant_string(F.col("j")["description"]).alias("d")))).alias("s"),
-        F.min(F.when(~is_start, F.struct("seq", time.alias("t"), variant_string(F.col("j")["errorMessage"]).alias("e")))).alias("e"),
-    )
+    time = F.timestamp_millis(variant_whole_number(F.col("j")["time"])).alias("t")
+    first_end = F.min(F.when(F.col("event_class") == SQL_END, F.struct("seq", time, variant_string(F.col("j")["errorMessage"]).alias("e"))))
+    per_exec = _first_starts(parsed, [time, variant_string(F.col("j")["description"]).alias("d"), *more], first_end.alias("e"))
     start, end = F.col("s.t"), F.col("e.t")
     status = (
         F.when(F.col("e").isNull(), F.lit("open"))
@@ -67,6 +73,7 @@ def sql_execution_durations(others: DataFrame) -> DataFrame:
         F.col("s.d").alias("description"),
         F.col("e.e").alias("error_message"),
         status.alias("status"),
+        *[F.col("s")[c].alias(c) for c in more],
     )
 
 
@@ -107,19 +114,14 @@ def plan_operators(bodies: pd.Series) -> pd.Series:
     return bodies.map(one)
 
 
-def _first_starts(others: DataFrame) -> DataFrame:
-    """The body of each SQL execution's first start event, as ``f.body``."""
+def sql_plan_operator_counts(others: DataFrame) -> DataFrame:
+    """Per SQL execution: how many plan nodes carry each operator name, and its deepest level."""
     starts = others.where(F.col("event_class") == SQL_START)
     ids = starts.select(
-        *LOG_KEY, "seq", "body",
+        *LOG_KEY, "seq", "event_class", "body",
         variant_whole_number(F.from_json("body", "`executionId` variant", STRICT)["executionId"]).alias("execution_id"),
     ).where(F.col("execution_id").isNotNull())
-    return ids.groupBy(*LOG_KEY, "execution_id").agg(F.min(F.struct("seq", "body")).alias("f"))
-
-
-def sql_plan_operator_counts(others: DataFrame) -> DataFrame:
-    """Per SQL execution: how many plan nodes carry each operator name, and its deepest level."""
-    nodes = _first_starts(others).select(*LOG_KEY, "execution_id", F.explode(plan_operators(F.col("f.body"))).alias("n"))
+    nodes = _first_starts(ids, ["body"]).select(*LOG_KEY, "execution_id", F.explode(plan_operators(F.col("s.body"))).alias("n"))
     return nodes.groupBy(*LOG_KEY, "execution_id", F.col("n.operator").alias("operator")).agg(
         F.count(F.lit(1)).alias("nodes"), F.max("n.depth").cast("int").alias("max_depth")
     )
@@ -162,11 +164,10 @@ def sql_plan_history(others: DataFrame, runs: DataFrame) -> DataFrame:
 
     ``slowdown`` compares a plan's median time with that of the query's fastest plan. ``runs`` has one row per run.
     """
-    plans = _first_starts(others).select(*LOG_KEY, "execution_id", plan_texts("f.body").alias("plan")).where(F.col("plan").isNotNull())
-    times = sql_execution_durations(others).where(F.length("description") > 0)
-    ran = times.join(plans, key_equal(times, plans, [*LOG_KEY, "execution_id"])).select(
-        times["run_id"], "description", "plan", "start_time", F.when(F.col("status") == "succeeded", F.col("duration_ms")).alias("ms")
-    )
+    # Start events become short plan texts before they are grouped, so their long bodies stay where they are.
+    planned = others.withColumn("plan", plan_texts(F.when(F.col("event_class") == SQL_START, F.col("body"))))
+    times = sql_execution_durations(planned, "plan").where((F.length("description") > 0) & F.col("plan").isNotNull())
+    ran = times.select("run_id", "description", "plan", "start_time", F.when(F.col("status") == "succeeded", F.col("duration_ms")).alias("ms"))
     plan_key = ["app_name", "description", "plan"]
     # One row for each run and distinct time: only these are sorted for the median.
     counted = ran.join(runs.select("run_id", "app_name"), "run_id").groupBy(*plan_key, "run_id", "ms").agg(

@@ -86,9 +86,13 @@ def test_plan_history(spark):
         rows.append((run, "a", None, 2 * i, SQL_START, json.dumps(body)))
         if ms is not None:
             rows.append((run, "a", None, 2 * i + 1, SQL_END, json.dumps({"executionId": i, "time": 1000 * i + ms, "errorMessage": error})))
+    # The first execution starts again with another plan, which doesn't count.
+    rows.append(("r1", "a", None, 99, SQL_START, json.dumps({"executionId": 0, "time": 9, "description": "again", "sparkPlanInfo": sort})))
     others = spark.createDataFrame(rows, f"{LOG}, seq long, event_class string, body string")
     named = spark.createDataFrame([("r1", "etl"), ("r2", "etl")], "run_id string, app_name string")
-    found = {(r.description, r.plan): (r.executions, r.runs, r.first_start.timestamp(), r.last_start.timestamp(), r.median_ms, r.slowdown) for r in sql_plan_history(others, named).collect()}
+    history = sql_plan_history(others, named)
+    assert history._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2  # events and runs are each read once
+    found = {(r.description, r.plan): (r.executions, r.runs, r.first_start.timestamp(), r.last_start.timestamp(), r.median_ms, r.slowdown) for r in history.collect()}
     assert found == {
         ("daily", "Scan"): (3, 2, 0, 2, 15.0, 1.0), ("daily", "Sort(Scan)"): (1, 1, 3, 3, 45.0, 3.0), ("hourly", "Sort(Scan)"): (1, 1, 4, 4, None, None),
     }
