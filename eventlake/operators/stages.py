run_regressions: deduplicate events once, and total stage metrics in one pass

Symptom: The query shuffled seven times as many bytes as it read, and ten times as many were fetched by later stages.
Evidence: On 902,020 events, there were two exchanges of 139 MB. Run summaries left out events without a run, stage metrics didn't, so Spark could not share them. The second was fetched twice, for the list of logs and for their totals.
Fix: Leave out events without a run in both parts. Total stage metrics in a way that keeps logs without any, and carry only the five metrics needed. shuffle_spill_per_app gains from that too.
Effect: at 1 GB of input CPU 1520 -> 1099 s, shuffle 3.24 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.37 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7824 -> 5193 s, shuffle 19.69 -> 9.86 GB, spill 9.32 -> 5.00 GB, read 4.48 -> 2.24 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 1242 -> 1007 MB; with hot keys, at 1 GB of input CPU 1490 -> 1129 s, shuffle 3.31 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.38 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -151,14 +151,18 @@ def stage_outcomes_per_app(stages: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def stage_accumulable_totals(stages: DataFrame) -> DataFrame:
-    """Per log and accumulable name: total of its whole-number values over completed stage attempts."""
+def stage_accumulable_totals(stages: DataFrame, every_log: bool = False) -> DataFrame:
+    """Per log and accumulable name: total of its whole-number values over completed stage attempts.
+
+    With ``every_log``, also rows whose name or total is null, so that each log with a completed stage attempt is there.
+    """
     first = first_completions(stages)
+    explode = F.explode_outer if every_log else F.explode
     acc = first.select(
-        *LOG_KEY, "stage_id", "stage_attempt_id", F.explode("accumulables").alias("a")
+        *LOG_KEY, "stage_id", "stage_attempt_id", explode("accumulables").alias("a")
     ).select(*LOG_KEY, "stage_id", "stage_attempt_id", F.col("a.name").alias("name"), whole_number(F.col("a.value")).alias("v"))
-    numeric = acc.where(F.col("name").isNotNull() & F.col("v").isNotNull())
-    return numeric.groupBy(*LOG_KEY, "name").agg(
+    counted = acc if every_log else acc.where(F.col("name").isNotNull() & F.col("v").isNotNull())
+    return counted.groupBy(*LOG_KEY, "name").agg(
         F.sum("v").cast("bigint").alias("total"),
         F.count_distinct("stage_id", "stage_attempt_id").alias("stage_attempts"),
     )
@@ -166,14 +170,11 @@ def stage_accumulable_totals(stages: DataFrame) -> DataFrame:
 
 def shuffle_spill_per_app(stages: DataFrame) -> DataFrame:
     """Per log with a completed stage attempt: shuffle, spill and input totals."""
-    logs = first_completions(stages).select(*LOG_KEY).distinct()
-    totals = stage_accumulable_totals(stages).where(F.col("name").isin(*SHUFFLE_SPILL_METRICS.values()))
-    wide = totals.groupBy(*LOG_KEY).agg(
-        *[F.sum(F.when(F.col("name") == metric, F.col("total"))).alias(out) for out, metric in SHUFFLE_SPILL_METRICS.items()]
-    )
-    j = logs.alias("l").join(wide.alias("w"), key_equal(logs.alias("l"), wide.alias("w")), "left")
-    cols = [F.coalesce(F.col(f"w.{out}"), F.lit(0)).cast("bigint").alias(out) for out in SHUFFLE_SPILL_METRICS]
-    out = j.select(*[F.col(f"l.{k}").alias(k) for k in LOG_KEY], *cols)
+    # Only these metrics go with a stage attempt when its first completion is looked for.
+    metrics = F.filter("accumulables", lambda a: a["name"].isin(*SHUFFLE_SPILL_METRICS.values()))
+    totals = stage_accumulable_totals(stages.select(*LOG_KEY, "seq", "action", *ATTEMPT, metrics.alias("accumulables")), every_log=True)
+    total = lambda metric: F.coalesce(F.sum(F.when(F.col("name") == metric, F.col("total"))), F.lit(0)).cast("bigint")
+    out = totals.groupBy(*LOG_KEY).agg(*[total(metric).alias(out) for out, metric in SHUFFLE_SPILL_METRICS.items()])
     return out.withColumn("spilled", (F.col("memory_spilled_bytes") > 0) | (F.col("disk_spilled_bytes") > 0))
 
 

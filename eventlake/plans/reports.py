@@ -251,7 +251,9 @@ def run_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each successful run compared with all earlier ones of its application."""
     c = Captured(spark, tables_dir)
     summary = apps.app_run_summary(c.tables.app_runs, c.raw, c.typed("application_events"), c.typed("job_starts"))
-    return diagnosis.run_regressions(summary, stages.shuffle_spill_per_app(c.typed("stage_events")))
+    # Complete runs have an id. With the same said of stages, both parts need the same events, which Spark then deduplicates once.
+    stage_rows = c.typed("stage_events").where(F.col("run_id").isNotNull())
+    return diagnosis.run_regressions(summary, stages.shuffle_spill_per_app(stage_rows))
 
 
 def cluster_cores_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from datetime import datetime, timedelta, timezone
 from statistics import median
 
 from eventlake.functions.medians import RunningMedian
-from eventlake.operators import diagnosis, tasks
+from eventlake.operators import diagnosis, stages, tasks
+from eventlake.plans import reports
 
 EVENTS = "run_id string, app_id string, attempt_id string, seq long, arrival_ts timestamp, event_type string, payload string"
 LOG = "run_id string, app_id string, attempt_id string"
@@ -78,6 +79,36 @@ def test_runs_are_compared_with_earlier_ones(spark):
     assert {r.start_ts.replace(tzinfo=timezone.utc) for r in found if r.run_id == "d"} == {at(99)}
 
 
+def test_stage_metrics_of_each_log(spark):
+    read, spill = "internal.metrics.input.bytesRead", "internal.metrics.diskBytesSpilled"
+    done = lambda run, attempt_id, seq, stage_id, *values, action="completed": (run, "l", attempt_id, seq, action, stage_id, 0, [(i, *v) for i, v in enumerate(values)])
+    rows = [
+        done("a", None, 1, 1, (read, "5"), (read, "6"), ("other", "7")), done("a", None, 2, 2, (read, "x"), (spill, "1"), (None, "9")), done("a", None, 3, 1, (read, "100")),  # stage 1 ends twice
+        done("a", "1", 1, 1), (None, "l", None, 1, "completed", 1, 0, None), done("b", None, 1, 1, ("other", "7"), (read, None)),
+        done("c", None, 1, None, (read, "1")), done("c", None, 2, 1, (read, "1"), action="submitted"),  # no stage of this log ended
+    ]
+    ended = spark.createDataFrame(rows, f"{LOG}, seq long, action string, stage_id int, stage_attempt_id int, accumulables array<struct<id long, name string, value string>>")
+    found = stages.shuffle_spill_per_app(ended)
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1  # stages are read once
+    assert {(r.run_id, r.attempt_id): tuple(r)[3:] for r in found.collect()} == {
+        ("a", None): (0, 0, 0, 1, 11, True), ("a", "1"): (0, 0, 0, 0, 0, False), (None, None): (0, 0, 0, 0, 0, False), ("b", None): (0, 0, 0, 0, 0, False),
+    }
+
+
+def test_runs_are_compared_on_one_deduplication(spark, tmp_path):
+    def event(seq, kind, **more):
+        return "r", "a", None, seq, at(seq), kind, json.dumps({"Event": kind, **more})
+
+    stage = {"Stage ID": 1, "Stage Attempt ID": 0, "Accumulables": [{"ID": 1, "Name": "internal.metrics.input.bytesRead", "Value": 7}]}
+    events = [event(1, "SparkListenerStageCompleted", **{"Stage Info": stage}), event(2, "SparkListenerApplicationEnd", Timestamp=int(at(9).timestamp() * 1000))]
+    spark.createDataFrame(events + events, EVENTS).write.parquet(str(tmp_path / "listener_events.parquet"))
+    spark.createDataFrame([("r", "a", None, "x", "u", at(0), "4")], f"{LOG}, app_name string, spark_user string, start_ts timestamp, spark_version string").write.parquet(str(tmp_path / "app_runs.parquet"))
+    found = reports.run_regressions(spark, str(tmp_path))
+    assert [(r.run_id, r.duration_ms, r.input_bytes) for r in found.collect()] == [("r", 9000, 7)]
+    ran = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert ran.count("FileScan parquet") == 2  # the runs and the events
+
+
 def test_failed_runs_are_explained(spark):
     runs = [("bad", "l", None, "x", at(0), 3, 1, True), ("gone", "l", "1", "x", at(0), None, None, False), ("live", "l", None, "x", at(0), None, None, False), ("good", "l", None, "x", at(0), 0, 1, True)]
     open_logs = spark.createDataFrame([("gone", "l", "1", True), ("live", "l", None, False), ("good", "l", "2", True)], f"{LOG}, stale boolean")
@@ -97,8 +128,6 @@ def test_failed_runs_are_explained(spark):
 
 
 def test_failures_are_foreseen_from_a_logs_opening(spark, tmp_path):
-    from eventlake.plans import reports
-
     def event(run, seq, minutes, kind, **more):
         return run, "a", None, seq, at(60 * minutes), kind, json.dumps({"Event": kind, **more})
 
